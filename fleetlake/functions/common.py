@@ -56,3 +56,12 @@ def hash_bucket(seed: Column | int, key: Column) -> Column:
 def round_half_away(c: Column, scale: int = 0) -> Column:
     """Round half away from zero (Spark's ``round`` on doubles)."""
     return F.round(c, scale)
+
+
+def bounded_broadcast(df, max_rows: int = 100_000):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Lookup tables (class dictionaries, budgets, subscriptions) are small by nature, but their
+    size is checked rather than assumed; a larger one falls back to a shuffled join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
