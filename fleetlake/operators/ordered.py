@@ -143,3 +143,53 @@ def latest_before(
         .withColumn("_anchor_time", F.when(in_range, F.col("_last_anchor.t")))
         .drop(b, "_t", "_kind", "_aid", "_last_anchor")
     )
+
+
+def with_previous(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    out: str,
+    block: Column,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the key in ``order`` (null for the first).
+
+    ``block`` must be non-decreasing in ``order`` within a key (a time bucket or a block of a
+    counter). The previous row is found inside the (key, block) group, or for a group's first
+    row as the last row of the nearest earlier non-empty block.
+    """
+    b = "_block"
+    rows = df.withColumn(b, block)
+    in_block = Window.partitionBy(key, b).orderBy(*_cols(order))
+    rows = rows.withColumn("_prev_in", F.lag(value).over(in_block))
+    order_key = F.struct(*_cols(order))
+    ends = rows.groupBy(key, b).agg(F.max_by(F.col(value), order_key).alias("_block_last"))
+    before = Window.partitionBy(key).orderBy(b)
+    carry = ends.select(key, b, F.lag("_block_last").over(before).alias("_carry"))
+    first = F.row_number().over(in_block) == 1
+    return (
+        rows.withColumn("_first", first)
+        .join(carry, [key, b], "left")
+        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in")))
+        .drop(b, "_prev_in", "_carry", "_first")
+    )
+
+
+def prefix_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, block: Column) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows strictly before this one.
+
+    A two-level scan: running sums inside (key, block) groups plus the totals of earlier blocks.
+    """
+    b = "_block"
+    rows = df.withColumn(b, block)
+    upto = Window.partitionBy(key, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in", F.coalesce(F.sum(value).over(upto), F.lit(0)))
+    totals = rows.groupBy(key, b).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(key, b, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carry"))
+    return (
+        rows.join(carry, [key, b], "left")
+        .withColumn(out, (F.col("_in") + F.col("_carry")).cast("bigint"))
+        .drop(b, "_in", "_carry")
+    )
