@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "fleetlake.output.dir"
+# Session-level record of the folder picked for a local session that was started without one.
+_LOCAL_SHARED_CONF = "fleetlake.local.shared.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fleetlake") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "fleetlake", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with the settings every job here assumes (UTC, AQE, Arrow, no UI)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -33,16 +39,12 @@ def shared_dir(spark: SparkSession) -> str:
     session without one gets a fresh temporary folder, registered as its checkpoint folder.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = os.path.dirname(current.rstrip("/"))
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_SHARED_CONF, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="fleetlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(_LOCAL_SHARED_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
