@@ -97,3 +97,24 @@ def run_alarm_state_job(spark: SparkSession, base: str) -> DataFrame:
     commands.write.mode("overwrite").parquet(out + "/commands")
     device_alarm_summary(spark.read.parquet(out + "/commands")).write.mode("overwrite").parquet(out + "/device_state")
     return spark.read.parquet(out + "/device_state")
+
+
+def run_device_state_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the per-reading alarm commands into the device state table one UTC day at a time.
+
+    Days of ``received_at`` are merged in order; the first day is then merged a second time, as
+    a replayed batch would be, which leaves the table unchanged. Returns the final table.
+    """
+    from fleetlake.operators.device_state import DeviceStateTable
+
+    out = output_dir(spark, "device_state_upsert")
+    commands = tm.command_log(valid_readings(spark, base)).withColumn(
+        "day", F.date_format(F.col("received_at"), "yyyy-MM-dd")
+    )
+    commands.write.mode("overwrite").partitionBy("day").parquet(out + "/commands")
+    commands = spark.read.parquet(out + "/commands")
+    days = sorted(r["day"] for r in commands.select("day").distinct().collect())
+    table = DeviceStateTable(spark, out + "/device_state")
+    for day in days + days[:1]:
+        table.merge(day, commands.where(F.col("day") == day))
+    return table.current()
