@@ -226,7 +226,7 @@ def resample_audio(clips: DataFrame, rate: int = 16000) -> DataFrame:
     return out.select("clip_id", F.lit(rate).alias("sample_rate"), F.size("samples").alias("n_samples"), "samples")
 
 
-def _features_udf(kind: str):
+def features_udf(kind: str):
     @pandas_udf(ArrayType(ArrayType(FloatType())))
     def run(samples: pd.Series) -> pd.Series:
         f = dsp.mfcc if kind == "mfcc" else dsp.mfe
@@ -239,7 +239,7 @@ def audio_features(windows: DataFrame, kind: str = "mfcc") -> DataFrame:
     """MFCC (13 per frame) or MFE (32 log filter energies per frame) of 16 kHz windows,
     frame-major."""
     w = windows.where(F.col("sample_rate") == 16000)
-    return w.select("clip_id", "window_index", _features_udf(kind)("samples").alias("features")).withColumn(
+    return w.select("clip_id", "window_index", features_udf(kind)("samples").alias("features")).withColumn(
         "n_frames", F.size("features").cast("int")
     ).select("clip_id", "window_index", "n_frames", "features")
 

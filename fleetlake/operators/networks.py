@@ -71,18 +71,19 @@ def train_network(
     seed: int = 42,
     weight: Column | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    init: Network | None = None,
 ) -> Network:
     """Train ``spec`` on rows (x: flat float array, y: class id) by synchronous model averaging.
 
     Only the model (parameters and Adam moments) and one summary row per shard cross the
-    driver each epoch.
+    driver each epoch. ``init`` starts from a trained network's weights (fine-tuning).
     """
     cols = [x.cast("array<float>").alias("x"), y.cast("int").alias("y"), (weight if weight is not None else F.lit(1.0)).alias("w")]
     rows = data.select(key.alias("_key"), *cols)
     n = rows.count()
     shards = max(1, math.ceil(n / rows_per_shard))
     rows = rows.repartition(shards, "_key").sortWithinPartitions("_key").drop("_key").persist()
-    params = nn.init_params(spec, input_shape, seed)
+    params = [p.copy() for p in init.params] if init is not None else nn.init_params(spec, input_shape, seed)
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
     t = 0
