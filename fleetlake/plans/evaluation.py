@@ -80,3 +80,99 @@ def run_select_deployable(spark: SparkSession, base: str) -> DataFrame:
 
 def run_prediction_commands(spark: SparkSession, base: str, min_conf: float = 0.0) -> DataFrame:
     return pr.prediction_commands(_preds(spark, base), read_table(spark, base, "class_names"), min_conf)
+
+
+# Reference SQL (DuckDB) of the evaluation queries over the landed ``predictions`` table; the
+# tests run it beside the Spark jobs. ``SCORED`` is the shared first step: distinct predictions
+# with their top class, ignoring NaN scores, the first position winning ties.
+SCORED = """
+dist AS (SELECT DISTINCT ON (prediction_id) * FROM predictions ORDER BY prediction_id),
+topped AS (
+  SELECT *, list_max(list_filter(scores, lambda x: x IS NOT NULL AND NOT isnan(x))) AS top FROM dist
+),
+scored AS (
+  SELECT *,
+    CAST(CASE WHEN top IS NOT NULL THEN list_position(scores, top) - 1 END AS INTEGER) AS class_id,
+    CAST(top AS DOUBLE) AS confidence,
+    CAST(floor(CAST(top AS FLOAT) * CAST(100 AS FLOAT)) AS INTEGER) AS confidence_pct
+  FROM topped
+),
+cwt AS (
+  SELECT prediction_id, run_id, task, device_id, sample_id, label, class_id AS predicted,
+         class_id = label AS correct, confidence
+  FROM scored WHERE label IS NOT NULL AND class_id IS NOT NULL
+)
+"""
+
+TOP_CLASS_SQL = f"""WITH {SCORED}
+SELECT prediction_id, run_id, task, class_id, confidence, confidence_pct FROM scored"""
+
+ATTACH_CLASS_NAMES_SQL = f"""WITH {SCORED},
+names AS (SELECT DISTINCT ON (task, class_id) task, class_id, class_name FROM class_names ORDER BY task, class_id)
+SELECT s.prediction_id, s.task, s.class_id, n.class_name
+FROM scored s LEFT JOIN names n ON n.task = s.task AND n.class_id = s.class_id"""
+
+COMPARE_WITH_TRUTH_SQL = f"""WITH {SCORED}
+SELECT prediction_id, run_id, sample_id, label, predicted, correct FROM cwt"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {SCORED},
+c AS (SELECT run_id, label, predicted, count(*) AS n FROM cwt GROUP BY run_id, label, predicted)
+SELECT run_id, label, predicted, CAST(n AS BIGINT) AS n,
+       100.0 * n / sum(n) OVER (PARTITION BY run_id, label) AS row_pct
+FROM c"""
+
+BINARY_METRICS_SQL = f"""WITH {SCORED},
+c AS (
+  SELECT run_id, count(*) AS n,
+    count_if(label = 1 AND predicted = 1) AS tp, count_if(label <> 1 AND predicted = 1) AS fp,
+    count_if(label = 1 AND predicted <> 1) AS fn, count_if(label <> 1 AND predicted <> 1) AS tn
+  FROM cwt WHERE task = 'alarm' GROUP BY run_id
+),
+m AS (
+  SELECT *,
+    CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS accuracy,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS prec,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS rec
+  FROM c
+)
+SELECT run_id, CAST(n AS BIGINT) AS n, accuracy, prec AS precision, rec AS recall,
+  CASE WHEN prec + rec = 0 THEN 0.0 ELSE 2 * prec * rec / (prec + rec) END AS f1,
+  CAST(fn AS BIGINT) AS false_negatives
+FROM m"""
+
+CLASS_REPORT_SQL = f"""WITH {SCORED},
+lab AS (SELECT run_id, label AS class_id, count(*) AS support, count_if(correct) AS hits FROM cwt GROUP BY ALL),
+pred AS (SELECT run_id, predicted AS class_id, count(*) AS npred FROM cwt GROUP BY ALL),
+acc AS (SELECT run_id, avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy FROM cwt GROUP BY run_id),
+j AS (
+  SELECT run_id, class_id, coalesce(support, 0) AS support, coalesce(hits, 0) AS hits, coalesce(npred, 0) AS npred
+  FROM lab FULL JOIN pred USING (run_id, class_id)
+),
+r AS (
+  SELECT *, CASE WHEN npred = 0 THEN 0.0 ELSE hits / npred END AS prec,
+            CASE WHEN support = 0 THEN 0.0 ELSE hits / support END AS rec
+  FROM j
+)
+SELECT run_id, class_id, CAST(support AS BIGINT) AS support, prec AS precision, rec AS recall,
+  CASE WHEN prec + rec = 0 THEN 0.0 ELSE 2 * prec * rec / (prec + rec) END AS f1, accuracy
+FROM r JOIN acc USING (run_id)"""
+
+CROSS_ENTROPY_SQL = f"""WITH {SCORED},
+p AS (
+  SELECT run_id, label, class_id,
+    greatest(coalesce(CASE WHEN isnan(scores[label + 1]) THEN 0.0 ELSE CAST(scores[label + 1] AS DOUBLE) END, 0.0), 1e-7) AS p
+  FROM scored WHERE label IS NOT NULL AND label >= 0 AND label < len(scores)
+)
+SELECT run_id, CAST(count(*) AS BIGINT) AS n, avg(-ln(p)) AS loss,
+  avg(CASE WHEN class_id IS NOT NULL AND class_id = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM p GROUP BY run_id"""
+
+SLICED_METRICS_SQL = f"""WITH {SCORED}
+SELECT run_id, device_id, CAST(count(*) AS BIGINT) AS n,
+  avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy, avg(confidence) AS mean_confidence
+FROM cwt GROUP BY run_id, device_id"""
+
+TOP_CONFUSIONS_SQL = f"""WITH {SCORED},
+c AS (SELECT run_id, label, predicted, count(*) AS n FROM cwt WHERE label <> predicted GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, label, predicted) AS rank FROM c)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, label, predicted, CAST(n AS BIGINT) AS n FROM r WHERE rank <= 3"""
