@@ -118,3 +118,96 @@ def run_device_state_upsert(spark: SparkSession, base: str) -> DataFrame:
     for day in days + days[:1]:
         table.merge(day, commands.where(F.col("day") == day))
     return table.current()
+
+
+# Reference SQL (DuckDB) of the telemetry queries over the landed ``sensor_messages`` table; the
+# tests run it beside the Spark jobs. ``PARSED`` parses and validates telemetry messages and
+# ``DEDUPED`` keeps the earliest delivery of each device's seq.
+PARSED = r"""
+msgs AS (
+  SELECT DISTINCT ON (message_id) * FROM sensor_messages
+  WHERE regexp_full_match(topic, '(esp32/data|sensors/[^/]*/telemetry)') ORDER BY message_id
+),
+txt AS (SELECT *, regexp_replace(try(decode(payload)), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS body FROM msgs),
+js0 AS (SELECT *, coalesce(json_valid(body), false) AS valid_json FROM txt),
+js AS (
+  SELECT *, CASE WHEN valid_json THEN body END AS jb FROM js0
+),
+js2 AS (SELECT *, coalesce(json_type(jb) = 'OBJECT', false) AS obj FROM js),
+vals AS (
+  SELECT *,
+    CASE WHEN obj AND json_type(jb, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(jb, '$.temperature') AS DOUBLE) END AS t,
+    CASE WHEN obj AND json_type(jb, '$.humidity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(jb, '$.humidity') AS DOUBLE) END AS h,
+    CASE WHEN obj AND json_type(jb, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(jb, '$.timestamp') AS DOUBLE) END AS stamp,
+    CASE WHEN obj AND json_type(jb, '$.device_id') = 'VARCHAR'
+         THEN json_extract_string(jb, '$.device_id') END AS payload_device
+  FROM js2
+),
+st AS (
+  SELECT *,
+    CASE WHEN NOT obj THEN 'malformed'
+         WHEN t IS NULL OR h IS NULL THEN 'incomplete'
+         WHEN isnan(t) OR isnan(h) THEN 'nan'
+         ELSE 'ok' END AS status
+  FROM vals
+),
+parsed AS (
+  SELECT message_id, topic, coalesce(payload_device, device_id) AS device_id, seq,
+    CASE WHEN stamp IS NOT NULL AND NOT isnan(stamp) AND NOT isinf(stamp)
+         THEN make_timestamp(CAST(round(stamp * 1000000) AS BIGINT)) ELSE CAST(ts AS TIMESTAMP) END AS event_time,
+    CAST(received_at AS TIMESTAMP) AS received_at,
+    CASE WHEN status IN ('ok', 'nan') THEN t END AS temperature,
+    CASE WHEN status IN ('ok', 'nan') THEN h END AS humidity,
+    status
+  FROM st
+),
+deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id, seq ORDER BY received_at, message_id) AS rn
+    FROM parsed WHERE device_id IS NOT NULL AND seq IS NOT NULL
+  ) WHERE rn = 1
+  UNION ALL
+  SELECT * FROM parsed WHERE device_id IS NULL OR seq IS NULL
+),
+valid AS (
+  SELECT message_id, device_id, seq, event_time, received_at, temperature, humidity FROM deduped
+  WHERE status IN ('ok', 'nan') AND temperature IS NOT NULL AND NOT isnan(temperature)
+    AND humidity IS NOT NULL AND NOT isnan(humidity)
+),
+commands AS (
+  SELECT *, CASE WHEN temperature > 30.0 THEN 'ON' ELSE 'OFF' END AS command FROM valid
+)
+"""
+
+PARSE_TELEMETRY_SQL = f"WITH {PARSED} SELECT * FROM parsed"
+
+DEDUPE_DELIVERIES_SQL = f"WITH {PARSED} SELECT * FROM deduped"
+
+DROP_INVALID_READINGS_SQL = f"WITH {PARSED} SELECT * FROM valid"
+
+THRESHOLD_COMMANDS_SQL = f"WITH {PARSED} SELECT message_id, device_id, event_time, temperature, command FROM commands"
+
+WITH_FAHRENHEIT_SQL = f"""WITH {PARSED}
+SELECT message_id, temperature AS temperature_c, temperature * 1.8 + 32 AS temperature_f FROM valid"""
+
+ALARM_STATE_JOB_SQL = f"""WITH {PARSED},
+ordered AS (
+  SELECT *, lag(command) OVER (PARTITION BY device_id ORDER BY event_time, seq, message_id) AS prev
+  FROM commands WHERE device_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT device_id, CAST(count(*) AS BIGINT) AS readings,
+  CAST(count_if(command = 'ON') AS BIGINT) AS on_commands,
+  CAST(count_if(command = 'ON' AND (prev IS NULL OR prev <> 'ON')) AS BIGINT) AS activations,
+  arg_max(command, (event_time, seq, message_id)) AS final_state
+FROM ordered GROUP BY device_id"""
+
+DEVICE_STATE_UPSERT_SQL = f"""WITH {PARSED}
+SELECT device_id, arg_max(command, (event_time, seq, message_id)) AS state,
+  arg_max(event_time, (event_time, seq, message_id)) AS last_event_time,
+  CAST(count(*) AS BIGINT) AS readings, CAST(count_if(command = 'ON') AS BIGINT) AS on_commands
+FROM commands WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY device_id"""
+
+MESSAGE_INGEST_STREAM_SQL = f"WITH {PARSED} SELECT * EXCLUDE (status) FROM deduped WHERE status = 'ok'"
