@@ -176,3 +176,16 @@ TOP_CONFUSIONS_SQL = f"""WITH {SCORED},
 c AS (SELECT run_id, label, predicted, count(*) AS n FROM cwt WHERE label <> predicted GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, label, predicted) AS rank FROM c)
 SELECT run_id, CAST(rank AS INTEGER) AS rank, label, predicted, CAST(n AS BIGINT) AS n FROM r WHERE rank <= 3"""
+
+PREDICTION_COMMANDS_SQL = f"""WITH {SCORED},
+names AS (SELECT DISTINCT ON (task, class_id) task, class_id, class_name FROM class_names ORDER BY task, class_id),
+c AS (
+  SELECT s.prediction_id, s.device_id, CAST(s.ts AS TIMESTAMP) AS ts,
+    CASE WHEN s.task = 'alarm' AND s.class_id = 1 THEN 'ON'
+         WHEN s.task = 'alarm' AND s.class_id = 0 THEN 'OFF'
+         WHEN s.task = 'keyword' AND n.class_name = 'enable' THEN 'ON'
+         WHEN s.task = 'keyword' AND n.class_name = 'disable' THEN 'OFF' END AS command
+  FROM scored s LEFT JOIN names n ON n.task = s.task AND n.class_id = s.class_id
+  WHERE s.class_id IS NOT NULL AND s.confidence >= 0.0
+)
+SELECT * FROM c WHERE command IS NOT NULL"""

@@ -93,3 +93,94 @@ def run_calibrate_ranges(spark: SparkSession, base: str) -> DataFrame:
 def run_quantize_images(spark: SparkSession, base: str) -> DataFrame:
     row = calibration(spark, base).where("tensor = 'image_input'").first()
     return im.quantize_images(run_normalize_images(spark, base), row["scale"], row["zero_point"])
+
+
+# Reference SQL (DuckDB) of the image queries; the tests run it beside the Spark jobs.
+CHECKED = """
+frames AS (SELECT DISTINCT ON (image_id) * FROM image_frames ORDER BY image_id),
+checked AS (
+  SELECT *, CAST(len(pixels) AS INTEGER) AS n_values,
+    CASE WHEN pixels IS NULL THEN 'null_pixels'
+         WHEN len(pixels) <> height * width * channels THEN 'bad_length'
+         WHEN len(list_filter(pixels, lambda v: v IS NULL OR v < 0 OR v > 255)) > 0 THEN 'bad_range'
+         ELSE 'ok' END AS status
+  FROM frames
+),
+grey AS (SELECT * FROM checked WHERE status = 'ok' AND height = 28 AND width = 28 AND channels = 1),
+norm AS (SELECT image_id, list_transform(pixels, lambda v: v / 255.0) AS vals FROM grey)
+"""
+
+READ_IMAGES_SQL = f"WITH {CHECKED} SELECT image_id, device_id, height, width, channels, n_values, status FROM checked"
+
+NORMALIZE_IMAGES_SQL = f'WITH {CHECKED} SELECT image_id, vals AS "values" FROM norm'
+
+RESHAPE_IMAGES_SQL = f"""WITH {CHECKED}
+SELECT image_id, list_transform(range(28), lambda r: list_transform(pixels[r * 28 + 1:(r + 1) * 28], lambda v: CAST(v AS INTEGER))) AS grid
+FROM grey"""
+
+PREPARE_FRAMES_SQL = f"""WITH {CHECKED}
+SELECT image_id, list_transform(range(784), lambda k:
+  CAST(CASE WHEN channels = 1
+            THEN pixels[(floor((k // 28) * height / 28) * width + floor((k % 28) * width / 28))::BIGINT + 1]
+            ELSE round(0.299 * pixels[((floor((k // 28) * height / 28) * width + floor((k % 28) * width / 28)) * 3)::BIGINT + 1]
+                     + 0.587 * pixels[((floor((k // 28) * height / 28) * width + floor((k % 28) * width / 28)) * 3)::BIGINT + 2]
+                     + 0.114 * pixels[((floor((k // 28) * height / 28) * width + floor((k % 28) * width / 28)) * 3)::BIGINT + 3])
+       END AS INTEGER) - 128) AS input
+FROM checked WHERE status = 'ok'"""
+
+DECODE_IMAGE_MESSAGES_SQL = r"""WITH
+msgs AS (
+  SELECT DISTINCT ON (message_id) * FROM sensor_messages
+  WHERE regexp_full_match(topic, 'sensors/[^/]*/image') ORDER BY message_id
+),
+txt AS (SELECT *, regexp_replace(try(decode(payload)), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS body FROM msgs),
+js AS (SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS jb FROM txt),
+arr AS (
+  SELECT *, CASE WHEN json_type(jb) = 'OBJECT' AND json_type(jb, '$.encoded_image') = 'ARRAY'
+                 THEN json_extract(jb, '$.encoded_image') END AS ja
+  FROM js
+),
+typed AS (
+  SELECT *, CASE WHEN ja IS NOT NULL
+    AND len(list_filter(list_transform(json_extract(ja, '$[*]'), lambda x: json_type(x)),
+                        lambda t: t NOT IN ('BIGINT', 'UBIGINT'))) = 0
+    THEN CAST(ja AS HUGEINT[]) END AS vals
+  FROM arr
+),
+st AS (
+  SELECT *, CASE WHEN vals IS NULL THEN 'malformed' WHEN len(vals) <> 784 THEN 'bad_length'
+                 WHEN len(list_filter(vals, lambda v: v < -128 OR v > 127)) > 0 THEN 'bad_range' ELSE 'ok' END AS status
+  FROM typed
+)
+SELECT message_id, device_id, status,
+  CASE WHEN status = 'ok' THEN CAST(vals AS INTEGER[]) END AS pixels
+FROM st"""
+
+CALIBRATION = """
+audio AS (SELECT DISTINCT ON (clip_id) * FROM audio_clips ORDER BY clip_id),
+ranges AS (
+  SELECT 'image_input' AS tensor, min(list_min(vals)) AS lo, max(list_max(vals)) AS hi FROM norm
+  UNION ALL
+  SELECT 'audio_input', min(list_min(samples)) / 32768.0, max(list_max(samples)) / 32768.0 FROM audio
+),
+widened AS (SELECT tensor, least(coalesce(lo, 0.0), 0.0) AS mn, greatest(coalesce(hi, 0.0), 0.0) AS mx FROM ranges),
+calib AS (
+  SELECT tensor, mn, mx, CASE WHEN mx = mn THEN 1.0 ELSE (mx - mn) / 255.0 END AS scale FROM widened
+),
+calibrated AS (
+  SELECT tensor, mn AS min, mx AS max, scale,
+    CAST(least(greatest(round(-128 - mn / scale), -128), 127) AS INTEGER) AS zero_point
+  FROM calib
+)
+"""
+
+CALIBRATE_RANGES_SQL = f"WITH {CHECKED}, {CALIBRATION} SELECT * FROM calibrated"
+
+QUANTIZE_IMAGES_SQL = f"""WITH {CHECKED}, {CALIBRATION},
+c AS (SELECT scale, zero_point FROM calibrated WHERE tensor = 'image_input'),
+q AS (
+  SELECT image_id, list_transform(vals, lambda x: CAST(least(greatest(round(x / c.scale) + c.zero_point, -128), 127) AS INTEGER)) AS q,
+    c.scale AS scale, c.zero_point AS zp
+  FROM norm, c
+)
+SELECT image_id, q, list_transform(q, lambda v: (v - zp) * scale) AS dequantized FROM q"""
