@@ -186,3 +186,68 @@ def run_model_alarm_loop(spark: SparkSession, base: str) -> DataFrame:
     )
     device_alarm_summary(commands).write.mode("overwrite").parquet(out + "/device_state")
     return spark.read.parquet(out + "/device_state")
+
+
+# Reference SQL (DuckDB) of the sensor-table queries; the tests run it beside the Spark jobs.
+_TYPES = [("reading_id", "bigint"), ("device_id", "string"), ("ts", "timestamp")] + [
+    (c, "double") for c in READING_COLUMNS
+] + [("alarm", "int")]
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) - count_if({c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) AS BIGINT) AS non_missing, "
+    f"CAST(count_if({c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) AS BIGINT) AS missing "
+    "FROM sensor_readings"
+    for c, t in _TYPES
+)
+
+DISTINCT_READINGS = "readings AS (SELECT DISTINCT ON (reading_id) * FROM sensor_readings ORDER BY reading_id)"
+
+SCALER = DISTINCT_READINGS + ",\nscaler AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean, stddev_pop({c}) AS std "
+    f"FROM readings WHERE {c} IS NOT NULL AND NOT isnan({c})"
+    for c in READING_COLUMNS
+) + "\n)"
+
+FIT_SCALER_SQL = f"WITH {SCALER} SELECT * FROM scaler"
+
+HANDLE_MISSING_SQL = (
+    f"WITH {DISTINCT_READINGS},\nkept AS (SELECT * FROM readings WHERE alarm IS NOT NULL),\nmeans AS (SELECT "
+    + ", ".join(f"avg({c}) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS m_{c}" for c in READING_COLUMNS)
+    + " FROM kept)\nSELECT reading_id, device_id, CAST(ts AS TIMESTAMP) AS ts, "
+    + ", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN m_{c} ELSE {c} END AS {c}" for c in READING_COLUMNS)
+    + ", alarm FROM kept, means"
+)
+
+
+def _standardized(c: str) -> str:
+    return (
+        f"CASE WHEN r.{c} IS NULL OR isnan(r.{c}) THEN NULL ELSE (r.{c} - s_{c}.mean) / "
+        f"(CASE WHEN s_{c}.std = 0 THEN 1.0 ELSE s_{c}.std END) END"
+    )
+
+
+STANDARDIZE_SQL = (
+    f"WITH {SCALER}\nSELECT r.reading_id, "
+    + ", ".join(f"{_standardized(c)} AS {c}" for c in READING_COLUMNS)
+    + " FROM readings r, "
+    + ", ".join(f"(SELECT * FROM scaler WHERE feature = '{c}') s_{c}" for c in READING_COLUMNS)
+)
+
+SPLIT_ROWS_SQL = f"""WITH {DISTINCT_READINGS}
+SELECT reading_id,
+  CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(reading_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100 >= 80
+       THEN 'test' ELSE 'train' END AS split
+FROM readings WHERE alarm IS NOT NULL"""
+
+SCORE_LOGISTIC_SQL = f"""WITH {SCALER},
+z AS (
+  SELECT r.reading_id,
+    1.2 * {_standardized('temperature')} - 0.8 * {_standardized('humidity')} - 0.5 AS z
+  FROM readings r, (SELECT * FROM scaler WHERE feature = 'temperature') s_temperature,
+       (SELECT * FROM scaler WHERE feature = 'humidity') s_humidity
+  WHERE r.temperature IS NOT NULL AND NOT isnan(r.temperature) AND r.humidity IS NOT NULL AND NOT isnan(r.humidity)
+)
+SELECT reading_id, z, 1.0 / (1.0 + exp(-z)) AS probability,
+  CASE WHEN 1.0 / (1.0 + exp(-z)) >= 0.5 THEN 1 ELSE 0 END AS prediction
+FROM z"""

@@ -131,3 +131,97 @@ def run_keyword_dataset_job(spark: SparkSession, base: str) -> DataFrame:
     feats = spark.read.parquet(out + "/features")
     cp.class_balance(checked.where("ok")).write.mode("overwrite").parquet(out + "/class_balance")
     return feats.select("clip_id", "window_index", "class_name", "split", "n_frames")
+
+
+# Reference SQL (DuckDB) of the corpus queries; the tests run it beside the Spark jobs.
+CORPUS = r"""
+clips AS (SELECT DISTINCT ON (clip_id) * FROM audio_clips ORDER BY clip_id),
+ingested AS (
+  SELECT clip_id, lower(regexp_replace(string_split(path, '/')[2], '^\s+|\s+$', '', 'g')) AS folder_label,
+    speaker_id, source, sample_rate, CAST(len(samples) AS INTEGER) AS n_samples,
+    len(samples) / (sample_rate * channels) AS duration_s
+  FROM clips
+),
+merged AS (
+  SELECT clip_id, source, speaker_id,
+    CASE WHEN folder_label IN ('enable', 'disable', 'noise') THEN folder_label ELSE 'unknown' END AS class_name
+  FROM ingested
+),
+classed AS (
+  SELECT *, CAST(list_position(['enable', 'disable', 'unknown', 'noise'], class_name) - 1 AS INTEGER) AS class_id FROM merged
+),
+split AS (
+  SELECT *, CASE WHEN speaker_id IS NOT NULL
+      AND CAST(('0x' || substr(md5('42:' || speaker_id), 1, 8)) AS BIGINT) % 10000 < 2000 THEN 'test' ELSE 'train' END AS split
+  FROM classed
+)
+"""
+
+READ_AUDIO_CLIPS_SQL = f"WITH {CORPUS} SELECT * FROM ingested"
+
+VALIDATE_CLIPS_SQL = f"""WITH {CORPUS},
+issues AS (
+  SELECT clip_id, list_filter([
+      CASE WHEN sample_rate <> 16000 THEN 'rate' END,
+      CASE WHEN bit_depth <> 16 THEN 'depth' END,
+      CASE WHEN channels <> 1 THEN 'channels' END,
+      CASE WHEN len(samples) <> sample_rate THEN 'duration' END,
+      CASE WHEN len(list_filter(samples, lambda s: s <> 0)) = 0 THEN 'silent' END,
+      CASE WHEN len(list_filter(samples, lambda s: s = -32768 OR s = 32767)) > 0.01 * len(samples) THEN 'clipped' END
+    ], lambda x: x IS NOT NULL) AS issues
+  FROM clips
+)
+SELECT clip_id, issues, len(issues) = 0 AS ok FROM issues"""
+
+MERGE_CORPORA_SQL = f"WITH {CORPUS} SELECT * FROM classed"
+
+SPLIT_SPEAKERS_SQL = f"WITH {CORPUS} SELECT clip_id, speaker_id, split FROM split"
+
+CLASS_BALANCE_SQL = f"""WITH {CORPUS},
+r AS (SELECT split, class_name, count(*) AS n, grouping(split, class_name) AS g FROM split GROUP BY ROLLUP (split, class_name))
+SELECT split, class_name, CAST(n AS BIGINT) AS n,
+  n / max(n) OVER (PARTITION BY split, g = 3) AS share, g = 0 AND n < 50 AS small
+FROM r"""
+
+REBALANCE_WEIGHTS_SQL = f"""WITH {CORPUS},
+c AS (SELECT class_name, count(*) AS n_c FROM merged GROUP BY class_name),
+t AS (SELECT sum(n_c) AS n, count(*) AS k FROM c)
+SELECT m.clip_id, m.class_name, t.n / (t.k * c.n_c) AS weight FROM merged m JOIN c USING (class_name), t"""
+
+WINDOW_CLIPS_SQL = f"""WITH {CORPUS},
+w AS (
+  SELECT clip_id, samples, CAST(sample_rate * 1000 / 1000 AS INTEGER) AS size, CAST(sample_rate * 500 / 1000 AS INTEGER) AS hop
+  FROM clips
+),
+starts AS (
+  SELECT clip_id, samples, size, hop, unnest(range(0, CASE WHEN len(samples) >= size
+      THEN (len(samples) - size) // hop + 1 ELSE 0 END)) AS k
+  FROM w
+)
+SELECT clip_id, CAST(k AS INTEGER) AS window_index, CAST(k * hop AS INTEGER) AS start_sample,
+  samples[k * hop + 1:k * hop + size] AS samples
+FROM starts"""
+
+SNAPSHOT_DIFF_SQL = f"""WITH {CORPUS},
+v1 AS (SELECT clip_id, label FROM clips WHERE recorded_at < TIMESTAMPTZ '2026-03-21 00:00:00+00'),
+v2 AS (
+  SELECT m.clip_id, m.class_name AS label FROM merged m JOIN clips c USING (clip_id)
+  WHERE c.recorded_at >= TIMESTAMPTZ '2026-03-06 00:00:00+00'
+)
+SELECT coalesce(v1.clip_id, v2.clip_id) AS clip_id,
+  CASE WHEN v1.clip_id IS NULL THEN 'added' WHEN v2.clip_id IS NULL THEN 'removed'
+       WHEN v1.label IS DISTINCT FROM v2.label THEN 'changed' ELSE 'same' END AS change,
+  v1.label AS label_v1, v2.label AS label_v2
+FROM v1 FULL JOIN v2 ON v1.clip_id = v2.clip_id"""
+
+PACK_AUDIO_SQL = f"""WITH {CORPUS}
+SELECT clip_id,
+  unhex(array_to_string(list_transform(samples, lambda s: printf('%02x%02x', ((s + 65536) % 65536) % 256, ((s + 65536) % 65536) // 256)), '')) AS payload,
+  CAST(2 * len(samples) AS INTEGER) AS n_bytes
+FROM clips"""
+
+TO_PCM16_SQL = f"""WITH {CORPUS}
+SELECT clip_id, list_transform(samples, lambda s:
+  CAST(trunc(CASE WHEN least(greatest(s / 16384.0, -1.0), 1.0) < 0 THEN least(greatest(s / 16384.0, -1.0), 1.0) * 32768
+                  ELSE least(greatest(s / 16384.0, -1.0), 1.0) * 32767 END) AS SMALLINT)) AS pcm
+FROM clips"""
