@@ -211,3 +211,25 @@ SELECT device_id, arg_max(command, (event_time, seq, message_id)) AS state,
 FROM commands WHERE device_id IS NOT NULL AND event_time IS NOT NULL GROUP BY device_id"""
 
 MESSAGE_INGEST_STREAM_SQL = f"WITH {PARSED} SELECT * EXCLUDE (status) FROM deduped WHERE status = 'ok'"
+
+# Throttling as a recursive walk: each candidate row points to the first row more than the
+# interval (3 s) after it, and the kept rows are the chain from the first row after epoch 0 + 3 s.
+THROTTLE_READINGS_SQL = f"""WITH RECURSIVE {PARSED},
+cand AS (
+  SELECT message_id, device_id, seq, event_time, temperature, humidity, epoch_us(event_time) AS t
+  FROM deduped WHERE status IN ('ok', 'nan') AND device_id IS NOT NULL AND event_time IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY t, seq, message_id) AS rn,
+    count(*) OVER (PARTITION BY device_id) AS n,
+    1 + count(*) OVER (PARTITION BY device_id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 3000000 FOLLOWING) AS nxt
+  FROM cand
+),
+firsts AS (SELECT device_id, 1 + count_if(t <= 3000000) AS rn, max(n) AS n FROM ranked GROUP BY device_id),
+chain AS (
+  SELECT device_id, rn FROM firsts WHERE rn <= n
+  UNION ALL
+  SELECT r.device_id, r.nxt FROM chain c JOIN ranked r ON r.device_id = c.device_id AND r.rn = c.rn WHERE r.nxt <= r.n
+)
+SELECT r.message_id, r.device_id, r.event_time, r.temperature, r.humidity
+FROM chain c JOIN ranked r ON r.device_id = c.device_id AND r.rn = c.rn"""
