@@ -65,18 +65,27 @@ def parse_telemetry(messages: DataFrame) -> DataFrame:
     )
 
 
+def delivery_key():
+    """One key per message: device and seq when both are known, else the message id."""
+    keyed = F.col("device_id").isNotNull() & F.col("seq").isNotNull()
+    return F.when(keyed, F.concat_ws("\u0001", F.col("device_id"), F.col("seq").cast("string"))).otherwise(
+        F.concat(F.lit("#"), F.col("message_id").cast("string"))
+    )
+
+
 def dedupe_deliveries(parsed: DataFrame) -> DataFrame:
     """Drop redeliveries: per non-null (device_id, seq) keep the earliest received_at, then the
     lowest message_id. Rows without a device_id or seq are all kept.
 
-    The choice is a partial aggregate (``min_by``), so copies are reduced before the shuffle.
+    One aggregate over a delivery key (device and seq, or the message id when either is null),
+    so the log is scanned once, and the choice (``min_by``) is a partial aggregate that reduces
+    copies before the shuffle.
     """
-    keyed = parsed.where(F.col("device_id").isNotNull() & F.col("seq").isNotNull())
-    loose = parsed.where(F.col("device_id").isNull() | F.col("seq").isNull())
-    chosen = keyed.groupBy("device_id", "seq").agg(
-        F.min_by(F.struct(*[F.col(c) for c in PARSED_COLUMNS]), F.struct("received_at", "message_id")).alias("r")
-    ).select("r.*")
-    return chosen.unionByName(loose.select(*PARSED_COLUMNS))
+    return (
+        parsed.groupBy(delivery_key().alias("_dkey"))
+        .agg(F.min_by(F.struct(*[F.col(c) for c in PARSED_COLUMNS]), F.struct("received_at", "message_id")).alias("r"))
+        .select("r.*")
+    )
 
 
 def drop_invalid_readings(deduped: DataFrame) -> DataFrame:
@@ -133,7 +142,7 @@ def command_log(readings: DataFrame, limit: float = 30.0) -> DataFrame:
     ).select("message_id", "device_id", "seq", "event_time", "received_at", "temperature", "command")
 
 
-def throttle_readings(candidates: DataFrame, interval_seconds: float = 3.0, bucket_intervals: int = 1000) -> DataFrame:
+def throttle_readings(candidates: DataFrame, interval_seconds: float = 3.0, rows_per_group: int = 50_000) -> DataFrame:
     """Keep a reading only when more than ``interval_seconds`` passed since the last kept one.
 
     Per device, in (event_time, seq, message_id) order, with the clock starting at epoch 0. The
@@ -144,4 +153,4 @@ def throttle_readings(candidates: DataFrame, interval_seconds: float = 3.0, buck
     """
     from fleetlake.operators.throttle import throttle
 
-    return throttle(candidates, interval_seconds, bucket_intervals)
+    return throttle(candidates, interval_seconds, rows_per_group)

@@ -64,8 +64,11 @@ def run_assemble_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_throttle_readings(spark: SparkSession, base: str, interval_seconds: float = 3.0) -> DataFrame:
-    candidates = deduped(spark, base).where(F.col("status").isin("ok", "nan"))
-    return tm.throttle_readings(candidates, interval_seconds)
+    """Throttled readings per device. The candidates are written once to the job's folder, as
+    the throttle reads them in several passes."""
+    out = output_dir(spark, "throttle_readings")
+    deduped(spark, base).where(F.col("status").isin("ok", "nan")).write.mode("overwrite").parquet(out + "/candidates")
+    return tm.throttle_readings(spark.read.parquet(out + "/candidates"), interval_seconds)
 
 
 def device_alarm_summary(commands: DataFrame, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -31,13 +31,32 @@ def check_file_schema(spark: SparkSession, path: str, expected) -> None:
         raise SchemaMismatch(f"{path}: " + "; ".join(wrong))
 
 
+# Tables that grow with the fleet; the fixed lookup tables stay small at any scale.
+GROWING = {
+    "sensor_messages", "control_replies", "sensor_readings", "image_frames", "audio_clips", "audio_frames",
+    "predictions",
+}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    A large landed table is split into many scan tasks by the reader, and this does nothing. A
+    small file of a single row group is read by one task; its rows are then dealt round-robin to
+    the cores, so that per-row work (JSON parsing, decoding, features) does not run on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, base: str, name: str, *, check: bool = False) -> DataFrame:
     """Read a landed table with its declared schema; ``check`` also verifies the file's types."""
     schema = SCHEMAS[name]
     path = table_path(base, name)
     if check:
         check_file_schema(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    return spread(df) if name in GROWING else df
 
 
 def read_distinct(spark: SparkSession, base: str, name: str, *, check: bool = False) -> DataFrame:
