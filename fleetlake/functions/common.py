@@ -27,6 +27,13 @@ def quoted_field(text: Column, field: str) -> Column:
     return text.rlike('"' + field + r'"\s*:\s*"')
 
 
+def copies_once(df):
+    """Each landed row once. Copies of a landed row are identical in every column, so a
+    whole-row ``distinct`` keeps the same rows as deduplicating on the row key; it plans as a hash
+    aggregate that drops copies map-side, where keeping one row per key by value would sort."""
+    return df.distinct()
+
+
 def real(c: Column) -> Column:
     """Non-null and not NaN."""
     return c.isNotNull() & ~F.isnan(c)

@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, ShortType
 
 from fleetlake.functions import dsp
-from fleetlake.functions.common import hash_bucket
+from fleetlake.functions.common import copies_once, hash_bucket
 
 # The four training classes, in class_id order.
 KEYWORD_CLASSES = ["enable", "disable", "unknown", "noise"]
@@ -29,7 +29,7 @@ def read_audio_clips(clips: DataFrame) -> DataFrame:
     """Distinct clips with the folder label (trimmed, lower-cased), length and duration."""
     folder = F.lower(F.regexp_replace(F.element_at(F.split("path", "/"), 2), _EDGE, ""))
     n = F.size("samples")
-    return clips.dropDuplicates(["clip_id"]).select(
+    return copies_once(clips).select(
         "clip_id",
         folder.alias("folder_label"),
         "speaker_id",
@@ -98,7 +98,7 @@ def validate_clips(clips: DataFrame, rate: int = 16000, depth: int = 16) -> Data
             F.when(full > 0.01 * n, F.lit("clipped")),
         )
     )
-    return clips.dropDuplicates(["clip_id"]).select("*", issues.alias("issues")).withColumn(
+    return copies_once(clips).select("*", issues.alias("issues")).withColumn(
         "ok", F.size("issues") == 0
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import is_json_object, payload_text, time_bucket
+from fleetlake.functions.common import copies_once, is_json_object, payload_text, time_bucket
 from fleetlake.operators import ordered
 from fleetlake.operators.corpus import unpack_pcm_udf
 
@@ -33,7 +33,7 @@ def route_frames(frames: DataFrame) -> DataFrame:
         .when(obj, "ignored")
         .otherwise("invalid")
     )
-    return frames.dropDuplicates(["frame_id"]).withColumn("route", route)
+    return copies_once(frames).withColumn("route", route)
 
 
 def unpack_audio(routed: DataFrame, max_samples: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import hash_bucket, is_json_object, payload_text
+from fleetlake.functions.common import copies_once, hash_bucket, is_json_object, payload_text
 from fleetlake.functions.topics import topic_matches
 
 SIDE = 28
@@ -28,7 +28,7 @@ def read_images(frames: DataFrame) -> DataFrame:
         .when(F.exists(px, lambda x: x.isNull() | (x < 0) | (x > 255)), "bad_range")
         .otherwise("ok")
     )
-    return frames.dropDuplicates(["image_id"]).select(
+    return copies_once(frames).select(
         "*", F.when(px.isNotNull(), n).cast("int").alias("n_values"), status.alias("status")
     )
 
@@ -89,7 +89,7 @@ IMAGE_JSON = "encoded_image array<bigint>"
 
 def decode_image_messages(messages: DataFrame) -> DataFrame:
     """Image messages as 784 int8 values: malformed, bad_length, bad_range or ok."""
-    m = messages.where(topic_matches(F.col("topic"), "sensors/+/image")).dropDuplicates(["message_id"])
+    m = copies_once(messages.where(topic_matches(F.col("topic"), "sensors/+/image")))
     text = payload_text(F.col("payload"))
     arr = F.from_json(text, IMAGE_JSON).getField("encoded_image")
     m = m.select("message_id", "device_id", F.when(is_json_object(text), arr).alias("_a"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import bounded_broadcast, utc_day_start
+from fleetlake.functions.common import bounded_broadcast, copies_once, utc_day_start
 from fleetlake.operators.predictions import top_class_cols
 
 
@@ -83,7 +83,7 @@ def class_report(pairs: DataFrame) -> DataFrame:
 def cross_entropy(predictions: DataFrame, eps: float = 1e-7) -> DataFrame:
     """Mean -ln p(true class) per run (NaN as 0, p clipped at ``eps``), with accuracy."""
     class_id, _, _ = top_class_cols(F.col("scores"))
-    rows = predictions.dropDuplicates(["prediction_id"]).where(
+    rows = copies_once(predictions).where(
         F.col("label").isNotNull() & (F.col("label") >= 0) & (F.col("label") < F.size("scores"))
     )
     p = F.element_at("scores", F.col("label") + 1).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import bounded_broadcast
+from fleetlake.functions.common import bounded_broadcast, copies_once
 
 
 def top_class_cols(scores):
@@ -24,7 +24,7 @@ def top_class_cols(scores):
 def top_class(predictions: DataFrame) -> DataFrame:
     """One row per distinct prediction_id with its predicted class and confidence."""
     class_id, conf, pct = top_class_cols(F.col("scores"))
-    return predictions.dropDuplicates(["prediction_id"]).select(
+    return copies_once(predictions).select(
         "prediction_id", "run_id", "task",
         class_id.alias("class_id"), conf.alias("confidence"), pct.alias("confidence_pct"),
     )
@@ -33,7 +33,7 @@ def top_class(predictions: DataFrame) -> DataFrame:
 def scored(predictions: DataFrame) -> DataFrame:
     """Distinct predictions with their top class columns added (all original columns kept)."""
     class_id, conf, pct = top_class_cols(F.col("scores"))
-    return predictions.dropDuplicates(["prediction_id"]).select(
+    return copies_once(predictions).select(
         "*", class_id.alias("class_id"), conf.alias("confidence"), pct.alias("confidence_pct")
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import is_json_object, payload_text, quoted_field, real, time_bucket
+from fleetlake.functions.common import copies_once, is_json_object, payload_text, quoted_field, real, time_bucket
 
 TELEMETRY_TOPICS = r"^(esp32/data|sensors/[^/]*/telemetry)$"
 TELEMETRY_JSON = "device_id string, temperature double, humidity double, timestamp double"
@@ -29,7 +29,7 @@ def parse_telemetry(messages: DataFrame) -> DataFrame:
     or not a JSON number), 'nan' (either is NaN) or 'ok'; checked in that order. Readings are
     kept for 'ok' and 'nan'. device_id and event_time come from the payload when present.
     """
-    m = messages.where(F.col("topic").rlike(TELEMETRY_TOPICS)).dropDuplicates(["message_id"])
+    m = copies_once(messages.where(F.col("topic").rlike(TELEMETRY_TOPICS)))
     m = m.withColumn("_text", payload_text(F.col("payload")))
     m = m.withColumn("_obj", F.col("_text").isNotNull() & is_json_object(F.col("_text")))
     m = m.withColumn("_j", F.from_json("_text", TELEMETRY_JSON))

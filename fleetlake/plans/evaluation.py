@@ -8,6 +8,7 @@ from fleetlake.operators import metrics as mt
 from fleetlake.operators import predictions as pr
 from fleetlake.session import output_dir
 from fleetlake.sources.tables import read_table
+from fleetlake.functions.common import copies_once
 
 
 def _preds(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +56,7 @@ def run_top_confusions(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 
 
 def run_monitor_predictions(spark: SparkSession, base: str) -> DataFrame:
-    return mt.monitor_predictions(_preds(spark, base).dropDuplicates(["prediction_id"]))
+    return mt.monitor_predictions(copies_once(_preds(spark, base)))
 
 
 def run_log(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.sources.schemas import ROW_KEYS, SCHEMAS
+from fleetlake.sources.schemas import SCHEMAS
+from fleetlake.functions.common import copies_once
 
 
 class SchemaMismatch(ValueError):
@@ -42,7 +43,7 @@ def read_table(spark: SparkSession, base: str, name: str, *, check: bool = False
 
 def read_distinct(spark: SparkSession, base: str, name: str, *, check: bool = False) -> DataFrame:
     """Read a landed table and keep one row per row key (copies of a landed row count once)."""
-    return read_table(spark, base, name, check=check).dropDuplicates([ROW_KEYS[name]])
+    return copies_once(read_table(spark, base, name, check=check))
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
