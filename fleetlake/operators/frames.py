@@ -45,37 +45,40 @@ def unpack_audio(routed: DataFrame, max_samples: int | None = None) -> DataFrame
     ).withColumn("n_samples", F.size("samples").cast("int"))
 
 
-def rechunk_slices(unpacked: DataFrame, size: int = SLICE) -> DataFrame:
-    """Per stream, frames in seq order (a repeated seq counts once, lowest frame_id) joined and
-    cut into consecutive slices of exactly ``size`` samples, numbered from 1; the remainder is
-    never emitted.
-
-    Offsets come from a blocked prefix sum; each frame is cut into fragments keyed by slice,
-    and a slice (at most ``size`` samples) is assembled by one small group.
+def rechunk_slices(audio: DataFrame, size: int = SLICE) -> DataFrame:
+    """Per stream, audio frames in seq order (a repeated seq counts once, lowest frame_id) joined
+    and cut into consecutive slices of exactly ``size`` samples, numbered from 1; the remainder
+    is never emitted.
+
+    ``audio`` holds routed audio frames (stream_id, seq, frame_id, device_id, payload). Offsets
+    come from a blocked prefix sum of the sample counts (payload length / 2, computed in the JVM);
+    each frame is cut into byte fragments keyed by slice, and only the fragments are decoded, so
+    every sample is decoded once. A slice (at most ``size`` samples) is assembled by one small
+    group, so a long stream is spread over as many tasks as it has slices.
     """
-    frames = unpacked.groupBy("stream_id", "seq").agg(
-        F.min_by(F.struct("frame_id", "device_id", "samples", "n_samples"), F.col("frame_id")).alias("f")
+    frames = audio.groupBy("stream_id", "seq").agg(
+        F.min_by(F.struct("frame_id", "device_id", "payload"), F.col("frame_id")).alias("f")
     ).select("stream_id", "seq", "f.*")
+    frames = frames.withColumn("n_samples", F.floor(F.length("payload") / 2).cast("bigint"))
     block = F.floor(F.col("seq") / SEQ_BLOCK)
     frames = ordered.prefix_sum(frames, "stream_id", ["seq"], "n_samples", "offset", block)
     totals = frames.groupBy("stream_id").agg(F.sum("n_samples").alias("_total"))
     first = F.floor(F.col("offset") / size)
     last = F.floor((F.col("offset") + F.col("n_samples") - 1) / size)
     frags = frames.where(F.col("n_samples") > 0).select(
-        "stream_id", "device_id", "offset", "samples",
+        "stream_id", "device_id", "offset", "payload", "n_samples",
         F.explode(F.sequence(first, last)).alias("_k"),
     )
     lo = F.greatest(F.col("_k") * size - F.col("offset"), F.lit(0))
-    hi = F.least((F.col("_k") + 1) * size - F.col("offset"), F.size("samples"))
+    hi = F.least((F.col("_k") + 1) * size - F.col("offset"), F.col("n_samples"))
+    frags = frags.join(totals, "stream_id").where(F.col("_k") + 1 <= F.floor(F.col("_total") / size))
     frags = frags.select(
         "stream_id", "device_id", (F.col("_k") + 1).cast("bigint").alias("slice_no"),
         (F.col("offset") + lo).alias("_pos"),
-        F.slice("samples", (lo + 1).cast("int"), (hi - lo).cast("int")).alias("_part"),
-    )
-    complete = frags.join(totals, "stream_id").where(
-        F.col("slice_no") <= F.floor(F.col("_total") / size)
+        F.substring("payload", (2 * lo + 1).cast("int"), (2 * (hi - lo)).cast("int")).alias("_bytes"),
     )
-    slices = complete.groupBy("stream_id", "slice_no").agg(
+    frags = frags.select("stream_id", "device_id", "slice_no", "_pos", unpack_pcm_udf(None)("_bytes").alias("_part"))
+    slices = frags.groupBy("stream_id", "slice_no").agg(
         F.min("device_id").alias("device_id"),
         F.sort_array(F.collect_list(F.struct("_pos", "_part"))).alias("_parts"),
     )

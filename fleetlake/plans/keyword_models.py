@@ -126,10 +126,16 @@ def run_train_keyword_model(spark: SparkSession, base: str) -> DataFrame:
     out = output_dir(spark, "train_keyword_model")
     model = keyword_model(spark, base)
     save_keyword_model(spark, model, out)
-    test = score_windows(keyword_windows(spark, base).where(F.col("split") == "test"), model)
-    test.select("clip_id", "window_index", "class_id", "probabilities", F.col("class_id").alias("predicted"),
-                F.col("split")).write.mode("overwrite").parquet(out + "/test_scores")
-    return spark.read.parquet(out + "/test_scores").select("clip_id", "window_index", "class_id", "probabilities")
+    test = keyword_windows(spark, base).where(F.col("split") == "test").withColumnRenamed("class_id", "true_class")
+    score_windows(test, model).select(
+        "clip_id", "window_index", "class_id", "probabilities", "true_class"
+    ).write.mode("overwrite").parquet(out + "/test_scores")
+    stored = spark.read.parquet(out + "/test_scores")
+    pairs = stored.select(
+        F.lit("keyword_cnn1d").alias("run_id"), F.col("true_class").alias("label"), F.col("class_id").alias("predicted")
+    )
+    mt.confusion_matrix(pairs).write.mode("overwrite").parquet(out + "/confusion_matrix")
+    return stored.select("clip_id", "window_index", "class_id", "probabilities")
 
 
 def _labelled_test_accuracy(windows: DataFrame, model: KeywordModel) -> tuple[int, float | None]:
@@ -255,7 +261,7 @@ def run_search_configs(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_keywords(spark: SparkSession, base: str, model: KeywordModel) -> DataFrame:
     """Classification of the latest window of model slices at every slice of every stream."""
-    slices = fr.rechunk_slices(fr.unpack_audio(audio_streams.routed(spark, base)), sp.MODEL_SLICE)
+    slices = audio_streams.slices(spark, base, sp.MODEL_SLICE)
     names = read_table(spark, base, "class_names").where("task = 'keyword'").dropDuplicates(["class_id"])
     return sp.classify_windows(sp.latest_windows(slices), model.net, model.mean, model.std, names)
 
