@@ -190,3 +190,49 @@ c AS (
   WHERE s.class_id IS NOT NULL AND s.confidence >= 0.0
 )
 SELECT * FROM c WHERE command IS NOT NULL"""
+
+MONITOR_PREDICTIONS_SQL = f"""WITH {SCORED},
+m AS (
+  SELECT *, list_bool_or(list_transform(scores, lambda x: coalesce(isnan(x), false)))
+            OR list_sum(list_transform(scores, lambda x: coalesce(CAST(x AS DOUBLE), 0.0))) = 0 AS invalid
+  FROM scored
+)
+SELECT run_id, CAST(date_trunc('day', ts) AS TIMESTAMP) AS window_start, CAST(count(*) AS BIGINT) AS n,
+  count_if(invalid) / count(*) AS invalid_share,
+  avg(CASE WHEN NOT invalid THEN confidence END) AS mean_confidence,
+  CAST(count(label) AS BIGINT) AS labelled,
+  CASE WHEN count(label) > 0 THEN count_if(label IS NOT NULL AND class_id = label) / count(label) END AS accuracy
+FROM m GROUP BY run_id, CAST(date_trunc('day', ts) AS TIMESTAMP)"""
+
+RUN_LOG = f"""{SCORED},
+acc AS (SELECT run_id, count(*) AS n, avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy FROM cwt GROUP BY run_id),
+run_log AS (
+  SELECT r.run_id, r.model, r.task, r.precision, CAST(coalesce(a.n, 0) AS BIGINT) AS n_labelled, a.accuracy,
+    r.size_kb, r.ram_kb, r.latency_ms, r.config
+  FROM model_runs r LEFT JOIN acc a USING (run_id)
+)
+"""
+
+LOG_RUNS_SQL = f"WITH {RUN_LOG} SELECT * FROM run_log"
+
+COMPARE_MODELS_SQL = f"""WITH {RUN_LOG}
+SELECT task, run_id, accuracy, size_kb, latency_ms,
+  CAST(dense_rank() OVER (PARTITION BY task ORDER BY accuracy DESC) AS INTEGER) AS rank
+FROM run_log WHERE accuracy IS NOT NULL"""
+
+SELECT_DEPLOYABLE_SQL = f"""WITH {RUN_LOG},
+grid AS (SELECT b.*, t.task FROM device_budgets b, (SELECT unnest(['alarm', 'image', 'keyword']) AS task) t),
+j AS (
+  SELECT g.device_class, g.task, r.run_id, r.accuracy, r.size_kb
+  FROM grid g LEFT JOIN run_log r ON r.task = g.task AND r.accuracy IS NOT NULL
+    AND r.size_kb <= g.max_size_kb AND r.ram_kb IS NOT NULL AND r.ram_kb <= g.max_ram_kb
+    AND r.latency_ms <= g.max_latency_ms AND r.accuracy >= g.min_accuracy
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY device_class, task
+    ORDER BY accuracy DESC NULLS LAST, size_kb ASC NULLS LAST, run_id ASC NULLS LAST) AS rn
+  FROM j
+)
+SELECT device_class, task, run_id, accuracy,
+  CASE WHEN accuracy > 0.85 THEN 'good' WHEN accuracy >= 0.70 THEN 'acceptable' WHEN accuracy IS NOT NULL THEN 'poor' END AS band
+FROM best WHERE rn = 1"""

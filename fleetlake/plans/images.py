@@ -184,3 +184,7 @@ q AS (
   FROM norm, c
 )
 SELECT image_id, q, list_transform(q, lambda v: (v - zp) * scale) AS dequantized FROM q"""
+
+SAMPLE_IMAGES_SQL = f"""WITH {CHECKED}
+SELECT image_id FROM checked WHERE status = 'ok'
+ORDER BY CAST(('0x' || substr(md5('42:' || CAST(image_id AS VARCHAR)), 1, 8)) AS BIGINT), image_id LIMIT 10"""

@@ -236,3 +236,9 @@ chain AS (
 )
 SELECT r.message_id, r.device_id, r.event_time, r.temperature, r.humidity
 FROM chain c JOIN ranked r ON r.device_id = c.device_id AND r.rn = c.rn"""
+
+# Slots 2 to 11 of the device's feature vector: the defaults it scores with.
+ASSEMBLE_FEATURES_SQL = f"""WITH {PARSED}
+SELECT message_id, device_id,
+  [temperature, humidity, 0.0, 400.0, 12306.0, 18520.0, 939.735, 0.0, 0.0, 0.0, 0.0, 0.0]::DOUBLE[] AS features
+FROM valid"""
