@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STATE_COLUMNS = ["device_id", "state", "last_event_time", "readings", "on_commands"]
-_ORDER = F.struct("event_time", "seq", "message_id")
+
+
+def _order():
+    """The order of commands within a device: event time, then seq, then message id."""
+    return F.struct("event_time", "seq", "message_id")
 
 
 def batch_summary(commands: DataFrame) -> DataFrame:
@@ -25,8 +29,8 @@ def batch_summary(commands: DataFrame) -> DataFrame:
     return commands.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("command") == "ON").alias("on_commands"),
-        F.max_by(F.col("command"), _ORDER).alias("state"),
-        F.max(_ORDER).alias("last_order"),
+        F.max_by(F.col("command"), _order()).alias("state"),
+        F.max(_order()).alias("last_order"),
     )
 
 

@@ -183,4 +183,5 @@ class AudioIngest:
         self.process(self.spark.createDataFrame([], SCHEMAS["audio_frames"]), -(last + 1), release_all=True)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.slices).select("stream_id", "slice_no", "device_id", "samples")
+        schema = "stream_id bigint, slice_no bigint, device_id string, samples array<smallint>, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(self.slices).select("stream_id", "slice_no", "device_id", "samples")

@@ -79,4 +79,5 @@ class ImageOffload:
         )
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.replies).select(*REPLY_COLUMNS)
+        schema = "message_id bigint, device_id string, class_id int, class_name string, topic string, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(self.replies).select(*REPLY_COLUMNS)

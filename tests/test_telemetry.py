@@ -82,7 +82,7 @@ def test_throttle_matches_brute_force(spark):
         [(a, b, c, d.to_pydatetime(), e, f) for a, b, c, d, e, f in rows],
         "message_id bigint, device_id string, seq bigint, event_time timestamp, temperature double, humidity double",
     )
-    kept = sorted(r.message_id for r in tm.throttle_readings(df, 3.0, bucket_intervals=2).collect())
+    kept = sorted(r.message_id for r in tm.throttle_readings(df, 3.0, rows_per_group=2).collect())
     assert kept == [1, 3, 5]
 
 
