@@ -225,3 +225,18 @@ SELECT clip_id, list_transform(samples, lambda s:
   CAST(trunc(CASE WHEN least(greatest(s / 16384.0, -1.0), 1.0) < 0 THEN least(greatest(s / 16384.0, -1.0), 1.0) * 32768
                   ELSE least(greatest(s / 16384.0, -1.0), 1.0) * 32767 END) AS SMALLINT)) AS pcm
 FROM clips"""
+
+# One-second windows (hop one second) of the valid clips, with class, split and frame count.
+KEYWORD_DATASET_JOB_SQL = f"""WITH {CORPUS},
+valid AS (
+  SELECT c.clip_id, c.samples, c.sample_rate FROM clips c
+  WHERE c.sample_rate = 16000 AND c.bit_depth = 16 AND c.channels = 1 AND len(c.samples) = c.sample_rate
+    AND len(list_filter(c.samples, lambda s: s <> 0)) > 0
+    AND len(list_filter(c.samples, lambda s: s = -32768 OR s = 32767)) <= 0.01 * len(c.samples)
+),
+windows AS (
+  SELECT clip_id, unnest(range(0, (len(samples) - sample_rate) // sample_rate + 1)) AS k, sample_rate FROM valid
+)
+SELECT w.clip_id, CAST(w.k AS INTEGER) AS window_index, s.class_name, s.split,
+  CAST(1 + (w.sample_rate - 320) // 160 AS INTEGER) AS n_frames
+FROM windows w JOIN split s USING (clip_id)"""
