@@ -154,3 +154,28 @@ def throttle_readings(candidates: DataFrame, interval_seconds: float = 3.0, rows
     from fleetlake.operators.throttle import throttle
 
     return throttle(candidates, interval_seconds, rows_per_group)
+
+
+def encode_prediction_messages(events: DataFrame) -> DataFrame:
+    """Flat JSON prediction events on ``sensors/<device>/prediction``: device, model, predicted
+    class, probability and epoch seconds, one message per scored reading and model."""
+    body = F.struct("device_id", "model", "prediction", "probability", "timestamp")
+    return events.where(F.col("device_id").isNotNull()).select(
+        "message_id",
+        "model",
+        F.concat(F.lit("sensors/"), F.col("device_id"), F.lit("/prediction")).alias("topic"),
+        F.to_json(body).alias("payload"),
+    )
+
+
+def publish_commands(commands: DataFrame) -> DataFrame:
+    """Control messages for devices: the ON / OFF command of each reading on
+    ``sensors/<device>/control``, with the reading's event time and seq for ordering."""
+    return commands.where(F.col("device_id").isNotNull()).select(
+        "message_id",
+        F.concat(F.lit("sensors/"), F.col("device_id"), F.lit("/control")).alias("topic"),
+        "device_id",
+        "event_time",
+        "seq",
+        F.col("command").alias("payload"),
+    )

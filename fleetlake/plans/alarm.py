@@ -251,3 +251,8 @@ z AS (
 SELECT reading_id, z, 1.0 / (1.0 + exp(-z)) AS probability,
   CASE WHEN 1.0 / (1.0 + exp(-z)) >= 0.5 THEN 1 ELSE 0 END AS prediction
 FROM z"""
+
+
+def run_encode_prediction_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Prediction events of both alarm pipelines as JSON messages, one topic per device."""
+    return tm.encode_prediction_messages(prediction_events(spark, base))

@@ -242,3 +242,15 @@ ASSEMBLE_FEATURES_SQL = f"""WITH {PARSED}
 SELECT message_id, device_id,
   [temperature, humidity, 0.0, 400.0, 12306.0, 18520.0, 939.735, 0.0, 0.0, 0.0, 0.0, 0.0]::DOUBLE[] AS features
 FROM valid"""
+
+
+def run_publish_commands(spark: SparkSession, base: str) -> DataFrame:
+    """Alarm commands as control messages, written partitioned by topic for devices to read."""
+    out = output_dir(spark, "publish_commands")
+    messages = tm.publish_commands(tm.command_log(valid_readings(spark, base)))
+    messages.write.mode("overwrite").partitionBy("topic").parquet(out + "/control")
+    return spark.read.parquet(out + "/control").select("message_id", "topic", "device_id", "event_time", "seq", "payload")
+
+PUBLISH_COMMANDS_SQL = f"""WITH {PARSED}
+SELECT message_id, 'sensors/' || device_id || '/control' AS topic, device_id, event_time, seq, command AS payload
+FROM commands WHERE device_id IS NOT NULL AND event_time IS NOT NULL"""

@@ -98,3 +98,23 @@ def test_encode_round_trip(spark, data_dir):
         | (F.col("j.device_id") != F.col("device_id"))
     )
     assert bad.count() == 0
+
+
+def test_prediction_messages_round_trip(spark, data_dir):
+    from fleetlake.plans import alarm
+
+    events = alarm.prediction_events(spark, data_dir, kinds=("lr",))
+    msgs = tm.encode_prediction_messages(events)
+    back = msgs.select(
+        "message_id", "model", "topic",
+        F.from_json("payload", "device_id string, model string, prediction int, probability double, timestamp long").alias("j"),
+    ).join(events, ["message_id", "model"])
+    bad = back.where(
+        (F.col("j.device_id") != F.col("device_id"))
+        | (F.col("j.prediction") != F.col("prediction"))
+        | (F.abs(F.col("j.probability") - F.col("probability")) > 1e-12)
+        | (F.col("j.timestamp") != F.col("timestamp"))
+        | (F.col("topic") != F.concat(F.lit("sensors/"), F.col("device_id"), F.lit("/prediction")))
+    )
+    assert msgs.count() == events.where("device_id is not null").count()
+    assert bad.count() == 0
