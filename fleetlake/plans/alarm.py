@@ -31,27 +31,33 @@ def labelled_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
 
 
 def run_profile_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Type, row count and missing count (null, or NaN in doubles) of every sensor table column, after checking the file's types."""
     return rd.profile_columns(read_table(spark, base, "sensor_readings", check=True))
 
 
 def run_handle_missing(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct labelled readings with missing or NaN readings replaced by their column means."""
     return rd.handle_missing(distinct_readings(spark, base))
 
 
 def run_fit_scaler(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean and population deviation of each reading column over distinct readings."""
     return rd.fit_scaler(distinct_readings(spark, base))
 
 
 def run_standardize(spark: SparkSession, base: str) -> DataFrame:
+    """Each reading column scaled to zero mean and unit population deviation (a zero deviation counts as 1)."""
     rows = distinct_readings(spark, base)
     return rd.standardize(rows, rd.scaler_params(rd.fit_scaler(rows)))
 
 
 def run_split_rows(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Seeded 80/20 train/test split of labelled readings by a hash of the reading id."""
     return labelled_split(spark, base, seed).select("reading_id", "split")
 
 
 def run_score_logistic(spark: SparkSession, base: str) -> DataFrame:
+    """Device-style logistic score of temperature and humidity with fixed weights on standardized values."""
     rows = distinct_readings(spark, base)
     return rd.score_logistic(rows, rd.scaler_params(rd.fit_scaler(rows)))
 

@@ -20,46 +20,57 @@ def pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_top_class(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted class, confidence and whole-percent confidence of every logged score vector."""
     return pr.top_class(_preds(spark, base))
 
 
 def run_attach_class_names(spark: SparkSession, base: str) -> DataFrame:
+    """Each prediction's class index with its class name for the task."""
     return pr.attach_class_names(pr.top_class(_preds(spark, base)), read_table(spark, base, "class_names"))
 
 
 def run_compare_with_truth(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled predictions paired with their true class, flagging the wrong ones."""
     return pairs(spark, base).select("prediction_id", "run_id", "sample_id", "label", "predicted", "correct")
 
 
 def run_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Actual-by-predicted counts and row percentages per model run."""
     return mt.confusion_matrix(pairs(spark, base))
 
 
 def run_binary_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy, precision, recall, F1 and false negatives of each alarm model run."""
     return mt.binary_metrics(pairs(spark, base).where("task = 'alarm'"))
 
 
 def run_class_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-class precision, recall and F1 with overall accuracy, per model run."""
     return mt.class_report(pairs(spark, base))
 
 
 def run_cross_entropy(spark: SparkSession, base: str) -> DataFrame:
+    """Mean negative log probability of the true class, with accuracy, per model run."""
     return mt.cross_entropy(_preds(spark, base))
 
 
 def run_sliced_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy and mean confidence of each model run per device."""
     return mt.sliced_metrics(pairs(spark, base), "device_id")
 
 
 def run_top_confusions(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The k most frequent wrong (actual, predicted) pairs of each model run."""
     return mt.top_confusions(mt.confusion_matrix(pairs(spark, base)), k)
 
 
 def run_monitor_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Daily volume, invalid-score share, confidence and labelled accuracy of each deployed model."""
     return mt.monitor_predictions(copies_once(_preds(spark, base)))
 
 
 def run_log(spark: SparkSession, base: str) -> DataFrame:
+    """The run log: each model run's labelled accuracy beside its configuration and costs."""
     return mt.log_runs(pairs(spark, base), read_table(spark, base, "model_runs"))
 
 
@@ -72,14 +83,17 @@ def run_log_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_compare_models(spark: SparkSession, base: str) -> DataFrame:
+    """Model runs ranked by accuracy within each task, with size and latency."""
     return mt.compare_models(run_log(spark, base))
 
 
 def run_select_deployable(spark: SparkSession, base: str) -> DataFrame:
+    """The best model run per device class and task within the class's limits."""
     return mt.select_deployable(run_log(spark, base), read_table(spark, base, "device_budgets"))
 
 
 def run_prediction_commands(spark: SparkSession, base: str, min_conf: float = 0.0) -> DataFrame:
+    """Device commands from logged alarm and keyword predictions."""
     return pr.prediction_commands(_preds(spark, base), read_table(spark, base, "class_names"), min_conf)
 
 

@@ -32,18 +32,22 @@ def run_read_images(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_normalize_images(spark: SparkSession, base: str) -> DataFrame:
+    """Valid 28x28 grey frames scaled into [0, 1]."""
     return im.normalize_images(im.grey_28(checked(spark, base)))
 
 
 def run_reshape_images(spark: SparkSession, base: str) -> DataFrame:
+    """Valid 28x28 grey frames as 28 rows of 28 values."""
     return im.reshape_images(im.grey_28(checked(spark, base)))
 
 
 def run_prepare_frames(spark: SparkSession, base: str) -> DataFrame:
+    """Valid frames of any size as the 28x28 grey int8 model input."""
     return im.prepare_frames(checked(spark, base))
 
 
 def run_sample_images(spark: SparkSession, base: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """A seeded uniform draw of n valid images for spot checks."""
     return im.sample_images(checked(spark, base), n, seed)
 
 
@@ -58,10 +62,12 @@ def run_decode_image_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_encode_image_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Valid 28x28 grey frames as image messages of 784 int8 values."""
     return im.encode_image_messages(im.grey_28(checked(spark, base)))
 
 
 def run_class_separability(spark: SparkSession, base: str) -> DataFrame:
+    """Spread, nearest class and stray share of each image class, from class centroids."""
     return im.class_separability(normalized(spark, base, labelled_only=True))
 
 
@@ -87,10 +93,12 @@ def calibration(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_calibrate_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Value ranges of the image and audio model inputs with their int8 scale and zero point."""
     return calibration(spark, base)
 
 
 def run_quantize_images(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised images quantised to int8 with the calibrated range, and back."""
     row = calibration(spark, base).where("tensor = 'image_input'").first()
     return im.quantize_images(run_normalize_images(spark, base), row["scale"], row["zero_point"])
 

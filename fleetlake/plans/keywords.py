@@ -41,24 +41,29 @@ def run_validate_clips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_merge_corpora(spark: SparkSession, base: str) -> DataFrame:
+    """Downloaded and recorded clips in the four training classes."""
     return cp.merge_corpora(cp.read_audio_clips(clips(spark, base)))
 
 
 def run_split_speakers(spark: SparkSession, base: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    """Whole speakers held out for testing by a seeded hash."""
     return cp.split_speakers(cp.merge_corpora(cp.read_audio_clips(clips(spark, base))), seed, test_share).select(
         "clip_id", "speaker_id", "split"
     )
 
 
 def run_class_balance(spark: SparkSession, base: str, min_count: int = 50) -> DataFrame:
+    """Clip count and share per split and class, with totals, flagging small classes."""
     return cp.class_balance(cp.split_speakers(cp.merge_corpora(cp.read_audio_clips(clips(spark, base)))), min_count)
 
 
 def run_rebalance_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Per-clip weights that give every keyword class the same total weight."""
     return cp.rebalance_weights(cp.merge_corpora(cp.read_audio_clips(clips(spark, base))))
 
 
 def run_window_clips(spark: SparkSession, base: str) -> DataFrame:
+    """Overlapping one-second windows of every clip."""
     return cp.window_clips(clips(spark, base)).drop("sample_rate")
 
 
@@ -81,24 +86,29 @@ def run_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_pack_audio(spark: SparkSession, base: str) -> DataFrame:
+    """Clips as little-endian 16-bit PCM payloads."""
     return cp.pack_audio(clips(spark, base))
 
 
 def run_to_pcm16(spark: SparkSession, base: str) -> DataFrame:
+    """Float audio converted to 16-bit PCM as the browser client does."""
     c = clips(spark, base)
     floats = F.transform("samples", lambda s: s.cast("double") / 16384.0)
     return c.select("clip_id", cp.to_pcm16(floats).alias("pcm"))
 
 
 def run_resample_audio(spark: SparkSession, base: str, rate: int = 16000) -> DataFrame:
+    """Every clip brought to 16 kHz."""
     return cp.resample_audio(clips(spark, base), rate)
 
 
 def run_mfe_features(spark: SparkSession, base: str) -> DataFrame:
+    """Mel filterbank energies per frame of each one-second window."""
     return cp.audio_features(cp.window_clips(clips(spark, base)), "mfe")
 
 
 def run_mfcc_features(spark: SparkSession, base: str) -> DataFrame:
+    """13 MFCCs per 20 ms frame of each one-second window."""
     return cp.audio_features(cp.window_clips(clips(spark, base)), "mfcc")
 
 

@@ -38,28 +38,34 @@ def run_parse_telemetry(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_dedupe_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed telemetry with redeliveries and copies removed."""
     return deduped(spark, base)
 
 
 def run_drop_invalid_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Telemetry whose temperature and humidity are both real numbers."""
     return valid_readings(spark, base)
 
 
 def run_threshold_commands(spark: SparkSession, base: str) -> DataFrame:
+    """An ON or OFF command per valid reading by the fixed temperature limit."""
     return tm.threshold_commands(valid_readings(spark, base)).select(
         "message_id", "device_id", "event_time", "temperature", "command"
     )
 
 
 def run_with_fahrenheit(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid temperature in Celsius and Fahrenheit."""
     return tm.with_fahrenheit(valid_readings(spark, base))
 
 
 def run_encode_telemetry_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Valid readings as flat JSON telemetry messages."""
     return tm.encode_telemetry_messages(valid_readings(spark, base))
 
 
 def run_assemble_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 12-slot feature vector a device scores, live readings over default slots."""
     return tm.assemble_features(valid_readings(spark, base))
 
 
