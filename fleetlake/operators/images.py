@@ -130,7 +130,9 @@ def _distance(a, b):
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
 
 
-MAX_CLASSES = 10_000
+# Classes whose centroids may travel as literals (classes x 784 values) and be compared pairwise
+# on the driver; class dictionaries hold ten image classes.
+MAX_CLASSES = 256
 
 
 def class_separability(labelled: DataFrame) -> DataFrame:
