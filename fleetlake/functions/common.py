@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON white space around a payload: spaces, tabs, carriage returns and newlines.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_JSON_SPACE = " \t\r\n"
 # Bare non-finite numbers that devices print but strict JSON parsers reject.
 _BARE_NON_FINITE = r"(:\s*)-?(NaN|Infinity)(?=\s*[,}\]])"
 
 
 def payload_text(payload: Column) -> Column:
     """UTF-8 text of a binary payload, with surrounding JSON white space removed."""
-    return F.regexp_replace(payload.cast("string"), _EDGE_SPACE, "")
+    return F.trim(payload.cast("string"), F.lit(_JSON_SPACE))
 
 
 def is_json_object(text: Column) -> Column:
