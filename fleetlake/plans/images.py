@@ -196,3 +196,31 @@ SELECT image_id, q, list_transform(q, lambda v: (v - zp) * scale) AS dequantized
 SAMPLE_IMAGES_SQL = f"""WITH {CHECKED}
 SELECT image_id FROM checked WHERE status = 'ok'
 ORDER BY CAST(('0x' || substr(md5('42:' || CAST(image_id AS VARCHAR)), 1, 8)) AS BIGINT), image_id LIMIT 10"""
+
+CLASS_SEPARABILITY_SQL = f"""WITH {CHECKED},
+lab AS (SELECT g.image_id, g.label, n.vals FROM grey g JOIN norm n USING (image_id) WHERE g.label IS NOT NULL),
+pos AS (SELECT label, i, avg(vals[i + 1]) AS m FROM (SELECT label, vals, unnest(range(784)) AS i FROM lab) GROUP BY label, i),
+cent AS (SELECT label, list(m ORDER BY i) AS c FROM pos GROUP BY label),
+d AS (
+  SELECT l.image_id, l.label, c.label AS cl,
+    sqrt(list_sum(list_transform(range(784), lambda i: (l.vals[i + 1] - c.c[i + 1]) * (l.vals[i + 1] - c.c[i + 1])))) AS dist
+  FROM lab l, cent c
+),
+per_image AS (
+  SELECT image_id, label, max(CASE WHEN cl = label THEN dist END) AS own,
+    min(CASE WHEN cl <> label THEN dist END) AS other
+  FROM d GROUP BY image_id, label
+),
+stats AS (
+  SELECT label, count(*) AS n, avg(own) AS spread,
+    avg(CASE WHEN other < own THEN 1.0 ELSE 0.0 END) AS stray_share
+  FROM per_image GROUP BY label
+),
+cc AS (
+  SELECT a.label, b.label AS other_label,
+    sqrt(list_sum(list_transform(range(784), lambda i: (a.c[i + 1] - b.c[i + 1]) * (a.c[i + 1] - b.c[i + 1])))) AS dist
+  FROM cent a JOIN cent b ON a.label <> b.label
+),
+near AS (SELECT label, arg_min(other_label, (dist, other_label)) AS nearest_class, min(dist) AS nearest_distance FROM cc GROUP BY label)
+SELECT s.label, CAST(s.n AS BIGINT) AS n, s.spread, near.nearest_class, near.nearest_distance, s.stray_share
+FROM stats s LEFT JOIN near USING (label)"""
