@@ -183,7 +183,7 @@ def project_features(normalized: DataFrame, k: int = 3):
     vec = normalized.select("image_id", array_to_vector("values").alias("v"))
     model = PCA(k=k, inputCol="v", outputCol="coords").fit(vec)
     shares = [float(x) for x in model.explainedVariance.toArray()]
-    n_dim = len(normalized.select("values").first()["values"])
+    # Total variance: the sum of per-position population variances (one partial aggregate).
     total = (
         normalized.select(F.posexplode("values").alias("pos", "x"))
         .groupBy("pos")
@@ -191,7 +191,6 @@ def project_features(normalized: DataFrame, k: int = 3):
         .agg(F.sum("var"))
         .first()[0]
     )
-    _ = n_dim
     spark = normalized.sparkSession
     comps = spark.createDataFrame(
         [(i + 1, s * total, s) for i, s in enumerate(shares)], "component int, variance double, share double"
