@@ -176,3 +176,18 @@ def test_audio_stream_slices_equal_batch_with_reordered_frames(spark):
     want = sorted((r.slice_no, list(r.samples)) for r in fr.rechunk_slices(routed, 1024).collect())
     assert got == want and len(want) == sum(map(len, packets)) // 1024
     assert not math.isnan(float(len(got)))
+
+
+def test_latest_windows_are_the_last_slices_of_each_stream(spark):
+    from fleetlake.operators import spotting as sp
+
+    # Made-up slices of two streams, four samples each, numbered from 1.
+    rows = [(s, n, "d", [s * 1000 + n * 10 + i for i in range(4)]) for s, count in ((1, 6), (2, 3)) for n in range(1, count + 1)]
+    slices = spark.createDataFrame(rows, "stream_id bigint, slice_no bigint, device_id string, samples array<smallint>")
+    got = {(r.stream_id, r.slice_no): list(r.samples) for r in sp.latest_windows(slices, 4).collect()}
+    by_key = {(s, n): smp for s, n, _, smp in rows}
+    want = {
+        (s, n): [v for k in range(n - 3, n + 1) for v in by_key[(s, k)]]
+        for s, n, _, _ in rows if n >= 4
+    }
+    assert got == want
