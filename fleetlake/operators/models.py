@@ -7,6 +7,7 @@ model parameters reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -30,7 +31,11 @@ def _front(cols: list[str]) -> list:
 def alarm_pipeline(kind: str, seed: int = 42) -> Pipeline:
     """Imputer (means), assembler and scaler, then 'lr' (logistic) or 'gbt' (boosted trees)."""
     if kind == "lr":
-        head = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=1e-4)
+        # The scaler already gives every feature unit deviation, so the regression's own
+        # standardization would change nothing but cost a pass over the data.
+        head = LogisticRegression(
+            featuresCol="features", labelCol="label", maxIter=200, regParam=1e-4, standardization=False
+        )
     elif kind == "gbt":
         head = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, stepSize=0.3, seed=seed)
     else:
@@ -39,9 +44,16 @@ def alarm_pipeline(kind: str, seed: int = 42) -> Pipeline:
 
 
 def fit_alarm_model(train: DataFrame, kind: str, seed: int = 42) -> PipelineModel:
-    """Fit on training rows; NaN readings count as missing (Imputer treats null and NaN alike)."""
-    data = train.withColumn("label", F.col("alarm").cast("double"))
-    return alarm_pipeline(kind, seed).fit(data)
+    """Fit on training rows; NaN readings count as missing (Imputer treats null and NaN alike).
+
+    The training rows are cached for the fit: the imputer, the scaler and every optimiser pass
+    read them, and would otherwise recompute them from the landed table each time.
+    """
+    data = train.withColumn("label", F.col("alarm").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return alarm_pipeline(kind, seed).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score_alarm(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
