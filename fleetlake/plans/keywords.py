@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,10 +123,12 @@ def run_augment_audio(spark: SparkSession, base: str, copies: int = 3, seed: int
     )
 
 
-def feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """Windows (1 s, hop 1 s) of ok clips with MFCC features, class and split."""
-    c = labelled(spark, base)
-    ok = cp.validate_clips(c).where("ok").select("clip_id", "samples", "sample_rate", "class_name", "class_id", "split")
+def feature_table(spark: SparkSession, base: str, checked: DataFrame | None = None) -> DataFrame:
+    """Windows (1 s, hop 1 s) of ok clips with MFCC features, class and split. ``checked`` is the
+    validated corpus when the caller already has it."""
+    if checked is None:
+        checked = cp.validate_clips(labelled(spark, base))
+    ok = checked.where("ok").select("clip_id", "samples", "sample_rate", "class_name", "class_id", "split")
     windows = cp.window_clips(ok, 1000, 1000)
     feats = cp.audio_features(windows, "mfcc")
     return feats.join(ok.select("clip_id", "class_name", "class_id", "split"), "clip_id")
@@ -135,11 +138,15 @@ def run_keyword_dataset_job(spark: SparkSession, base: str) -> DataFrame:
     """Whole corpus job: quarantine invalid clips, write the feature table partitioned by split
     and the class balance beside it."""
     out = output_dir(spark, "keyword_dataset_job")
-    checked = cp.validate_clips(labelled(spark, base))
-    checked.where("not ok").select("clip_id", "issues").write.mode("overwrite").parquet(out + "/quarantine")
-    feature_table(spark, base).write.mode("overwrite").partitionBy("split").parquet(out + "/features")
+    # The validated corpus feeds three outputs; it is computed once and kept for the job.
+    checked = cp.validate_clips(labelled(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where("not ok").select("clip_id", "issues").write.mode("overwrite").parquet(out + "/quarantine")
+        feature_table(spark, base, checked).write.mode("overwrite").partitionBy("split").parquet(out + "/features")
+        cp.class_balance(checked.where("ok")).write.mode("overwrite").parquet(out + "/class_balance")
+    finally:
+        checked.unpersist()
     feats = spark.read.parquet(out + "/features")
-    cp.class_balance(checked.where("ok")).write.mode("overwrite").parquet(out + "/class_balance")
     return feats.select("clip_id", "window_index", "class_name", "split", "n_frames")
 
 
