@@ -102,7 +102,8 @@ def split_rows(df: DataFrame, key: str = "reading_id", seed: int = 42, test_shar
     )
 
 
-# Fixed logistic parameters used by the device sketch's example scorer.
+# Fixed parameters of the example device scorer: weights on standardized temperature and
+# humidity, and the bias.
 LOGISTIC_WEIGHTS = {"temperature": 1.2, "humidity": -0.8}
 LOGISTIC_BIAS = -0.5
 

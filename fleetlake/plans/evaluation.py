@@ -156,12 +156,12 @@ SELECT run_id, CAST(n AS BIGINT) AS n, accuracy, prec AS precision, rec AS recal
 FROM m"""
 
 CLASS_REPORT_SQL = f"""WITH {SCORED},
-lab AS (SELECT run_id, label AS class_id, count(*) AS support, count_if(correct) AS hits FROM cwt GROUP BY ALL),
+by_label AS (SELECT run_id, label AS class_id, count(*) AS support, count_if(correct) AS hits FROM cwt GROUP BY ALL),
 pred AS (SELECT run_id, predicted AS class_id, count(*) AS npred FROM cwt GROUP BY ALL),
 acc AS (SELECT run_id, avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy FROM cwt GROUP BY run_id),
 j AS (
   SELECT run_id, class_id, coalesce(support, 0) AS support, coalesce(hits, 0) AS hits, coalesce(npred, 0) AS npred
-  FROM lab FULL JOIN pred USING (run_id, class_id)
+  FROM by_label FULL JOIN pred USING (run_id, class_id)
 ),
 r AS (
   SELECT *, CASE WHEN npred = 0 THEN 0.0 ELSE hits / npred END AS prec,

@@ -198,13 +198,13 @@ SELECT image_id FROM checked WHERE status = 'ok'
 ORDER BY CAST(('0x' || substr(md5('42:' || CAST(image_id AS VARCHAR)), 1, 8)) AS BIGINT), image_id LIMIT 10"""
 
 CLASS_SEPARABILITY_SQL = f"""WITH {CHECKED},
-lab AS (SELECT g.image_id, g.label, n.vals FROM grey g JOIN norm n USING (image_id) WHERE g.label IS NOT NULL),
-pos AS (SELECT label, i, avg(vals[i + 1]) AS m FROM (SELECT label, vals, unnest(range(784)) AS i FROM lab) GROUP BY label, i),
+labelled AS (SELECT g.image_id, g.label, n.vals FROM grey g JOIN norm n USING (image_id) WHERE g.label IS NOT NULL),
+pos AS (SELECT label, i, avg(vals[i + 1]) AS m FROM (SELECT label, vals, unnest(range(784)) AS i FROM labelled) GROUP BY label, i),
 cent AS (SELECT label, list(m ORDER BY i) AS c FROM pos GROUP BY label),
 d AS (
   SELECT l.image_id, l.label, c.label AS cl,
     sqrt(list_sum(list_transform(range(784), lambda i: (l.vals[i + 1] - c.c[i + 1]) * (l.vals[i + 1] - c.c[i + 1])))) AS dist
-  FROM lab l, cent c
+  FROM labelled l, cent c
 ),
 per_image AS (
   SELECT image_id, label, max(CASE WHEN cl = label THEN dist END) AS own,
