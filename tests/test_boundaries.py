@@ -191,3 +191,27 @@ def test_latest_windows_are_the_last_slices_of_each_stream(spark):
         for s, n, _, _ in rows if n >= 4
     }
     assert got == want
+
+
+def test_prediction_monitor_stream_equals_batch(spark):
+    from fleetlake.operators import metrics as mt
+    from fleetlake.streaming.monitoring import PredictionMonitor
+
+    root = tempfile.mkdtemp(prefix="monitor-")
+    # Made-up logged scores over two days: a copy landing in a later file, a NaN vector and an
+    # all-zero vector.
+    rows = [
+        (1, "r1", "alarm", "d", 1, T0 + dt.timedelta(hours=1), 1, [0.2, 0.8]),
+        (2, "r1", "alarm", "d", 2, T0 + dt.timedelta(hours=2), 0, [float("nan"), 0.1]),
+        (3, "r1", "alarm", "d", 3, T0 + dt.timedelta(hours=30), None, [0.0, 0.0]),
+        (4, "r2", "image", "e", 4, T0 + dt.timedelta(hours=31), 3, [0.1] * 3 + [0.7] + [0.0] * 6),
+    ]
+    files_ = [[rows[0], rows[1]], [rows[2], rows[0]], [rows[3]]]
+    job = PredictionMonitor(spark, root + "/out")
+    landing = root + "/landing"
+    for part in files_:
+        spark.createDataFrame(part, SCHEMAS["predictions"]).coalesce(1).write.mode("append").parquet(landing)
+        job.start(landing, root + "/checkpoint").awaitTermination()
+    got = sorted(tuple(r) for r in job.table().collect())
+    want = sorted(tuple(r) for r in mt.monitor_predictions(spark.createDataFrame(rows, SCHEMAS["predictions"])).collect())
+    assert got == want
