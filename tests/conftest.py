@@ -47,3 +47,9 @@ def small_dir():
 def rows_of(df, *cols):
     """Collected rows as tuples of the given columns, sorted."""
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    root = os.environ["TEST_DATA_DIR"]
+    return os.path.join(root, "sf0.1")
