@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.sources import files
+
 STATE_COLUMNS = ["device_id", "state", "last_event_time", "readings", "on_commands"]
 
 
@@ -104,23 +106,12 @@ class DeviceStateTable:
         self.path = path.rstrip("/")
         self.version = self._latest_version()
 
-    def _listing(self, folder: str) -> list[str] | None:
-        """Names in ``folder`` (None when it does not exist), through the cluster file system."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        return [st.getPath().getName() for st in fs.listStatus(path)]
-
     def _latest_version(self) -> int:
-        """Highest snapshot version already written at ``path`` (0 for a new table)."""
-        names = self._listing(f"{self.path}/snapshots") or []
-        versions = [int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()]
-        return max(versions, default=0)
+        """Highest finished snapshot version already written at ``path`` (0 for a new table)."""
+        return files.latest_version(self.spark, f"{self.path}/snapshots") or 0
 
     def _snapshot(self, version: int) -> str:
-        return f"{self.path}/snapshots/v={version:06d}"
+        return files.version_path(f"{self.path}/snapshots", version)
 
     def _summaries(self) -> str:
         return f"{self.path}/batch_summaries"
@@ -134,7 +125,7 @@ class DeviceStateTable:
 
     def _previous(self, batch_id: str) -> DataFrame | None:
         folder = f"{self._summaries()}/batch_id={batch_id}"
-        if self._listing(folder) is None:
+        if files.list_names(self.spark, folder) is None:
             return None
         return self.spark.read.parquet(folder)
 

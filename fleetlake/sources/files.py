@@ -21,20 +21,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str] | None:
     return [st.getPath().getName() for st in fs.listStatus(path)]
 
 
+def _candidate_versions(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(
+        int(name[2:]) for name in list_names(spark, folder) or [] if name.startswith("v=") and name[2:].isdigit()
+    )
+
+
+def _finished(spark: SparkSession, folder: str, version: int) -> bool:
+    return "_SUCCESS" in (list_names(spark, version_path(folder, version)) or [])
+
+
 def versions(spark: SparkSession, folder: str) -> list[int]:
     """Versions written under ``folder`` as ``v=<n>`` sub-folders with a finished write."""
-    found = []
-    for name in list_names(spark, folder) or []:
-        if name.startswith("v=") and name[2:].isdigit():
-            if "_SUCCESS" in (list_names(spark, f"{folder}/{name}") or []):
-                found.append(int(name[2:]))
-    return sorted(found)
+    return [v for v in _candidate_versions(spark, folder) if _finished(spark, folder, v)]
 
 
 def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
-    """Highest finished version under ``folder`` (lower than ``below`` when given)."""
-    vs = [v for v in versions(spark, folder) if below is None or v < below]
-    return vs[-1] if vs else None
+    """Highest finished version under ``folder`` (lower than ``below`` when given).
+
+    One listing of ``folder``, then candidates are checked from the newest down, so the cost
+    does not grow with the number of versions kept.
+    """
+    for v in reversed(_candidate_versions(spark, folder)):
+        if (below is None or v < below) and _finished(spark, folder, v):
+            return v
+    return None
 
 
 def version_path(folder: str, version: int) -> str:
