@@ -147,24 +147,32 @@ def run_alarm_training_job(spark: SparkSession, base: str) -> DataFrame:
     return results[0].unionByName(results[1])
 
 
-def live_features(spark: SparkSession, base: str) -> DataFrame:
-    """Valid telemetry with device and time, as the 12 reading columns a device would fill."""
-    readings = valid_readings(spark, base).where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
-    feats = tm.assemble_features(readings).join(
-        readings.select("message_id", "seq", "event_time"), "message_id"
-    )
-    return feats.select(
+def reading_features(readings: DataFrame) -> DataFrame:
+    """Valid readings with device and time as the 12 reading columns a device fills: its live
+    temperature and humidity, the other slots at their defaults. A row-wise projection, so it
+    works unchanged on a table or a stream."""
+    rows = readings.where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
+    slots = [F.col("temperature").cast("double"), F.col("humidity").cast("double")] + [
+        F.lit(float(v)) for v in tm.FEATURE_DEFAULTS[2:]
+    ]
+    return rows.select(
         "message_id", "device_id", "seq", "event_time",
-        *[F.col("features")[i].alias(c) for i, c in enumerate(READING_COLUMNS)],
+        *[slot.alias(c) for slot, c in zip(slots, READING_COLUMNS)],
     )
 
 
-def prediction_events(spark: SparkSession, base: str, kinds=("lr", "gbt")) -> DataFrame:
-    rows = live_features(spark, base)
-    parts = []
-    for kind in kinds:
-        scored = md.score_alarm(alarm_model(spark, base, kind), rows, ["message_id", "device_id", "seq", "event_time"])
-        parts.append(scored.withColumn("model", F.lit(kind)))
+def live_features(spark: SparkSession, base: str) -> DataFrame:
+    """Valid telemetry with device and time, as the 12 reading columns a device would fill."""
+    return reading_features(valid_readings(spark, base))
+
+
+def score_events(rows: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """Prediction events (device, model, class, probability, epoch seconds) of each model on
+    feature rows; works on a table or a stream."""
+    parts = [
+        md.score_alarm(model, rows, ["message_id", "device_id", "seq", "event_time"]).withColumn("model", F.lit(kind))
+        for kind, model in models.items()
+    ]
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p)
@@ -175,6 +183,10 @@ def prediction_events(spark: SparkSession, base: str, kinds=("lr", "gbt")) -> Da
     )
 
 
+def prediction_events(spark: SparkSession, base: str, kinds=("lr", "gbt")) -> DataFrame:
+    return score_events(live_features(spark, base), {kind: alarm_model(spark, base, kind) for kind in kinds})
+
+
 def run_score_models(spark: SparkSession, base: str) -> DataFrame:
     """Prediction events of both saved alarm pipelines for live telemetry."""
     return prediction_events(spark, base).drop("seq", "event_time")

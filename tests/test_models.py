@@ -61,3 +61,25 @@ def test_image_classification_job(spark, large_dir):
     acc, n = _accuracy(stored.where("split = 'test' AND label IS NOT NULL"), "label", "class_id")
     assert n > 0 and acc >= 0.9
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1) | F.col("class_name").isNull()).count() == 0
+
+
+def test_streamed_scores_equal_batch_scores(spark, data_dir):
+    import tempfile
+
+    from fleetlake.plans import telemetry
+    from fleetlake.sources.tables import read_table
+    from fleetlake.streaming.scoring import TelemetryScorer
+    from fleetlake.streaming.telemetry_ingest import TelemetryIngest
+
+    root = tempfile.mkdtemp(prefix="scoring-")
+    ingest = TelemetryIngest(spark, root + "/ingest")
+    read_table(spark, data_dir, "sensor_messages").write.parquet(root + "/landing")
+    ingest.start(root + "/landing", root + "/ingest_checkpoint").awaitTermination()
+    ingest.drain()
+    models = {kind: alarm.alarm_model(spark, data_dir, kind) for kind in ("lr", "gbt")}
+    scorer = TelemetryScorer(spark, root + "/scores", models)
+    scorer.start(ingest.telemetry, root + "/score_checkpoint").awaitTermination()
+    got = sorted(tuple(r) for r in scorer.table().collect())
+    want = sorted(tuple(r) for r in alarm.run_score_models(spark, data_dir).collect())
+    assert len(got) == len(want) and got == want
+    assert telemetry.valid_readings(spark, data_dir).count() > 0
