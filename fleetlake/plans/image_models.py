@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ BATCH = 64
 LEARNING_RATES = {"mlp": 0.001, "mlp_prepared": 0.001, "cnn": 0.005}
 
 
-def prepared(spark: SparkSession, base: str) -> DataFrame:
-    """Every valid frame as the 28x28 model input scaled to [0, 1], with label and split."""
-    c = checked(spark, base)
+def prepared(spark: SparkSession, base: str, frames: DataFrame | None = None) -> DataFrame:
+    """Every valid frame as the 28x28 model input scaled to [0, 1], with label and split.
+    ``frames`` is the validated frame table when the caller already has it."""
+    c = frames if frames is not None else checked(spark, base)
     rows = im.prepare_frames(c).join(c.select("image_id", "label"), "image_id")
     rows = rows.withColumn("x", F.transform("input", lambda v: (v + 128).cast("double") / 255.0))
     return split_rows(rows, "image_id")
@@ -37,12 +39,12 @@ def grey_frames(spark: SparkSession, base: str) -> DataFrame:
 _NETS: dict = {}
 
 
-def image_network(spark: SparkSession, base: str, kind: str = "mlp") -> nw.Network:
+def image_network(spark: SparkSession, base: str, kind: str = "mlp", frames: DataFrame | None = None) -> nw.Network:
     """Train (once per process) the image network of ``kind`` on labelled training frames."""
     key = (base, kind)
     if key not in _NETS:
         if kind == "mlp_prepared":
-            data = prepared(spark, base).where((F.col("split") == "train") & F.col("label").isNotNull())
+            data = prepared(spark, base, frames).where((F.col("split") == "train") & F.col("label").isNotNull())
             spec, shape, x = nn.MLP_784, (784,), F.col("x")
         else:
             data = grey_frames(spark, base).where(F.col("split") == "train")
@@ -82,18 +84,24 @@ def run_predict_network(spark: SparkSession, base: str) -> DataFrame:
 
 def run_image_classification_job(spark: SparkSession, base: str) -> DataFrame:
     """Validate, prepare, classify, name and evaluate: quarantine, predictions and a confusion
-    matrix of labelled test frames are written; predictions are returned."""
+    matrix of labelled test frames are written; predictions are returned. The validated frames
+    feed the quarantine, the training and the scoring, so they are computed once for the job."""
     out = output_dir(spark, "image_classification_job")
-    c = checked(spark, base)
-    c.where("status <> 'ok'").select("image_id", "device_id", "status").write.mode("overwrite").parquet(out + "/quarantine")
-    net = image_network(spark, base, "mlp_prepared")
-    rows = prepared(spark, base)
-    scored = nw.with_top_class(rows.withColumn("probabilities", nw.probabilities_udf(net)("x")))
-    names = read_table(spark, base, "class_names").where("task = 'image'").dropDuplicates(["class_id"])
-    preds = scored.join(F.broadcast(names.select("class_id", "class_name")), "class_id", "left")
-    preds.select("image_id", "class_id", "class_name", "confidence", "label", "split").write.mode("overwrite").parquet(
-        out + "/predictions"
-    )
+    c = checked(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        c.where("status <> 'ok'").select("image_id", "device_id", "status").write.mode("overwrite").parquet(
+            out + "/quarantine"
+        )
+        net = image_network(spark, base, "mlp_prepared", c)
+        rows = prepared(spark, base, c)
+        scored = nw.with_top_class(rows.withColumn("probabilities", nw.probabilities_udf(net)("x")))
+        names = read_table(spark, base, "class_names").where("task = 'image'").dropDuplicates(["class_id"])
+        preds = scored.join(F.broadcast(names.select("class_id", "class_name")), "class_id", "left")
+        preds.select("image_id", "class_id", "class_name", "confidence", "label", "split").write.mode(
+            "overwrite"
+        ).parquet(out + "/predictions")
+    finally:
+        c.unpersist()
     stored = spark.read.parquet(out + "/predictions")
     pairs = stored.where((F.col("split") == "test") & F.col("label").isNotNull()).select(
         F.lit("image_mlp").alias("run_id"), "label", F.col("class_id").alias("predicted")
