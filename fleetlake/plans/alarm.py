@@ -232,7 +232,7 @@ FIT_SCALER_SQL = f"WITH {SCALER} SELECT * FROM scaler"
 HANDLE_MISSING_SQL = (
     f"WITH {DISTINCT_READINGS},\nkept AS (SELECT * FROM readings WHERE alarm IS NOT NULL),\nmeans AS (SELECT "
     + ", ".join(f"avg({c}) FILTER (WHERE {c} IS NOT NULL AND NOT isnan({c})) AS m_{c}" for c in READING_COLUMNS)
-    + " FROM kept)\nSELECT reading_id, device_id, CAST(ts AS TIMESTAMP) AS ts, "
+    + " FROM kept)\nSELECT reading_id, device_id, timezone('UTC', ts) AS ts, "
     + ", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN m_{c} ELSE {c} END AS {c}" for c in READING_COLUMNS)
     + ", alarm FROM kept, means"
 )

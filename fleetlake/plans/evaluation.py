@@ -195,7 +195,7 @@ SELECT run_id, CAST(rank AS INTEGER) AS rank, label, predicted, CAST(n AS BIGINT
 PREDICTION_COMMANDS_SQL = f"""WITH {SCORED},
 names AS (SELECT DISTINCT ON (task, class_id) task, class_id, class_name FROM class_names ORDER BY task, class_id),
 c AS (
-  SELECT s.prediction_id, s.device_id, CAST(s.ts AS TIMESTAMP) AS ts,
+  SELECT s.prediction_id, s.device_id, timezone('UTC', s.ts) AS ts,
     CASE WHEN s.task = 'alarm' AND s.class_id = 1 THEN 'ON'
          WHEN s.task = 'alarm' AND s.class_id = 0 THEN 'OFF'
          WHEN s.task = 'keyword' AND n.class_name = 'enable' THEN 'ON'
@@ -211,12 +211,12 @@ m AS (
             OR list_sum(list_transform(scores, lambda x: coalesce(CAST(x AS DOUBLE), 0.0))) = 0 AS invalid
   FROM scored
 )
-SELECT run_id, CAST(date_trunc('day', ts) AS TIMESTAMP) AS window_start, CAST(count(*) AS BIGINT) AS n,
+SELECT run_id, date_trunc('day', timezone('UTC', ts)) AS window_start, CAST(count(*) AS BIGINT) AS n,
   count_if(invalid) / count(*) AS invalid_share,
   avg(CASE WHEN NOT invalid THEN confidence END) AS mean_confidence,
   CAST(count(label) AS BIGINT) AS labelled,
   CASE WHEN count(label) > 0 THEN count_if(label IS NOT NULL AND class_id = label) / count(label) END AS accuracy
-FROM m GROUP BY run_id, CAST(date_trunc('day', ts) AS TIMESTAMP)"""
+FROM m GROUP BY run_id, date_trunc('day', timezone('UTC', ts))"""
 
 RUN_LOG = f"""{SCORED},
 acc AS (SELECT run_id, count(*) AS n, avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy FROM cwt GROUP BY run_id),

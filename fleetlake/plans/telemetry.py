@@ -118,14 +118,15 @@ def run_device_state_upsert(spark: SparkSession, base: str) -> DataFrame:
 
     out = output_dir(spark, "device_state_upsert")
     commands = tm.command_log(valid_readings(spark, base)).withColumn(
-        "day", F.date_format(F.col("received_at"), "yyyy-MM-dd")
+        "day", F.floor(F.unix_seconds("received_at") / 86400).cast("bigint")
     )
     commands.write.mode("overwrite").partitionBy("day").parquet(out + "/commands")
     commands = spark.read.parquet(out + "/commands")
+    # Batches are UTC days, numbered from the epoch; only the day numbers reach the driver.
     days = sorted(r["day"] for r in commands.select("day").distinct().collect())
     table = DeviceStateTable(spark, out + "/device_state")
     for day in days + days[:1]:
-        table.merge(day, commands.where(F.col("day") == day))
+        table.merge(str(day), commands.where(F.col("day") == day))
     return table.current()
 
 
@@ -166,8 +167,8 @@ st AS (
 parsed AS (
   SELECT message_id, topic, coalesce(payload_device, device_id) AS device_id, seq,
     CASE WHEN stamp IS NOT NULL AND NOT isnan(stamp) AND NOT isinf(stamp)
-         THEN make_timestamp(CAST(round(stamp * 1000000) AS BIGINT)) ELSE CAST(ts AS TIMESTAMP) END AS event_time,
-    CAST(received_at AS TIMESTAMP) AS received_at,
+         THEN make_timestamp(CAST(round(stamp * 1000000) AS BIGINT)) ELSE timezone('UTC', ts) END AS event_time,
+    timezone('UTC', received_at) AS received_at,
     CASE WHEN status IN ('ok', 'nan') THEN t END AS temperature,
     CASE WHEN status IN ('ok', 'nan') THEN h END AS humidity,
     status
