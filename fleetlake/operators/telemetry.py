@@ -7,10 +7,10 @@ command. These operators do that over a landed message log, with bad messages se
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import copies_once, is_json_object, payload_text, quoted_field, real, time_bucket
+from fleetlake.functions.common import copies_once, is_json_object, payload_text, quoted_field, real
 
 TELEMETRY_TOPICS = r"^(esp32/data|sensors/[^/]*/telemetry)$"
 TELEMETRY_JSON = "device_id string, temperature double, humidity double, timestamp double"
