@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,8 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """Folder where ``job`` writes its tables: ``fleetlake.output.dir`` or the shared folder."""
     base = spark.conf.get(OUTPUT_CONF, None) or (shared_dir(spark) + "/fleetlake")
     return f"{base.rstrip('/')}/{job}"
+
+
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one run of ``job``, so that no run touches another's tables."""
+    return f"{output_dir(spark, job)}/{uuid.uuid4().hex}"
