@@ -16,6 +16,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,8 @@ SEGMENT_TOKENS = 1 << 20
 MAGIC = b"DAC1"
 #: Bits between two entries of a level's rank directory.
 RANK_BITS = 512
-#: Pieces whose tokens a worker remembers, at about 150 bytes each.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose tokens a Python worker remembers in each of two generations, at about 200 bytes each.
+REMEMBERED_PIECES = 600_000
 
 SEGMENTS = (
     "part int, segment int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -104,40 +105,54 @@ class PackedCodes:
 class TextEncoder:
     """Encodes texts with a byte-level tokenizer, remembering the tokens of pieces seen before.
 
-    No token of such a tokenizer spans the place where a blank or line end follows other text, so a
-    text's tokens are those of the pieces between such places. Texts with other white space, rare as
-    they are, and ones that hold a special token are encoded in one go.
+    Such a tokenizer never joins text across the place where a blank or line end follows something
+    else, nor letters with a full stop or comma behind them. So a text's tokens are those of the pieces
+    between such places. Texts with other white space, rare as they are, and texts that hold a special
+    token are encoded in one go.
     """
 
-    PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+    PIECES = re.compile(r"[ \n]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,])|[^ \n]+)|[ \n]+")
     OTHER_SPACE = re.compile(r"[^\S \n]")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.words = Tokenizer(self.tokenizer.model)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        out: list[np.ndarray] = []
-        for text in texts:
-            if self.OTHER_SPACE.search(text) or any(s in text for s in self.special):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                out.append(np.array(ids, "<u4"))
-                continue
-            pieces = self.PIECES.findall(text)
-            if new := set(pieces).difference(self.known):
-                self._learn(list(new), pieces)
-            out.append(np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4"))
-        return out
-
-    def _learn(self, new: list[str], pieces: list[str]) -> None:
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
-            new = list(set(pieces))
-        made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, made, strict=True))
+        pieces = [None if self._whole(text) else self.PIECES.findall(text) for text in texts]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known, self.older = {}, self.known
+        self._learn(set().union(*filter(None, pieces)).difference(self.known))
+        known = self.known.__getitem__
+        return [
+            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            if parts is None
+            else np.frombuffer(b"".join(map(known, parts)), "<u4")
+            for text, parts in zip(texts, pieces, strict=True)
+        ]
+
+    def _whole(self, text: str) -> bool:
+        return bool(self.OTHER_SPACE.search(text)) or any(s in text for s in self.special)
+
+    def _learn(self, pieces: set[str]) -> None:
+        words, others = [], []
+        for piece in pieces:
+            if ids := self.older.get(piece):
+                self.known[piece] = ids
+            elif piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+                words.append(piece)
+            else:
+                others.append(piece)
+        # A blank and ASCII letters are one word to the tokenizer, which spells the blank as Ġ.
+        spelled = self.words.encode_batch_fast(["Ġ" + w[1:] for w in words], add_special_tokens=False)
+        made = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        for names, found in ((words, spelled), (others, made)):
+            self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(names, found, strict=True))
 
 
 @functools.lru_cache(maxsize=1)
