@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetlake.session import run_dir
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -49,3 +51,16 @@ def map_texts(
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return source.mapInArrow(batches, schema)
+
+
+class RunTables:
+    """Tables of one run of a job: written, then read with their size known and no lineage behind them."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.count = spark, run_dir(spark, job), 0
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        table.write.parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)

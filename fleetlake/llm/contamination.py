@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import read_table, whole_text
+from fleetlake.llm.common import RunTables, read_table, whole_text
 
 WINDOW = 5
 LEAST_SHARE = 0.8
@@ -198,6 +198,7 @@ def _searcher(questions: Questions):
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, that hold no benchmark question. A null doc_id is kept."""
     found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_held")).distinct()
+    found = RunTables(docs.sparkSession, "contaminated").keep(found)
     return docs.join(found, F.col("doc_id") == F.col("_held"), "left_anti")
 
 

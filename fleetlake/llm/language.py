@@ -260,12 +260,32 @@ def _portions(texts: list[str]):
         yield texts[begin:]
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """Per document: ``keep`` (doc_id), lang_pred and score, the share of its words in that language.
+def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per document: doc_id, lang_pred and score, the share of its words in that language.
 
     A null text, and one without any letter, is 'und' with score 0.
     """
-    return map_texts(docs, keep or ["doc_id"], "lang_pred string, score double", _lazily(model, Labeller.documents))
+    return map_texts(docs, ["doc_id"], "lang_pred string, score double", _lazily(model, Labeller.documents))
+
+
+def with_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
+    """The documents, all columns, that are in a language the model knows.
+
+    Documents without letters go, and those of which no language has ``least_score`` of the words. A
+    missing ``lang`` is filled in.
+    """
+    names = docs.columns
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(names))])
+    found = map_texts(
+        numbered,
+        numbered.columns,
+        "_lang string, _score double",
+        lambda texts, label=_lazily(model, Labeller.documents): dict(zip(("_lang", "_score"), label(texts).values())),
+        numbered.columns[names.index("text")],
+    )
+    known = found.where((F.col("_lang") != UNKNOWN) & (F.col("_score") >= least_score))
+    lang = numbered.columns[names.index("lang")]
+    return known.withColumn(lang, F.coalesce(lang, "_lang")).drop("_lang", "_score").toDF(*names)
 
 
 def language_runs(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import read_table, whole_text
-from fleetlake.session import run_dir
+from fleetlake.llm.common import RunTables, read_table, whole_text
 
 LEVELS = ["domain", "lang", "source"]
 #: Target weights of the children of any node of a level; others get 'other'. A source weighs as the
@@ -107,12 +106,9 @@ def mix(
     A leaf's last epoch holds the documents that begin before its budget is reached. Empty and null
     texts count one token. Repeated rows are documents of their own; an empty table gives no rows.
     """
-    spark, rows = docs.sparkSession, with_leaves(docs)
-    folder = run_dir(spark, "mixing")
+    tables, rows = RunTables(docs.sparkSession, "mixing"), with_leaves(docs)
     leaves = rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("supply"), F.count("*").alias("n_docs"))
-    leaves.write.parquet(f"{folder}/leaves")
-    leaves = spark.read.schema(leaves.schema).parquet(f"{folder}/leaves")
-    plan = leaf_budgets(leaves, total_share, targets, max_epochs)
+    plan = leaf_budgets(tables.keep(leaves), total_share, targets, max_epochs)
     full = F.floor(F.col("budget") / F.col("supply") + 1e-9).cast("int")
     plan = plan.select(
         *LEVELS,
@@ -120,21 +116,17 @@ def mix(
         (F.col("budget") - full * F.col("supply")).alias("rest"),
         F.ceil(F.col("n_docs") / BUCKET_DOCS).alias("buckets"),
     )
-    plan.write.parquet(f"{folder}/plan")
-    plan = spark.read.schema(plan.schema).parquet(f"{folder}/plan")
 
     # The place of a document in the last epoch is a random number; its highest digits are a bucket.
     place = F.xxhash64(F.lit(seed), F.col("full"), F.col("doc_id")) / F.lit(2.0**64) + 0.5
-    placed = rows.join(plan, LEVELS).withColumn("place", place)
+    placed = rows.join(tables.keep(plan), LEVELS).withColumn("place", place)
     placed = placed.withColumn("bucket", F.least(F.floor(F.col("place") * F.col("buckets")), F.col("buckets") - 1))
     key = [*LEVELS, "bucket"]
     sums = placed.groupBy(*key).agg(F.sum("tokens").alias("bucket_tokens"))
     running = F.sum("bucket_tokens").over(Window.partitionBy(*LEVELS).orderBy("bucket"))
     sums = sums.select(*key, (running - F.col("bucket_tokens")).alias("begin"), running.alias("end"))
-    sums.write.parquet(f"{folder}/buckets")
-    sums = spark.read.schema(sums.schema).parquet(f"{folder}/buckets")
 
-    known = placed.join(sums, key)
+    known = placed.join(tables.keep(sums), key)
     out = ["doc_id", *LEVELS, "tokens"]
     whole = known.withColumn("uses", F.col("full") + (F.col("end") <= F.col("rest")).cast("int"))
     whole = whole.where(F.col("uses") > 0).select(*out, F.explode(F.sequence(F.lit(0), F.col("uses") - 1)).alias("epoch"))
@@ -145,6 +137,18 @@ def mix(
     return whole.unionByName(ending.select(*out, F.col("full").alias("epoch")))
 
 
+def mixed_documents(docs: DataFrame, total_share: float = 0.9) -> DataFrame:
+    """The documents, all columns, that bring a share of the corpus closest to the target weights.
+
+    Every document is used once at most. Rows that share an id stay or go together; rows without one
+    stay.
+    """
+    chosen = mix(docs, total_share, max_epochs=1).select(F.col("doc_id").alias("_chosen")).distinct()
+    return docs.join(RunTables(docs.sparkSession, "mixing").keep(chosen), F.col("doc_id") == F.col("_chosen")).drop(
+        "_chosen"
+    ).unionByName(docs.where(F.col("doc_id").isNull()))
+
+
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Mixes all documents to the target weights, with as many tokens as there are."""
     return mix(read_table(spark, folder, "documents"))
