@@ -17,14 +17,25 @@ def payload_text(payload: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one JSON object (bare NaN / Infinity values allowed)."""
+    """True when ``text`` is one JSON object and nothing else (bare NaN / Infinity values allowed).
+
+    The parser stops behind the first value, so the text is read as a field with another behind it.
+    """
     strict = F.regexp_replace(text, _BARE_NON_FINITE, "$1null")
-    return F.coalesce(F.json_object_keys(strict).isNotNull(), F.lit(False))
+    keys = F.json_object_keys(F.concat(F.lit('{"value":'), strict, F.lit(',"end":1}')))
+    whole = keys == F.array(F.lit("value"), F.lit("end"))
+    return F.coalesce(text.startswith("{") & whole, F.lit(False))
+
 
+def top_level(text: Column) -> Column:
+    """The JSON text as a variant, whose own fields tell their types; a bare NaN reads as null."""
+    return F.try_parse_json(F.regexp_replace(text, _BARE_NON_FINITE, "$1null"))
 
-def quoted_field(text: Column, field: str) -> Column:
-    """True when the JSON text holds ``field`` as a quoted string."""
-    return text.rlike('"' + field + r'"\s*:\s*"')
+
+def is_string_field(parsed: Column, field: str) -> Column:
+    """True when the variant's own ``field`` is a string."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
+    return F.coalesce(kind == "STRING", F.lit(False))
 
 
 def copies_once(df):
@@ -60,11 +71,6 @@ def hash_bucket(seed: Column | int, key: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
-def round_half_away(c: Column, scale: int = 0) -> Column:
-    """Round half away from zero (Spark's ``round`` on doubles)."""
-    return F.round(c, scale)
-
-
 def bounded_broadcast(df, max_rows: int = 100_000):
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 

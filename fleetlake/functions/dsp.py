@@ -70,15 +70,21 @@ def power_frames(x: np.ndarray, frame: int = FRAME, stride: int = STRIDE, nfft:
     return (spec.real**2 + spec.imag**2) / nfft
 
 
+def _product(frames: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``frames @ basis.T``, summed in the same order for every frame: equal frames give equal rows,
+    which a matrix product does not promise."""
+    return np.stack([(frames * row).sum(axis=1) for row in basis], axis=1)
+
+
 def mfe(x: np.ndarray, rate: int = 16000, n_filters: int = N_FILTERS) -> np.ndarray:
     """Log mel filterbank energies per frame: (n_frames, n_filters)."""
-    energies = power_frames(x) @ mel_filterbank(rate, n_filters).T
+    energies = _product(power_frames(x), mel_filterbank(rate, n_filters))
     return np.log(np.maximum(energies, LOG_FLOOR))
 
 
 def mfcc(x: np.ndarray, rate: int = 16000, n_coeffs: int = N_COEFFS, n_filters: int = N_FILTERS) -> np.ndarray:
     """MFCCs per frame: (n_frames, n_coeffs)."""
-    return mfe(x, rate, n_filters) @ dct_matrix(n_filters, n_coeffs).T
+    return _product(mfe(x, rate, n_filters), dct_matrix(n_filters, n_coeffs))
 
 
 def resample(x: np.ndarray, rate_in: int, rate_out: int, zero_crossings: int = 64, beta: float = 8.6) -> np.ndarray:

@@ -36,7 +36,9 @@ def read_audio_clips(clips: DataFrame) -> DataFrame:
         "source",
         "sample_rate",
         F.when(F.col("samples").isNotNull(), n).cast("int").alias("n_samples"),
-        (n / (F.col("sample_rate") * F.col("channels"))).cast("double").alias("duration_s"),
+        F.when((F.col("sample_rate") > 0) & (F.col("channels") > 0), n / (F.col("sample_rate") * F.col("channels")))
+        .cast("double")
+        .alias("duration_s"),
     )
 
 

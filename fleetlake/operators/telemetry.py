@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import copies_once, is_json_object, payload_text, quoted_field, real
+from fleetlake.functions.common import copies_once, is_json_object, is_string_field, payload_text, real, top_level
 
 TELEMETRY_TOPICS = r"^(esp32/data|sensors/[^/]*/telemetry)$"
 TELEMETRY_JSON = "device_id string, temperature double, humidity double, timestamp double"
@@ -32,10 +32,10 @@ def parse_telemetry(messages: DataFrame) -> DataFrame:
     m = copies_once(messages.where(F.col("topic").rlike(TELEMETRY_TOPICS)))
     m = m.withColumn("_text", payload_text(F.col("payload")))
     m = m.withColumn("_obj", F.col("_text").isNotNull() & is_json_object(F.col("_text")))
-    m = m.withColumn("_j", F.from_json("_text", TELEMETRY_JSON))
+    m = m.withColumn("_j", F.from_json("_text", TELEMETRY_JSON)).withColumn("_v", top_level(F.col("_text")))
 
     def number(field: str):
-        return F.when(~quoted_field(F.col("_text"), field), F.col(f"_j.{field}"))
+        return F.when(~is_string_field(F.col("_v"), field), F.col(f"_j.{field}"))
 
     temp, hum, stamp = number("temperature"), number("humidity"), number("timestamp")
     status = (
@@ -48,7 +48,7 @@ def parse_telemetry(messages: DataFrame) -> DataFrame:
     return m.select(
         "message_id",
         "topic",
-        F.coalesce(F.when(F.col("_obj"), F.col("_j.device_id")), F.col("device_id")).alias("device_id"),
+        F.coalesce(F.when(F.col("_obj") & is_string_field(F.col("_v"), "device_id"), F.col("_j.device_id")), F.col("device_id")).alias("device_id"),
         "seq",
         F.when(F.col("_obj") & real(stamp), F.timestamp_seconds(stamp))
         .otherwise(F.col("ts"))
