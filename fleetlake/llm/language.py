@@ -203,6 +203,8 @@ class Labeller:
     def words(self, texts: list[str]) -> tuple[list[list[str]], np.ndarray]:
         """Each text's words, and the language probabilities of all these words in a row."""
         words = [WORD.findall(text.lower()) for text in texts]
+        if not self.model.languages:
+            return words, np.zeros((sum(map(len, words)), 0), np.float32)
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.factors = {}, self.factors[:0]
         if new := list(set().union(*words).difference(self.known)):
