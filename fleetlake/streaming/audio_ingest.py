@@ -12,8 +12,12 @@ slice. The remainder carries over and is never emitted on its own.
 State (held frames, per-stream carry / next seq / slice count, the clock) is a set of Parquet
 tables versioned by batch id, and slices are written into the batch's own partition, so a
 replayed batch rewrites what it wrote before and a restart neither loses nor repeats slices.
-Frames behind a stream's released position are repeats and are dropped. ``drain`` releases every
-held frame once the input is known to be complete.
+``drain`` releases every held frame once the input is known to be complete, and keeps the streams'
+new positions for input that comes all the same.
+
+A frame behind its stream's released position is nearly always a repeat. All frames are kept by batch;
+one that none of them repeats marks its stream, and ``table`` cuts the marked streams anew from their
+frames, so no sample is lost however late a frame lands.
 
 The cut runs per stream in ``applyInPandas`` on one batch's released frames, so its size is
 bounded by the batch, not by the stream.
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import frames as fr
+from fleetlake.operators.corpus import pack_pcm
 from fleetlake.sources import files
 from fleetlake.sources.schemas import SCHEMAS
 
@@ -82,6 +87,9 @@ class AudioIngest:
         self.held = f"{self.out}/_state/held"
         self.streams = f"{self.out}/_state/streams"
         self.clock = f"{self.out}/_state/clock"
+        self.drained = f"{self.out}/_state/drained"
+        self.frames = f"{self.out}/_state/frames"
+        self.late = f"{self.out}/_state/late"
 
     def _state_before(self, batch_id: int):
         below = batch_id if batch_id >= 0 else -batch_id
@@ -93,11 +101,24 @@ class AudioIngest:
                 None,
             )
         read = self.spark.read.parquet
-        return (
-            read(files.version_path(self.held, v)),
-            read(files.version_path(self.streams, v)),
-            read(files.version_path(self.clock, v)).first()["clock"],
-        )
+        clock = read(files.version_path(self.clock, v)).first()["clock"]
+        if v in files.versions(self.spark, self.drained):
+            return self.spark.createDataFrame([], _HELD), read(files.version_path(self.drained, v)), clock
+        return read(files.version_path(self.held, v)), read(files.version_path(self.streams, v)), clock
+
+    def _mark_late(self, audio: DataFrame, streams: DataFrame, batch_id: int) -> None:
+        """Keeps the batch's frames, and marks the streams of those that should have been cut before."""
+        files.write_partitions(audio.withColumn("batch_id", F.lit(batch_id)), self.frames, ["batch_id"])
+        behind = audio.join(streams.select("stream_id", "next_seq"), "stream_id").where(F.col("seq") < F.col("next_seq"))
+        behind = behind.groupBy("stream_id", "seq").agg(F.min("frame_id").alias("frame_id"))
+        kept = self._frames().where(F.col("batch_id") < batch_id).select("stream_id", "seq", F.col("frame_id").alias("_kept"))
+        kept = kept.join(behind.select("stream_id", "seq"), ["stream_id", "seq"], "left_semi")
+        first = kept.groupBy("stream_id", "seq").agg(F.min("_kept").alias("_kept"))
+        late = behind.join(first, ["stream_id", "seq"], "left").where(F.coalesce(F.col("_kept") > F.col("frame_id"), F.lit(True)))
+        files.write_partitions(late.select("stream_id").distinct().withColumn("batch_id", F.lit(batch_id)), self.late, ["batch_id"])
+
+    def _frames(self) -> DataFrame:
+        return self.spark.read.schema(_HELD + ", batch_id bigint").parquet(self.frames)
 
     def process(self, batch: DataFrame, batch_id: int, release_all: bool = False) -> None:
         spark = self.spark
@@ -110,6 +131,8 @@ class AudioIngest:
             )
             files.write_partitions(side.withColumn("batch_id", F.lit(batch_id)), self.side, ["batch_id"])
             audio = fr.unpack_audio(routed).select(*[c.split()[0] for c in _HELD.split(", ")])
+            if not release_all:
+                self._mark_late(audio, streams, batch_id)
             frames = audio.unionByName(held)
             frames = frames.join(streams.select("stream_id", "next_seq"), "stream_id", "left").where(
                 F.col("next_seq").isNull() | (F.col("seq") >= F.col("next_seq"))
@@ -145,17 +168,16 @@ class AudioIngest:
                 self.slices,
                 ["batch_id"],
             )
-            if not release_all:
+            state = cut.where(F.col("kind") == "state").select(
+                "stream_id", "device_id", "next_seq", F.col("slice_no").alias("emitted"), F.col("samples").alias("carry")
+            )
+            if release_all:
+                files.write_version(state, self.drained, -batch_id - 1)
+            else:
                 files.write_version(
                     frames.where(~F.col("_go")).select(*[c.split()[0] for c in _HELD.split(", ")]), self.held, batch_id
                 )
-                files.write_version(
-                    cut.where(F.col("kind") == "state").select(
-                        "stream_id", "device_id", "next_seq", F.col("slice_no").alias("emitted"), F.col("samples").alias("carry")
-                    ),
-                    self.streams,
-                    batch_id,
-                )
+                files.write_version(state, self.streams, batch_id)
                 files.write_version(spark.createDataFrame([(clock,)], "clock timestamp"), self.clock, batch_id)
             cut.unpersist()
             frames.unpersist()
@@ -178,10 +200,14 @@ class AudioIngest:
     def drain(self) -> None:
         """Release every held frame into slices; for a log whose input is complete."""
         last = files.latest_version(self.spark, self.clock)
-        if last is None:
+        if last is None or last in files.versions(self.spark, self.drained):
             return
         self.process(self.spark.createDataFrame([], SCHEMAS["audio_frames"]), -(last + 1), release_all=True)
 
     def table(self) -> DataFrame:
         schema = "stream_id bigint, slice_no bigint, device_id string, samples array<smallint>, batch_id bigint"
-        return self.spark.read.schema(schema).parquet(self.slices).select("stream_id", "slice_no", "device_id", "samples")
+        slices = self.spark.read.schema(schema).parquet(self.slices).select("stream_id", "slice_no", "device_id", "samples")
+        late = self.spark.read.schema("stream_id bigint, batch_id bigint").parquet(self.late).select("stream_id").distinct()
+        frames = self._frames().join(late, "stream_id", "left_semi")
+        again = fr.rechunk_slices(frames.withColumn("payload", pack_pcm("samples")), self.size)
+        return slices.join(late, "stream_id", "left_anti").unionByName(again.select(*slices.columns))

@@ -1,8 +1,8 @@
 """Streaming image offload: classify image messages and reply with the class name per device.
 
-Image messages are read from the landed message log as a stream with its explicit schema. Copies
-of a message (same message id, same arrival time) are dropped with Spark's watermarked
-deduplication, so the state only spans ``dedupe_minutes`` of arrival time. Each micro-batch
+Image messages are read from the landed message log as a stream with its explicit schema. Copies of
+a message share its arrival time, so the ids answered so far are kept by day of arrival, and a batch
+looks up the days of its own rows, however late these land. Each micro-batch
 decodes messages as ``decode_image_messages`` does; valid ones are offset to [0, 1], scored by
 the network in Arrow batches (weights shipped once per Python worker), given the first index of
 the maximum score and named from the class dictionary (a broadcast of at most a few hundred rows).
@@ -43,17 +43,30 @@ def image_replies(decoded: DataFrame, net: nw.Network, class_names: DataFrame) -
 class ImageOffload:
     """Paths and batch logic of one image offload job writing under ``out``."""
 
-    def __init__(self, spark: SparkSession, out: str, net: nw.Network, class_names: DataFrame, dedupe_minutes: int = 10):
+    def __init__(self, spark: SparkSession, out: str, net: nw.Network, class_names: DataFrame):
         self.spark = spark
         self.out = out.rstrip("/")
         self.net = net
         self.names = class_names
-        self.dedupe_minutes = int(dedupe_minutes)
         self.replies = f"{self.out}/replies"
         self.quarantine = f"{self.out}/quarantine"
+        self.seen = f"{self.out}/_state/seen"
+
+    def _new_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's messages that no other batch has had; their ids are kept."""
+        day = F.floor(F.unix_seconds("received_at") / 86400).cast("bigint")
+        ids = batch.select("message_id", day.alias("day")).distinct().withColumn("batch_id", F.lit(batch_id))
+        files.write_partitions(ids, self.seen, ["day", "batch_id"])
+        # One number for each day of the batch.
+        days = [r.day for r in ids.select("day").distinct().collect()]
+        if not days:
+            return batch
+        seen = self.spark.read.schema("message_id bigint, day bigint, batch_id bigint").parquet(self.seen)
+        earlier = seen.where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)).select("message_id")
+        return batch.join(earlier, "message_id", "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = im.decode_image_messages(batch).persist()
+        decoded = im.decode_image_messages(self._new_messages(batch, batch_id)).persist()
         try:
             bad = decoded.where(F.col("status") != "ok").select("message_id", "device_id", "status")
             files.write_partitions(bad.withColumn("batch_id", F.lit(batch_id)), self.quarantine, ["batch_id"])
@@ -68,8 +81,6 @@ class ImageOffload:
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing)
             .where(topic_matches(F.col("topic"), "sensors/+/image"))
-            .withWatermark("received_at", f"{self.dedupe_minutes} minutes")
-            .dropDuplicatesWithinWatermark(["message_id"])
         )
         return (
             stream.writeStream.foreachBatch(lambda df, bid: self.process(df, bid))
