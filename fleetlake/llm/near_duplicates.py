@@ -145,21 +145,18 @@ def components(edges: DataFrame, keep) -> DataFrame:
     until each class is a star. ``keep`` writes a table and reads it back.
     """
     edges = keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    while True:
+    before, sums = None, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
+    while sums != before:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.unionByName(least.where("least < a").select("a", F.col("least").alias("b")))
-        large = keep(large.where("a != b").distinct())
+        large = large.unionByName(least.where("least < a").select("a", F.col("least").alias("b"))).where("a != b").distinct()
         below = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(below, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = keep(small.unionByName(below.select("a", F.col("least").alias("b"))).where("a != b").distinct())
-        same = small.join(edges, ["a", "b"], "left_anti").isEmpty() and edges.join(small, ["a", "b"], "left_anti").isEmpty()
-        edges = small
-        if same:
-            break
+        edges = keep(small.unionByName(below.select("a", F.col("least").alias("b"))).where("a != b").distinct())
+        before, sums = sums, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("class")).distinct()
-    return keep(edges.select(F.col("a").alias("node"), F.col("b").alias("class")).unionByName(roots))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).unionByName(roots)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
