@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ MAGIC = b"DAC1"
 #: Bits between two entries of a level's rank directory.
 RANK_BITS = 512
 #: Pieces whose tokens a Python worker remembers in each of two generations, at about 200 bytes each.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 400_000
+#: Bytes of text that are encoded together.
+BYTES_AT_ONCE = 6_000_000
 
 SEGMENTS = (
     "part int, segment int, first_token bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -107,52 +110,77 @@ class TextEncoder:
 
     Such a tokenizer never joins text across the place where a blank or line end follows something
     else, nor letters with a full stop or comma behind them. So a text's tokens are those of the pieces
-    between such places. Texts with other white space, rare as they are, and texts that hold a special
-    token are encoded in one go.
+    between such places, and each distinct piece of a batch is looked up once. Texts with other white
+    space or runs of it, and texts that hold a special token, are rare and encoded in one go.
     """
 
-    PIECES = re.compile(r"[ \n]*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,])|[^ \n]+)|[ \n]+")
-    OTHER_SPACE = re.compile(r"[^\S \n]")
+    #: Signs that mark a piece without a blank before it: at the start of a text, and behind letters.
+    START, JOINED = "\x01", "\x02"
+    WHOLE = (
+        r"[\x01\x02\t\r\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+        r"|[ \n][ \n]"
+    )
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words = Tokenizer(self.tokenizer.model)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # How the tokenizer spells the bytes of a blank and of Latin letters.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        letters = [c for c in map(chr, range(128, 256)) if c.isalpha()]
+        self.spelling = {ord(c): spell(c)[0][0] for c in [" ", *letters]}
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([self.WHOLE, *special])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [None if self._whole(text) else self.PIECES.findall(text) for text in texts]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known, self.older = {}, self.known
-        self._learn(set().union(*filter(None, pieces)).difference(self.known))
-        known = self.known.__getitem__
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The token ids of each text."""
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
+        encoded = iter(self._by_pieces(texts.filter(pa.array(~whole))))
         return [
-            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            if parts is None
-            else np.frombuffer(b"".join(map(known, parts)), "<u4")
-            for text, parts in zip(texts, pieces, strict=True)
+            np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4") if alone else next(encoded)
+            for i, alone in enumerate(whole)
         ]
 
-    def _whole(self, text: str) -> bool:
-        return bool(self.OTHER_SPACE.search(text)) or any(s in text for s in self.special)
-
-    def _learn(self, pieces: set[str]) -> None:
+    def _by_pieces(self, texts: pa.Array) -> list[np.ndarray]:
+        marked = pc.replace_substring(texts, "\n", " \n")
+        marked = pc.replace_substring_regex(marked, "([A-Za-zÀ-ÖØ-öø-ÿ])([.,])", rf"\1 {self.JOINED}\2")
+        marked = pc.binary_join_element_wise(self.START, marked, "")
+        pieces = pc.split_pattern(marked, " ")
+        coded = pieces.flatten().dictionary_encode()
+        found = self._tokens(coded.dictionary.to_pylist())
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        numbers = coded.indices.to_numpy()
+        lengths = sizes[numbers]
+        ends = np.cumsum(lengths)
+        tokens = ids[np.repeat(starts[numbers] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        text_ends = np.concatenate([[0], ends])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
+        return [tokens[a:b] for a, b in zip(text_ends[:-1], text_ends[1:], strict=True)]
+
+    def _tokens(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known, self.older = {}, self.known
         words, others = [], []
         for piece in pieces:
-            if ids := self.older.get(piece):
+            if piece in self.known:
+                continue
+            if (ids := self.older.get(piece)) is not None:
                 self.known[piece] = ids
-            elif piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+            elif piece.isalpha() and max(piece) <= "ÿ":
                 words.append(piece)
             else:
                 others.append(piece)
-        # A blank and ASCII letters are one word to the tokenizer, which spells the blank as Ġ.
-        spelled = self.words.encode_batch_fast(["Ġ" + w[1:] for w in words], add_special_tokens=False)
-        made = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        for names, found in ((words, spelled), (others, made)):
-            self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(names, found, strict=True))
+        # A blank and letters are one word, which needs no splitting.
+        spelled = [f"Ġ{w if w.isascii() else w.translate(self.spelling)}" for w in words]
+        plain = [p if p[:1] == "\n" else p[1:] if p[:1] in (self.START, self.JOINED) else f" {p}" for p in others]
+        for names, texts, encoder in ((words, spelled, self.words), (others, plain, self.tokenizer)):
+            for at in range(0, len(names), 2000):  # what the tokenizer returns takes a lot of memory
+                made = encoder.encode_batch_fast(texts[at : at + 2000], add_special_tokens=False)
+                self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(names[at : at + 2000], made, strict=True))
+        return list(map(self.known.__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=1)
@@ -162,6 +190,13 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of the batch with about ``BYTES_AT_ONCE`` of text each, or a single longer text."""
+    part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_OF_TEXT, segment_tokens: int = SEGMENT_TOKENS
 ) -> None:
@@ -181,9 +216,8 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _SEGMENT_TYPES, strict=True)], _SEGMENT_NAMES)
 
         for batch in rows:
-            for at in range(0, len(batch), 64):
-                some = batch.slice(at, 64)
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist()), strict=True):
+            for some in _slices(batch):
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1)), strict=True):
                     doc_ids.append(doc_id)
                     tokens.append(np.append(ids, np.uint32(end_id)))
                     size += len(tokens[-1])
@@ -225,9 +259,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in rows:
             for start, doc_ids, lengths, codes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 packed = PackedCodes(codes)
+                ids = packed.read(0, len(packed)).astype("<u4")
                 ends = np.cumsum(lengths)
                 begins = ends - lengths
-                sums = [zlib.crc32(packed.read(a, b).astype("<u4")) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array(doc_ids, pa.int64()),
