@@ -12,7 +12,7 @@ import wave
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, ShortType
@@ -25,13 +25,20 @@ KEYWORD_CLASSES = ["enable", "disable", "unknown", "noise"]
 _EDGE = r"^\s+|\s+$"
 
 
+def folder_label(path: Column) -> Column:
+    """The clip's folder word, trimmed and lower-cased."""
+    return F.lower(F.regexp_replace(F.element_at(F.split(path, "/"), 2), _EDGE, ""))
+
+
 def read_audio_clips(clips: DataFrame) -> DataFrame:
-    """Distinct clips with the folder label (trimmed, lower-cased), length and duration."""
-    folder = F.lower(F.regexp_replace(F.element_at(F.split("path", "/"), 2), _EDGE, ""))
+    """Distinct clips with the folder label (trimmed, lower-cased), length and duration.
+
+    Copies of a clip are equal in every column, so they are dropped once only these are left.
+    """
     n = F.size("samples")
-    return copies_once(clips).select(
+    return copies_once(clips.select(
         "clip_id",
-        folder.alias("folder_label"),
+        folder_label(F.col("path")).alias("folder_label"),
         "speaker_id",
         "source",
         "sample_rate",
@@ -39,7 +46,7 @@ def read_audio_clips(clips: DataFrame) -> DataFrame:
         F.when((F.col("sample_rate") > 0) & (F.col("channels") > 0), n / (F.col("sample_rate") * F.col("channels")))
         .cast("double")
         .alias("duration_s"),
-    )
+    ))
 
 
 def unreadable(clips: DataFrame) -> DataFrame:
@@ -100,20 +107,21 @@ def validate_clips(clips: DataFrame, rate: int = 16000, depth: int = 16) -> Data
             F.when(full > 0.01 * n, F.lit("clipped")),
         )
     )
-    return copies_once(clips).select("*", issues.alias("issues")).withColumn(
-        "ok", F.size("issues") == 0
-    )
+    return clips.withColumn("issues", issues).withColumn("ok", F.size("issues") == 0)
 
 
-def merge_corpora(ingested: DataFrame, classes: list[str] = KEYWORD_CLASSES) -> DataFrame:
-    """Folder labels to the training classes: enable, disable and noise stay, others are
+def with_class(ingested: DataFrame, classes: list[str] = KEYWORD_CLASSES) -> DataFrame:
+    """Adds the training class of the folder label: enable, disable and noise stay, others are
     'unknown'; class_id is the position in enable, disable, unknown, noise."""
     keep = [c for c in classes if c != "unknown"]
     name = F.when(F.col("folder_label").isin(*keep), F.col("folder_label")).otherwise(F.lit("unknown"))
     ids = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    return ingested.select("clip_id", "source", "speaker_id", name.alias("class_name")).withColumn(
-        "class_id", ids[F.col("class_name")].cast("int")
-    )
+    return ingested.withColumn("class_name", name).withColumn("class_id", ids[F.col("class_name")].cast("int"))
+
+
+def merge_corpora(ingested: DataFrame, classes: list[str] = KEYWORD_CLASSES) -> DataFrame:
+    """Downloaded and recorded clips with their training class."""
+    return with_class(ingested, classes).select("clip_id", "source", "speaker_id", "class_name", "class_id")
 
 
 def split_speakers(df: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
@@ -147,18 +155,19 @@ def rebalance_weights(df: DataFrame) -> DataFrame:
     )
 
 
-def window_clips(clips: DataFrame, size_ms: int = 1000, hop_ms: int = 500) -> DataFrame:
-    """Fixed-length windows starting at 0, hop, 2 hop, ... while they fit, numbered from 0."""
+def window_clips(clips: DataFrame, size_ms: int = 1000, hop_ms: int = 500, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fixed-length windows starting at 0, hop, 2 hop, ... while they fit, numbered from 0; each has
+    its clip's ``keep`` columns."""
     size = (F.col("sample_rate") * size_ms / 1000).cast("int")
     hop = (F.col("sample_rate") * hop_ms / 1000).cast("int")
     n = F.size("samples")
     count = F.when(n >= size, F.floor((n - size) / hop) + 1).otherwise(0).cast("int")
     starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-    w = clips.select("clip_id", "samples", "sample_rate", size.alias("_size"), hop.alias("_hop"), F.posexplode(starts).alias("window_index", "_k"))
+    w = clips.select("clip_id", *keep, "samples", "sample_rate", size.alias("_size"), hop.alias("_hop"), F.posexplode(starts).alias("window_index", "_k"))
     start = (F.col("_k") * F.col("_hop")).cast("int")
     return w.select(
         "clip_id", "sample_rate", F.col("window_index").cast("int").alias("window_index"), start.alias("start_sample"),
-        F.slice("samples", start + 1, F.col("_size")).alias("samples"),
+        F.slice("samples", start + 1, F.col("_size")).alias("samples"), *keep,
     )
 
 
@@ -237,13 +246,13 @@ def features_udf(kind: str):
     return run
 
 
-def audio_features(windows: DataFrame, kind: str = "mfcc") -> DataFrame:
+def audio_features(windows: DataFrame, kind: str = "mfcc", keep: tuple[str, ...] = ()) -> DataFrame:
     """MFCC (13 per frame) or MFE (32 log filter energies per frame) of 16 kHz windows,
-    frame-major."""
+    frame-major, beside the windows' ``keep`` columns."""
     w = windows.where(F.col("sample_rate") == 16000)
-    return w.select("clip_id", "window_index", features_udf(kind)("samples").alias("features")).withColumn(
+    return w.select("clip_id", "window_index", *keep, features_udf(kind)("samples").alias("features")).withColumn(
         "n_frames", F.size("features").cast("int")
-    ).select("clip_id", "window_index", "n_frames", "features")
+    ).select("clip_id", "window_index", "n_frames", "features", *keep)
 
 
 def _augment_udf(seed: int):

@@ -1,14 +1,10 @@
 """An idempotent device state table, merged one batch of alarm commands at a time.
 
-The table holds one row per device: reading and ON counts over every batch merged so far, and
-the latest command (by event time, then seq, then message id) with its event time. Each batch's
-own per-device counts are kept beside it in a table partitioned by batch, so merging a batch again
-first takes back what that batch added before: the counts are replaced, not added twice, and the
-latest command is a maximum, which a repeat cannot change. A late row older than the stored
-latest command changes the counts only.
-
-Every merge is one shuffle join on ``device_id`` between the state table (one row per device)
-and the batch's per-device summary (a partial aggregate of the batch), whatever the batch size.
+Each batch is kept as one row per device: its readings and ON commands, and its latest command by event
+time, then seq, then message id. The state of a device adds up the counts of all batches and takes the
+latest of their commands. Merging a batch again, corrected or not, replaces that batch's rows and nothing
+else, and they count only once they are written in full, so a merge that stops at any point can be
+repeated.
 """
 
 from __future__ import annotations
@@ -19,125 +15,49 @@ from pyspark.sql import functions as F
 from fleetlake.sources import files
 
 STATE_COLUMNS = ["device_id", "state", "last_event_time", "readings", "on_commands"]
-
-
-def _order():
-    """The order of commands within a device: event time, then seq, then message id."""
-    return F.struct("event_time", "seq", "message_id")
+_SUMMARY = (
+    "device_id string, readings bigint, on_commands bigint, state string, "
+    "last_order struct<event_time:timestamp,seq:bigint,message_id:bigint>"
+)
 
 
 def batch_summary(commands: DataFrame) -> DataFrame:
     """Per device of one batch: readings, ON commands and the latest command with its order."""
+    order = F.struct("event_time", "seq", "message_id")
     return commands.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("command") == "ON").alias("on_commands"),
-        F.max_by(F.col("command"), _order()).alias("state"),
-        F.max(_order()).alias("last_order"),
-    )
-
-
-def _empty_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "device_id string, state string, readings bigint, on_commands bigint, "
-        "last_order struct<event_time:timestamp,seq:bigint,message_id:bigint>",
-    )
-
-
-def merge_batch(state: DataFrame | None, summary: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """New state: old state, minus what an earlier merge of this batch added, plus the batch.
-
-    ``previous`` is the batch's stored summary from an earlier merge of the same batch (or None).
-    """
-    spark = summary.sparkSession
-    old = (state if state is not None else _empty_state(spark)).select(
-        "device_id",
-        F.col("state").alias("o_state"),
-        F.col("readings").alias("o_readings"),
-        F.col("on_commands").alias("o_on"),
-        F.col("last_order").alias("o_order"),
-    )
-    new = summary.select(
-        "device_id",
-        F.col("state").alias("n_state"),
-        F.col("readings").alias("n_readings"),
-        F.col("on_commands").alias("n_on"),
-        F.col("last_order").alias("n_order"),
-    )
-    if previous is None:
-        previous = _empty_state(spark)
-    prev = previous.select(
-        "device_id", F.col("readings").alias("p_readings"), F.col("on_commands").alias("p_on")
+        F.max_by(F.col("command"), order).alias("state"),
+        F.max(order).alias("last_order"),
     )
-    both = old.join(new, "device_id", "full_outer").join(prev, "device_id", "left")
 
-    def count(o: str, n: str, p: str):
-        return (F.coalesce(F.col(o), F.lit(0)) - F.coalesce(F.col(p), F.lit(0)) + F.coalesce(F.col(n), F.lit(0))).cast(
-            "bigint"
-        )
 
-    newer = F.col("o_order").isNull() | (F.col("n_order").isNotNull() & (F.col("n_order") > F.col("o_order")))
-    return both.select(
-        "device_id",
-        F.when(newer, F.col("n_state")).otherwise(F.col("o_state")).alias("state"),
-        count("o_readings", "n_readings", "p_readings").alias("readings"),
-        count("o_on", "n_on", "p_on").alias("on_commands"),
-        F.when(newer, F.col("n_order")).otherwise(F.col("o_order")).alias("last_order"),
-    )
-
-
-def state_view(state: DataFrame) -> DataFrame:
-    """The state table in its published columns."""
-    return state.select(
-        "device_id", "state", F.col("last_order.event_time").alias("last_event_time"), "readings", "on_commands"
+def device_state(summaries: DataFrame) -> DataFrame:
+    """The state of each device over the summaries of all batches."""
+    return summaries.groupBy("device_id").agg(
+        F.max_by("state", "last_order").alias("state"),
+        F.max("last_order.event_time").alias("last_event_time"),
+        F.sum("readings").alias("readings"),
+        F.sum("on_commands").alias("on_commands"),
     )
 
 
 class DeviceStateTable:
-    """A device state table at ``path``: versioned state snapshots and per-batch summaries.
-
-    ``merge(batch_id, commands)`` writes a new snapshot and replaces the batch's stored summary;
-    ``current()`` reads the latest snapshot. Snapshots are written before the summary is
-    replaced, so a merge that fails half way can simply be run again.
-    """
+    """A device state table at ``path``, with a folder of versions for each batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = self._latest_version()
-
-    def _latest_version(self) -> int:
-        """Highest finished snapshot version already written at ``path`` (0 for a new table)."""
-        return files.latest_version(self.spark, f"{self.path}/snapshots") or 0
-
-    def _snapshot(self, version: int) -> str:
-        return files.version_path(f"{self.path}/snapshots", version)
+        self.batches = f"{path.rstrip('/')}/batches"
 
-    def _summaries(self) -> str:
-        return f"{self.path}/batch_summaries"
-
-    def current_raw(self) -> DataFrame | None:
-        return self.spark.read.parquet(self._snapshot(self.version)) if self.version else None
+    def merge(self, batch_id: str, commands: DataFrame) -> None:
+        """Adds the batch's commands, in place of what an earlier merge of the same batch added."""
+        folder = f"{self.batches}/{batch_id}"
+        files.write_version(batch_summary(commands), folder, (files.latest_version(self.spark, folder) or 0) + 1)
 
     def current(self) -> DataFrame:
-        raw = self.current_raw()
-        return state_view(raw if raw is not None else _empty_state(self.spark))
-
-    def _previous(self, batch_id: str) -> DataFrame | None:
-        folder = f"{self._summaries()}/batch_id={batch_id}"
-        if files.list_names(self.spark, folder) is None:
-            return None
-        return self.spark.read.parquet(folder)
-
-    def merge(self, batch_id: str, commands: DataFrame) -> None:
-        summary = batch_summary(commands)
-        merged = merge_batch(self.current_raw(), summary, self._previous(batch_id))
-        self.version += 1
-        merged.write.mode("overwrite").parquet(self._snapshot(self.version))
-        (
-            summary.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self._summaries())
-        )
+        folders = [f"{self.batches}/{name}" for name in files.list_names(self.spark, self.batches) or []]
+        latest = [(folder, files.latest_version(self.spark, folder)) for folder in folders]
+        paths = [files.version_path(folder, version) for folder, version in latest if version is not None]
+        if not paths:
+            return device_state(self.spark.createDataFrame([], _SUMMARY))
+        return device_state(self.spark.read.schema(_SUMMARY).parquet(*paths))

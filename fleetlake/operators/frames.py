@@ -7,7 +7,7 @@ Order-dependent steps (slice offsets, previous frame, session starts) are two-le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.common import copies_once, is_json_object, payload_text, time_bucket
@@ -20,20 +20,32 @@ RATE = 16000
 SEQ_BLOCK = 4096
 
 
-def route_frames(frames: DataFrame) -> DataFrame:
+def frame_route() -> Column:
     """audio (binary), config (JSON object with type 'config'), ignored (other JSON objects)
     or invalid (anything else)."""
     text = payload_text(F.col("payload"))
     obj = is_json_object(text)
     kind = F.from_json(text, "type string").getField("type")
     quoted_type = text.rlike(r'"type"\s*:\s*"')
-    route = (
+    return (
         F.when(F.col("kind") == "binary", "audio")
         .when(obj & quoted_type & (kind == "config"), "config")
         .when(obj, "ignored")
         .otherwise("invalid")
     )
-    return copies_once(frames).withColumn("route", route)
+
+
+def route_frames(frames: DataFrame) -> DataFrame:
+    """Distinct frames with their route."""
+    return copies_once(frames).withColumn("route", frame_route())
+
+
+def frame_sizes(frames: DataFrame) -> DataFrame:
+    """Distinct frames with their route and bytes, without the payload."""
+    size = F.length("payload").cast("bigint").alias("n_bytes")
+    return copies_once(frames.select(
+        "frame_id", "device_id", "stream_id", "seq", "received_at", frame_route().alias("route"), size
+    ))
 
 
 def unpack_audio(routed: DataFrame, max_samples: int | None = None) -> DataFrame:
@@ -107,16 +119,16 @@ def pcm_to_float(slices: DataFrame, offset: int = 0, length: int | None = None,
     )
 
 
-def stream_stats(routed: DataFrame, rate: int = RATE, size: int = SLICE) -> DataFrame:
+def stream_stats(sizes: DataFrame, rate: int = RATE, size: int = SLICE) -> DataFrame:
     """Per stream: audio and other frames, audio bytes, samples, full slices, duration and
     first / last arrival."""
     audio = F.col("route") == "audio"
-    n = F.floor(F.length("payload") / 2)
-    agg = routed.groupBy("stream_id").agg(
+    n = F.floor(F.col("n_bytes") / 2)
+    agg = sizes.groupBy("stream_id").agg(
         F.min("device_id").alias("device_id"),
         F.count_if(audio).alias("audio_frames"),
         F.count_if(~audio).alias("text_frames"),
-        F.coalesce(F.sum(F.when(audio, F.length("payload"))), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum(F.when(audio, F.col("n_bytes"))), F.lit(0)).cast("bigint").alias("bytes"),
         F.coalesce(F.sum(F.when(audio, n)), F.lit(0)).cast("bigint").alias("samples"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
@@ -166,6 +178,14 @@ def activity_sessions(frames: DataFrame, gap_ms: int = 5000, bucket_seconds: int
     ).select("stream_id", "device_id", "session_start", "session_end", "frames", "stall_ms")
 
 
+def slice_numbers(sizes: DataFrame, size: int = SLICE) -> DataFrame:
+    """The numbers of each stream's slices, from the lengths of its frames."""
+    audio = sizes.where(F.col("route") == "audio")
+    n = F.floor(F.min_by("n_bytes", "frame_id") / 2)
+    streams = audio.groupBy("stream_id", "seq").agg(n.alias("n")).groupBy("stream_id").agg(F.floor(F.sum("n") / size).alias("n"))
+    return streams.where("n > 0").select("stream_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("slice_no"))
+
+
 def decimate_results(slices: DataFrame, n: int = 4) -> DataFrame:
     """Slices reported by the device: slice_no >= 2n and a multiple of n."""
     return slices.where((F.col("slice_no") >= 2 * n) & (F.col("slice_no") % n == 0)).select("stream_id", "slice_no")

@@ -40,9 +40,14 @@ def grey_28(checked: DataFrame) -> DataFrame:
     )
 
 
-def normalize_images(frames: DataFrame) -> DataFrame:
+def unit_pixels():
     """Pixel / 255 in [0, 1], same order."""
-    return frames.select("image_id", F.transform("pixels", lambda x: x.cast("double") / 255.0).alias("values"))
+    return F.transform("pixels", lambda x: x.cast("double") / 255.0)
+
+
+def normalize_images(frames: DataFrame) -> DataFrame:
+    """Pixels of each frame scaled to [0, 1]."""
+    return frames.select("image_id", unit_pixels().alias("values"))
 
 
 def reshape_images(frames: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ model set up once per Python worker.
 
 from __future__ import annotations
 
+import ast
 import math
 from dataclasses import dataclass, field
 
@@ -156,6 +157,12 @@ def save_network(spark, net: Network, path: str) -> None:
     ).write.mode("overwrite").parquet(path)
 
 
+def load_network(spark, path: str) -> Network:
+    """A network that ``save_network`` wrote."""
+    row = spark.read.parquet(path).first()
+    return Network(ast.literal_eval(row.spec), tuple(row.input_shape), nn.from_bytes(row.params))
+
+
 # Quantisation of a trained network (weights symmetric per tensor, activations affine).
 
 

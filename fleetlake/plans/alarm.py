@@ -15,7 +15,8 @@ from fleetlake.operators import models as md
 from fleetlake.operators import readings as rd
 from fleetlake.operators import telemetry as tm
 from fleetlake.plans.telemetry import device_alarm_summary, valid_readings
-from fleetlake.session import output_dir
+from fleetlake.session import run_dir
+from fleetlake.sources.files import content_key
 from fleetlake.sources.schemas import READING_COLUMNS
 from fleetlake.sources.tables import read_distinct, read_table
 
@@ -62,17 +63,17 @@ def run_score_logistic(spark: SparkSession, base: str) -> DataFrame:
     return rd.score_logistic(rows, rd.scaler_params(rd.fit_scaler(rows)))
 
 
-_MODELS: dict[tuple[str, str], PipelineModel] = {}
+_MODELS: dict[tuple, PipelineModel] = {}
 
 
 def alarm_model(spark: SparkSession, base: str, kind: str) -> PipelineModel:
     """The fitted alarm pipeline of ``kind`` for the tables in ``base``, saved under the job's
     output folder (fitted once per process)."""
-    key = (base, kind)
+    key = (kind, content_key(spark, f"{base}/sensor_readings.parquet"))
     if key not in _MODELS:
         data = labelled_split(spark, base).where("split = 'train'")
         model = md.fit_alarm_model(data, kind)
-        model.write().overwrite().save(output_dir(spark, f"alarm_models/{kind}"))
+        model.write().overwrite().save(run_dir(spark, f"alarm_models/{kind}"))
         _MODELS[key] = model
     return _MODELS[key]
 
@@ -92,7 +93,7 @@ def _report(scores: DataFrame, name: str) -> DataFrame:
 
 def _train_and_report(spark: SparkSession, base: str, kind: str) -> DataFrame:
     scores = test_scores(spark, base, kind)
-    out = output_dir(spark, f"train_{kind}")
+    out = run_dir(spark, f"train_{kind}")
     scores.write.mode("overwrite").parquet(out + "/test_scores")
     scores = spark.read.parquet(out + "/test_scores")
     _report(scores, kind).write.mode("overwrite").parquet(out + "/test_metrics")
@@ -121,7 +122,7 @@ def run_audit_linear_export(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("prediction") != F.col("device_prediction")).alias("differing"),
         F.max(F.abs(F.col("probability") - F.col("device_probability"))).alias("max_probability_gap"),
     )
-    out = output_dir(spark, "audit_linear_export")
+    out = run_dir(spark, "audit_linear_export")
     report.write.mode("overwrite").parquet(out + "/report")
     params.write.mode("overwrite").parquet(out + "/parameters")
     return spark.read.parquet(out + "/parameters")
@@ -130,7 +131,7 @@ def run_audit_linear_export(spark: SparkSession, base: str) -> DataFrame:
 def run_alarm_training_job(spark: SparkSession, base: str) -> DataFrame:
     """Load, clean, split, fit both models, evaluate on held-out rows, log and save."""
     read_table(spark, base, "sensor_readings", check=True)
-    out = output_dir(spark, "alarm_training_job")
+    out = run_dir(spark, "alarm_training_job")
     results = []
     for kind in ("lr", "gbt"):
         start = time.time()
@@ -194,7 +195,7 @@ def run_score_models(spark: SparkSession, base: str) -> DataFrame:
 
 def run_model_alarm_loop(spark: SparkSession, base: str) -> DataFrame:
     """The decision loop with the logistic model in place of the fixed rule."""
-    out = output_dir(spark, "model_alarm_loop")
+    out = run_dir(spark, "model_alarm_loop")
     events = prediction_events(spark, base, kinds=("lr",))
     events.write.mode("overwrite").parquet(out + "/prediction_events")
     events = spark.read.parquet(out + "/prediction_events")

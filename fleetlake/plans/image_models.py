@@ -12,7 +12,8 @@ from fleetlake.operators import metrics as mt
 from fleetlake.operators import networks as nw
 from fleetlake.operators.readings import split_rows
 from fleetlake.plans.images import checked
-from fleetlake.session import output_dir
+from fleetlake.session import run_dir
+from fleetlake.sources.files import content_key
 from fleetlake.sources.tables import read_table
 
 EPOCHS = 5
@@ -25,7 +26,7 @@ def prepared(spark: SparkSession, base: str, frames: DataFrame | None = None) ->
     """Every valid frame as the 28x28 model input scaled to [0, 1], with label and split.
     ``frames`` is the validated frame table when the caller already has it."""
     c = frames if frames is not None else checked(spark, base)
-    rows = im.prepare_frames(c).join(c.select("image_id", "label"), "image_id")
+    rows = c.where(F.col("status") == "ok").select("image_id", im.model_input_col().alias("input"), "label")
     rows = rows.withColumn("x", F.transform("input", lambda v: (v + 128).cast("double") / 255.0))
     return split_rows(rows, "image_id")
 
@@ -33,7 +34,7 @@ def prepared(spark: SparkSession, base: str, frames: DataFrame | None = None) ->
 def grey_frames(spark: SparkSession, base: str) -> DataFrame:
     """Labelled 28x28 grey frames, normalised, with their split."""
     c = im.grey_28(checked(spark, base)).where(F.col("label").isNotNull())
-    return split_rows(im.normalize_images(c).join(c.select("image_id", "label"), "image_id"), "image_id")
+    return split_rows(c.select("image_id", im.unit_pixels().alias("values"), "label"), "image_id")
 
 
 _NETS: dict = {}
@@ -41,7 +42,7 @@ _NETS: dict = {}
 
 def image_network(spark: SparkSession, base: str, kind: str = "mlp", frames: DataFrame | None = None) -> nw.Network:
     """Train (once per process) the image network of ``kind`` on labelled training frames."""
-    key = (base, kind)
+    key = (kind, content_key(spark, f"{base}/image_frames.parquet"))
     if key not in _NETS:
         if kind == "mlp_prepared":
             data = prepared(spark, base, frames).where((F.col("split") == "train") & F.col("label").isNotNull())
@@ -57,7 +58,7 @@ def image_network(spark: SparkSession, base: str, kind: str = "mlp", frames: Dat
 
 def _train_job(spark: SparkSession, base: str, kind: str) -> DataFrame:
     net = image_network(spark, base, kind)
-    out = output_dir(spark, f"train_image_{kind}")
+    out = run_dir(spark, f"train_image_{kind}")
     nw.save_network(spark, net, out + "/weights")
     nw.history_frame(spark, net).write.mode("overwrite").parquet(out + "/history")
     test = grey_frames(spark, base).where(F.col("split") == "test")
@@ -86,7 +87,7 @@ def run_image_classification_job(spark: SparkSession, base: str) -> DataFrame:
     """Validate, prepare, classify, name and evaluate: quarantine, predictions and a confusion
     matrix of labelled test frames are written; predictions are returned. The validated frames
     feed the quarantine, the training and the scoring, so they are computed once for the job."""
-    out = output_dir(spark, "image_classification_job")
+    out = run_dir(spark, "image_classification_job")
     c = checked(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         c.where("status <> 'ok'").select("image_id", "device_id", "status").write.mode("overwrite").parquet(

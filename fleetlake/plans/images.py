@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import images as im
-from fleetlake.session import output_dir
+from fleetlake.session import run_dir
 from fleetlake.sources.tables import read_distinct, read_table
 
 
@@ -24,7 +24,7 @@ def normalized(spark: SparkSession, base: str, labelled_only: bool = False) -> D
 def run_read_images(spark: SparkSession, base: str) -> DataFrame:
     """Validate frames; quarantine the bad ones."""
     rows = checked(spark, base, check=True)
-    out = output_dir(spark, "read_images")
+    out = run_dir(spark, "read_images")
     rows.write.mode("overwrite").parquet(out + "/frames")
     rows = spark.read.parquet(out + "/frames")
     rows.where("status <> 'ok'").write.mode("overwrite").parquet(out + "/quarantine")
@@ -54,7 +54,7 @@ def run_sample_images(spark: SparkSession, base: str, n: int = 10, seed: int = 4
 def run_decode_image_messages(spark: SparkSession, base: str) -> DataFrame:
     """Decode image messages; quarantine the bad ones."""
     rows = im.decode_image_messages(read_table(spark, base, "sensor_messages"))
-    out = output_dir(spark, "decode_image_messages")
+    out = run_dir(spark, "decode_image_messages")
     rows.write.mode("overwrite").parquet(out + "/decoded")
     rows = spark.read.parquet(out + "/decoded")
     rows.where("status <> 'ok'").write.mode("overwrite").parquet(out + "/quarantine")
@@ -74,7 +74,7 @@ def run_class_separability(spark: SparkSession, base: str) -> DataFrame:
 def run_project_features(spark: SparkSession, base: str) -> DataFrame:
     """Principal components of normalised images; writes per-image 3-D coordinates."""
     comps, coords = im.project_features(normalized(spark, base))
-    coords.write.mode("overwrite").parquet(output_dir(spark, "project_features") + "/coordinates")
+    coords.write.mode("overwrite").parquet(run_dir(spark, "project_features") + "/coordinates")
     return comps
 
 

@@ -23,7 +23,8 @@ from fleetlake.operators import networks as nw
 from fleetlake.operators import spotting as sp
 from fleetlake.plans import audio_streams
 from fleetlake.plans.keywords import labelled
-from fleetlake.session import output_dir
+from fleetlake.session import run_dir
+from fleetlake.sources.files import content_key
 from fleetlake.sources.tables import read_table
 
 EPOCHS = 100
@@ -51,8 +52,8 @@ def keyword_windows(spark: SparkSession, base: str, kind: str = "mfcc", hop_ms:
     """Feature windows (1 s, hop ``hop_ms``) of the ok clips, with class, split and source."""
     c = labelled(spark, base)
     ok = cp.validate_clips(c).where("ok").select("clip_id", "samples", "sample_rate", "class_id", "split", "source")
-    feats = cp.audio_features(cp.window_clips(ok, 1000, hop_ms), kind)
-    return feats.join(ok.select("clip_id", "class_id", "split", "source"), "clip_id")
+    keep = ("class_id", "split", "source")
+    return cp.audio_features(cp.window_clips(ok, 1000, hop_ms, keep), kind, keep)
 
 
 def feature_scaler(train: DataFrame) -> tuple[float, float]:
@@ -99,7 +100,7 @@ def train_keyword(
 
 def keyword_model(spark: SparkSession, base: str) -> KeywordModel:
     """The keyword classifier trained on the whole corpus (once per process and folder)."""
-    key = (base, "all")
+    key = content_key(spark, f"{base}/audio_clips.parquet")
     if key not in _MODELS:
         _MODELS[key] = train_keyword(keyword_windows(spark, base), keyword_spec(), dsp.N_COEFFS, EPOCHS, LEARNING_RATE)
     return _MODELS[key]
@@ -123,7 +124,7 @@ def run_train_keyword_model(spark: SparkSession, base: str) -> DataFrame:
 
     Returns one row per test window: predicted class and the four class probabilities.
     """
-    out = output_dir(spark, "train_keyword_model")
+    out = run_dir(spark, "train_keyword_model")
     model = keyword_model(spark, base)
     save_keyword_model(spark, model, out)
     test = keyword_windows(spark, base).where(F.col("split") == "test").withColumnRenamed("class_id", "true_class")
@@ -153,7 +154,7 @@ def run_fine_tune(spark: SparkSession, base: str) -> DataFrame:
     weights on recorded training windows with a smaller step. Both are scored on the recorded
     test windows (all test windows when no recorded clip is held out).
     """
-    out = output_dir(spark, "fine_tune")
+    out = run_dir(spark, "fine_tune")
     windows = keyword_windows(spark, base).persist()
     try:
         downloaded = windows.where(F.col("source") == "downloaded")
@@ -219,7 +220,7 @@ def run_search_configs(spark: SparkSession, base: str) -> DataFrame:
     Each run's settings, int8 size, working memory, estimated latency and test accuracy are
     appended to the run log; a candidate fits a device class when it meets all four limits.
     """
-    out = output_dir(spark, "search_configs")
+    out = run_dir(spark, "search_configs")
     budgets = read_table(spark, base, "device_budgets").dropDuplicates(["device_class"])
     runs = []
     feature_cache: dict[str, DataFrame] = {}
@@ -275,7 +276,7 @@ def run_keyword_spotting_job(spark: SparkSession, base: str, report_every: int =
     """Frames to keywords per stream: slices, windows, features, classifier and the device's
     decimation (every ``report_every``-th slice after the warm-up). Writes every result and the
     reported ones; returns the reported ones."""
-    out = output_dir(spark, "keyword_spotting_job")
+    out = run_dir(spark, "keyword_spotting_job")
     results = stream_keywords(spark, base, keyword_model(spark, base))
     results.write.mode("overwrite").parquet(out + "/results")
     stored = spark.read.parquet(out + "/results")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import corpus as cp
-from fleetlake.session import output_dir
+from fleetlake.session import run_dir
 from fleetlake.sources.tables import read_distinct, read_table
 
 
@@ -17,24 +17,27 @@ def clips(spark: SparkSession, base: str, check: bool = False) -> DataFrame:
     return read_distinct(spark, base, "audio_clips", check=check)
 
 
+def ingested(spark: SparkSession, base: str) -> DataFrame:
+    return cp.read_audio_clips(read_table(spark, base, "audio_clips"))
+
+
 def labelled(spark: SparkSession, base: str) -> DataFrame:
     """Distinct clips with class and speaker split (and all clip columns)."""
-    c = clips(spark, base)
-    merged = cp.split_speakers(cp.merge_corpora(cp.read_audio_clips(c)))
-    return c.drop("speaker_id", "source").join(merged, "clip_id")
+    c = clips(spark, base).withColumn("folder_label", cp.folder_label(F.col("path")))
+    return cp.split_speakers(cp.with_class(c)).drop("folder_label")
 
 
 def run_read_audio_clips(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the corpus; unreadable clips go to an error table."""
     raw = read_table(spark, base, "audio_clips", check=True)
-    cp.unreadable(raw).write.mode("overwrite").parquet(output_dir(spark, "read_audio_clips") + "/errors")
+    cp.unreadable(raw).write.mode("overwrite").parquet(run_dir(spark, "read_audio_clips") + "/errors")
     return cp.read_audio_clips(raw)
 
 
 def run_validate_clips(spark: SparkSession, base: str) -> DataFrame:
     """Flag clips; quarantine those that are not ok."""
-    rows = cp.validate_clips(clips(spark, base)).select("clip_id", "issues", "ok")
-    out = output_dir(spark, "validate_clips")
+    rows = cp.validate_clips(read_table(spark, base, "audio_clips")).select("clip_id", "issues", "ok").distinct()
+    out = run_dir(spark, "validate_clips")
     rows.write.mode("overwrite").parquet(out + "/all")
     rows = spark.read.parquet(out + "/all")
     rows.where("not ok").write.mode("overwrite").parquet(out + "/quarantine")
@@ -43,24 +46,24 @@ def run_validate_clips(spark: SparkSession, base: str) -> DataFrame:
 
 def run_merge_corpora(spark: SparkSession, base: str) -> DataFrame:
     """Downloaded and recorded clips in the four training classes."""
-    return cp.merge_corpora(cp.read_audio_clips(clips(spark, base)))
+    return cp.merge_corpora(ingested(spark, base))
 
 
 def run_split_speakers(spark: SparkSession, base: str, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Whole speakers held out for testing by a seeded hash."""
-    return cp.split_speakers(cp.merge_corpora(cp.read_audio_clips(clips(spark, base))), seed, test_share).select(
+    return cp.split_speakers(cp.merge_corpora(ingested(spark, base)), seed, test_share).select(
         "clip_id", "speaker_id", "split"
     )
 
 
 def run_class_balance(spark: SparkSession, base: str, min_count: int = 50) -> DataFrame:
     """Clip count and share per split and class, with totals, flagging small classes."""
-    return cp.class_balance(cp.split_speakers(cp.merge_corpora(cp.read_audio_clips(clips(spark, base)))), min_count)
+    return cp.class_balance(cp.split_speakers(cp.merge_corpora(ingested(spark, base))), min_count)
 
 
 def run_rebalance_weights(spark: SparkSession, base: str) -> DataFrame:
     """Per-clip weights that give every keyword class the same total weight."""
-    return cp.rebalance_weights(cp.merge_corpora(cp.read_audio_clips(clips(spark, base))))
+    return cp.rebalance_weights(cp.merge_corpora(ingested(spark, base)))
 
 
 def run_window_clips(spark: SparkSession, base: str) -> DataFrame:
@@ -74,11 +77,11 @@ V2_FROM = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
 
 def run_snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
     """Two versions of the labelled corpus, written partitioned by version, and their diff."""
-    c = clips(spark, base)
+    c = read_distinct(spark, base, "audio_clips", ["clip_id", "path", "label", "recorded_at"])
     v1 = c.where(F.col("recorded_at") < F.lit(V1_BEFORE)).select("clip_id", "label")
-    merged = cp.merge_corpora(cp.read_audio_clips(c)).join(c.select("clip_id", "recorded_at"), "clip_id")
-    v2 = merged.where(F.col("recorded_at") >= F.lit(V2_FROM)).select("clip_id", F.col("class_name").alias("label"))
-    path = output_dir(spark, "snapshot_diff") + "/corpus"
+    v2 = cp.with_class(c.withColumn("folder_label", cp.folder_label(F.col("path"))))
+    v2 = v2.where(F.col("recorded_at") >= F.lit(V2_FROM)).select("clip_id", F.col("class_name").alias("label"))
+    path = run_dir(spark, "snapshot_diff") + "/corpus"
     v1.withColumn("version", F.lit(1)).unionByName(v2.withColumn("version", F.lit(2))).write.mode(
         "overwrite"
     ).partitionBy("version").parquet(path)
@@ -129,15 +132,14 @@ def feature_table(spark: SparkSession, base: str, checked: DataFrame | None = No
     if checked is None:
         checked = cp.validate_clips(labelled(spark, base))
     ok = checked.where("ok").select("clip_id", "samples", "sample_rate", "class_name", "class_id", "split")
-    windows = cp.window_clips(ok, 1000, 1000)
-    feats = cp.audio_features(windows, "mfcc")
-    return feats.join(ok.select("clip_id", "class_name", "class_id", "split"), "clip_id")
+    keep = ("class_name", "class_id", "split")
+    return cp.audio_features(cp.window_clips(ok, 1000, 1000, keep), "mfcc", keep)
 
 
 def run_keyword_dataset_job(spark: SparkSession, base: str) -> DataFrame:
     """Whole corpus job: quarantine invalid clips, write the feature table partitioned by split
     and the class balance beside it."""
-    out = output_dir(spark, "keyword_dataset_job")
+    out = run_dir(spark, "keyword_dataset_job")
     # The validated corpus feeds three outputs; it is computed once and kept for the job.
     checked = cp.validate_clips(labelled(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

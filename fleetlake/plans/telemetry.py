@@ -1,7 +1,7 @@
 """Jobs over the landed message log: the telemetry decision loop and its parts.
 
 Each ``run_*`` function takes a session and the folder holding the landed tables and returns a
-DataFrame. Whole jobs also write their tables under ``fleetlake.session.output_dir``.
+DataFrame. Whole jobs also write their tables under ``fleetlake.session.run_dir``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import ordered, telemetry as tm
-from fleetlake.session import output_dir
+from fleetlake.session import run_dir
 from fleetlake.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ def valid_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def run_parse_telemetry(spark: SparkSession, base: str) -> DataFrame:
     """Parse telemetry, writing ok rows to a telemetry table and the rest to a quarantine."""
-    out = output_dir(spark, "parse_telemetry")
+    out = run_dir(spark, "parse_telemetry")
     rows = parsed(spark, base, check=True)
     rows.write.mode("overwrite").parquet(out + "/all")
     rows = spark.read.parquet(out + "/all")
@@ -72,7 +72,7 @@ def run_assemble_features(spark: SparkSession, base: str) -> DataFrame:
 def run_throttle_readings(spark: SparkSession, base: str, interval_seconds: float = 3.0) -> DataFrame:
     """Throttled readings per device. The candidates are written once to the job's folder, as
     the throttle reads them in several passes."""
-    out = output_dir(spark, "throttle_readings")
+    out = run_dir(spark, "throttle_readings")
     deduped(spark, base).where(F.col("status").isin("ok", "nan")).write.mode("overwrite").parquet(out + "/candidates")
     return tm.throttle_readings(spark.read.parquet(out + "/candidates"), interval_seconds)
 
@@ -97,7 +97,7 @@ def run_alarm_state_job(spark: SparkSession, base: str) -> DataFrame:
     Writes the quarantine (rejected messages with their status), the per-reading command log and
     the per-device state table; returns the state table.
     """
-    out = output_dir(spark, "alarm_state_job")
+    out = run_dir(spark, "alarm_state_job")
     rows = parsed(spark, base, check=True)
     rows.write.mode("overwrite").parquet(out + "/parsed")
     rows = spark.read.parquet(out + "/parsed")
@@ -116,7 +116,7 @@ def run_device_state_upsert(spark: SparkSession, base: str) -> DataFrame:
     """
     from fleetlake.operators.device_state import DeviceStateTable
 
-    out = output_dir(spark, "device_state_upsert")
+    out = run_dir(spark, "device_state_upsert")
     commands = tm.command_log(valid_readings(spark, base)).withColumn(
         "day", F.floor(F.unix_seconds("received_at") / 86400).cast("bigint")
     )
@@ -253,7 +253,7 @@ FROM valid"""
 
 def run_publish_commands(spark: SparkSession, base: str) -> DataFrame:
     """Alarm commands as control messages, written partitioned by topic for devices to read."""
-    out = output_dir(spark, "publish_commands")
+    out = run_dir(spark, "publish_commands")
     messages = tm.publish_commands(tm.command_log(valid_readings(spark, base)))
     messages.write.mode("overwrite").partitionBy("topic").parquet(out + "/control")
     return spark.read.parquet(out + "/control").select("message_id", "topic", "device_id", "event_time", "seq", "payload")

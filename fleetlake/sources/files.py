@@ -21,6 +21,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str] | None:
     return [st.getPath().getName() for st in fs.listStatus(path)]
 
 
+def content_key(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files at ``path``: another key means other content."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(root) if fs.exists(root) else []
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found))
+
+
 def _candidate_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(
         int(name[2:]) for name in list_names(spark, folder) or [] if name.startswith("v=") and name[2:].isdigit()

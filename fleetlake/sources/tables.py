@@ -41,9 +41,15 @@ def read_table(spark: SparkSession, base: str, name: str, *, check: bool = False
     return spark.read.schema(schema).parquet(path)
 
 
-def read_distinct(spark: SparkSession, base: str, name: str, *, check: bool = False) -> DataFrame:
-    """Read a landed table and keep one row per row key (copies of a landed row count once)."""
-    return copies_once(read_table(spark, base, name, check=check))
+def read_distinct(
+    spark: SparkSession, base: str, name: str, columns: list[str] | None = None, *, check: bool = False
+) -> DataFrame:
+    """Read a landed table and keep one row per row key (copies of a landed row count once).
+
+    ``columns`` names the ones needed, the row key among them, so that no others are shuffled.
+    """
+    table = read_table(spark, base, name, check=check)
+    return copies_once(table.select(*columns) if columns else table)
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
