@@ -73,6 +73,7 @@ PREDICTIONS = _schema(
     "prediction_id bigint, run_id string, task string, device_id string, sample_id bigint, "
     "ts timestamp, label int, scores array<float>"
 )
+VOICE_DETECTIONS = _schema("detection_id bigint, device_id string, stream_id bigint, ts timestamp, scores array<float>")
 MODEL_RUNS = _schema(
     "run_id string, model string, task string, precision string, n_params bigint, size_kb double, "
     "ram_kb double, latency_ms double, config string, logged_at timestamp"
@@ -92,6 +93,8 @@ SCHEMAS = {
     "audio_clips": AUDIO_CLIPS,
     "audio_frames": AUDIO_FRAMES,
     "predictions": PREDICTIONS,
+    "voice_frames": AUDIO_FRAMES,
+    "voice_detections": VOICE_DETECTIONS,
     "model_runs": MODEL_RUNS,
     "device_budgets": DEVICE_BUDGETS,
     "class_names": CLASS_NAMES,
@@ -107,4 +110,6 @@ ROW_KEYS = {
     "audio_clips": "clip_id",
     "audio_frames": "frame_id",
     "predictions": "prediction_id",
+    "voice_frames": "frame_id",
+    "voice_detections": "detection_id",
 }
