@@ -70,9 +70,10 @@ def _decode_wavs(batches):
                 with wave.open(io.BytesIO(content)) as w:
                     rate, width, channels = w.getframerate(), w.getsampwidth(), w.getnchannels()
                     raw = w.readframes(w.getnframes())
-                if width != 2:
+                if width not in (1, 2):
                     raise ValueError(f"{8 * width}-bit samples")
-                out.append((path, label, rate, 16, channels, np.frombuffer(raw, "<i2").astype(np.int16), None))
+                wide = np.frombuffer(raw, "<i2") if width == 2 else (np.frombuffer(raw, np.uint8).astype(np.int16) - 128) * 256
+                out.append((path, label, rate, 8 * width, channels, wide.astype(np.int16), None))
             except Exception as exc:  # an unreadable file becomes an error row
                 out.append((path, label, None, None, None, None, str(exc)))
         yield pd.DataFrame(out, columns=["path", "label", "sample_rate", "bit_depth", "channels", "samples", "error"])

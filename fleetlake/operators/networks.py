@@ -24,6 +24,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 from fleetlake.functions import nn
 
 ROWS_PER_SHARD = 20_000
+SHARDS_PER_MERGE = 8
+_SHARD = "n bigint, loss double, correct bigint, state binary"
 
 
 @dataclass
@@ -59,6 +61,20 @@ def _epoch_fn(spec, input_shape, blob: bytes, lr: float, batch: int, seed: int,
     return run
 
 
+def _merge_shards(batches):
+    """One row for the shards of a task: their models and moments averaged by row count."""
+    total, states, sums, steps = 0, None, np.zeros(2), 0
+    for pdf in batches:
+        for n, loss, correct, blob in pdf[["n", "loss", "correct", "state"]].itertuples(index=False):
+            state = nn.from_bytes(blob)
+            weighted = [a.astype(np.float64) * n for a in state[:-1]]
+            states = weighted if states is None else [a + b for a, b in zip(states, weighted)]
+            total, sums, steps = total + n, sums + (loss, correct), max(steps, state[-1][0])
+    if total:
+        blob = nn.to_bytes([(a / total).astype(np.float32) for a in states] + [np.array([steps], dtype=np.float64)])
+        yield pd.DataFrame({"n": [total], "loss": [sums[0]], "correct": [int(sums[1])], "state": [blob]})
+
+
 def train_network(
     data: DataFrame,
     x: Column,
@@ -76,8 +92,8 @@ def train_network(
 ) -> Network:
     """Train ``spec`` on rows (x: flat float array, y: class id) by synchronous model averaging.
 
-    Only the model (parameters and Adam moments) and one summary row per shard cross the
-    driver each epoch. ``init`` starts from a trained network's weights (fine-tuning).
+    The shards' models are averaged in a tree of tasks, so one row reaches the driver each epoch,
+    however many shards there are. ``init`` starts from a trained network's weights (fine-tuning).
     """
     cols = [x.cast("array<float>").alias("x"), y.cast("int").alias("y"), (weight if weight is not None else F.lit(1.0)).alias("w")]
     rows = data.select(key.alias("_key"), *cols)
@@ -93,23 +109,15 @@ def train_network(
         for epoch in range(epochs):
             blob = nn.to_bytes(params + m + v + [np.array([t], dtype=np.float64)])
             fn = _epoch_fn(spec, input_shape, blob, lr, batch, seed + epoch, weight is not None)
-            out = rows.mapInPandas(fn, "n bigint, loss double, correct bigint, state binary").collect()
-            total = sum(r["n"] for r in out)
-            k = len(params)
-            acc = None
-            steps = 0
-            for r in out:
-                st = nn.from_bytes(r["state"])
-                share = r["n"] / total
-                contrib = [a * share for a in st[: 3 * k]]
-                acc = contrib if acc is None else [a + b for a, b in zip(acc, contrib)]
-                steps = max(steps, int(st[-1][0]))
-            params = [a.astype(np.float32) for a in acc[:k]]
-            m, v = acc[k : 2 * k], acc[2 * k : 3 * k]
-            t = steps
-            history.append(
-                {"epoch": epoch + 1, "loss": sum(r["loss"] for r in out) / total, "accuracy": sum(r["correct"] for r in out) / total}
-            )
+            out, parts = rows.mapInPandas(fn, _SHARD), shards
+            while parts > 1:
+                parts = math.ceil(parts / SHARDS_PER_MERGE)
+                out = out.repartition(parts).mapInPandas(_merge_shards, _SHARD)
+            done = out.first()
+            state, k = nn.from_bytes(done["state"]), len(params)
+            params = [a.astype(np.float32) for a in state[:k]]
+            m, v, t = state[k : 2 * k], state[2 * k : 3 * k], int(state[-1][0])
+            history.append({"epoch": epoch + 1, "loss": done["loss"] / done["n"], "accuracy": done["correct"] / done["n"]})
     finally:
         rows.unpersist()
     return Network(spec, tuple(input_shape), params, history)

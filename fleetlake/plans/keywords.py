@@ -34,6 +34,23 @@ def run_read_audio_clips(spark: SparkSession, base: str) -> DataFrame:
     return cp.read_audio_clips(raw)
 
 
+def load_wav_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """A folder of WAV files, one folder for each label, as clips named by their files.
+
+    Unreadable files are listed with the reason beside the result of the run.
+    """
+    out = run_dir(spark, "wav_folder")
+    cp.read_wav_folder(spark, root).write.parquet(out + "/files")
+    files = spark.read.parquet(out + "/files")
+    files.where("error IS NOT NULL").select("path", "error").write.parquet(out + "/unreadable")
+    return files.select(
+        F.regexp_extract("path", r"([0-9]+)\.wav$", 1).cast("bigint").alias("clip_id"),
+        "label",
+        F.when(F.col("error").isNull(), "ok").otherwise("unreadable").alias("status"),
+        "sample_rate", "channels", "bit_depth", "samples",
+    )
+
+
 def run_validate_clips(spark: SparkSession, base: str) -> DataFrame:
     """Flag clips; quarantine those that are not ok."""
     rows = cp.validate_clips(read_table(spark, base, "audio_clips")).select("clip_id", "issues", "ok").distinct()
