@@ -69,12 +69,3 @@ def hash_bucket(seed: Column | int, key: Column) -> Column:
     seed_col = seed if isinstance(seed, Column) else F.lit(seed)
     digest = F.md5(F.concat(seed_col.cast("string"), F.lit(":"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-
-
-def bounded_broadcast(df, max_rows: int = 100_000):
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Lookup tables (class dictionaries, budgets, subscriptions) are small by nature, but their
-    size is checked rather than assumed; a larger one falls back to a shuffled join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

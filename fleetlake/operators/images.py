@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,14 +122,10 @@ def encode_image_messages(frames: DataFrame) -> DataFrame:
     )
 
 
-def class_centroids(labelled: DataFrame, dim: int = INPUT_SIZE) -> DataFrame:
-    """Mean vector of each label (partial sums per position, then one row per label)."""
-    per_pos = labelled.select("label", F.posexplode("values").alias("pos", "v")).groupBy("label", "pos").agg(
-        F.avg("v").alias("m")
-    )
-    return per_pos.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("_c")).select(
-        "label", F.transform("_c", lambda s: s["m"]).alias("centroid")
-    )
+def class_centroids(labelled: DataFrame) -> DataFrame:
+    """Mean vector of each label, summed as vectors: one row per label leaves each task."""
+    means = labelled.groupBy("label").agg(Summarizer.mean(array_to_vector("values")).alias("_c"))
+    return means.select("label", vector_to_array("_c").alias("centroid"))
 
 
 def _distance(a, b):
@@ -147,9 +144,9 @@ def class_separability(labelled: DataFrame) -> DataFrame:
     Centroids (classes x dimensions values, checked against ``MAX_CLASSES``) are the only thing
     that reaches the driver; they return as a literal for the per-image distances.
     """
-    cents = class_centroids(labelled).collect()
-    if len(cents) > MAX_CLASSES:
+    if labelled.select("label").distinct().limit(MAX_CLASSES + 1).count() > MAX_CLASSES:
         raise ValueError("too many classes to hold their centroids")
+    cents = class_centroids(labelled).collect()
     labels = [r["label"] for r in cents]
     lit_cents = {r["label"]: F.array(*[F.lit(float(v)) for v in r["centroid"]]) for r in cents}
     own = F.col("label")
@@ -188,14 +185,9 @@ def project_features(normalized: DataFrame, k: int = 3):
     vec = normalized.select("image_id", array_to_vector("values").alias("v"))
     model = PCA(k=k, inputCol="v", outputCol="coords").fit(vec)
     shares = [float(x) for x in model.explainedVariance.toArray()]
-    # Total variance: the sum of per-position population variances (one partial aggregate).
-    total = (
-        normalized.select(F.posexplode("values").alias("pos", "x"))
-        .groupBy("pos")
-        .agg(F.var_pop("x").alias("var"))
-        .agg(F.sum("var"))
-        .first()[0]
-    )
+    # Total variance: the sum of per-position population variances, from one vector of sample variances.
+    seen = vec.agg(Summarizer.variance(F.col("v")).alias("var"), F.count(F.lit(1)).alias("n")).first()
+    total = float(seen["var"].toArray().sum()) * (seen["n"] - 1) / seen["n"]
     spark = normalized.sparkSession
     comps = spark.createDataFrame(
         [(i + 1, s * total, s) for i, s in enumerate(shares)], "component int, variance double, share double"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import bounded_broadcast, copies_once, utc_day_start
+from fleetlake.functions.common import copies_once, utc_day_start
 from fleetlake.operators.predictions import top_class_cols
 
 
@@ -176,7 +176,7 @@ def select_deployable(run_log: DataFrame, budgets: DataFrame, tasks: list[str] =
     """Per device class and task, the most accurate run within the class's limits (ties:
     smaller size, then smaller run_id); nulls where no run fits."""
     grid = budgets.withColumn("task", F.explode(F.array(*[F.lit(t) for t in tasks])))
-    runs = bounded_broadcast(run_log.where(F.col("accuracy").isNotNull()))
+    runs = run_log.where(F.col("accuracy").isNotNull())
     fits = (
         (F.col("size_kb") <= F.col("max_size_kb"))
         & F.col("ram_kb").isNotNull()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.common import bounded_broadcast, copies_once
+from fleetlake.functions.common import copies_once
 
 
 def top_class_cols(scores):
@@ -40,7 +40,7 @@ def scored(predictions: DataFrame) -> DataFrame:
 
 def attach_class_names(top: DataFrame, class_names: DataFrame) -> DataFrame:
     """Class name of each predicted (task, class_id); null when there is none."""
-    names = bounded_broadcast(class_names.dropDuplicates(["task", "class_id"]))
+    names = class_names.dropDuplicates(["task", "class_id"])
     return top.join(names, ["task", "class_id"], "left").select("prediction_id", "task", "class_id", "class_name")
 
 
@@ -61,7 +61,7 @@ def compare_with_truth(predictions: DataFrame) -> DataFrame:
 def prediction_commands(predictions: DataFrame, class_names: DataFrame, min_conf: float = 0.0) -> DataFrame:
     """Device commands from predictions: alarm 1 / keyword 'enable' give ON, alarm 0 / keyword
     'disable' give OFF; other classes, low confidence and missing top classes give none."""
-    names = bounded_broadcast(class_names.dropDuplicates(["task", "class_id"]))
+    names = class_names.dropDuplicates(["task", "class_id"])
     s = scored(predictions).where(F.col("class_id").isNotNull() & (F.col("confidence") >= F.lit(float(min_conf))))
     s = s.join(names, ["task", "class_id"], "left")
     command = (

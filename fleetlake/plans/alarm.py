@@ -68,13 +68,14 @@ _MODELS: dict[tuple, PipelineModel] = {}
 
 def alarm_model(spark: SparkSession, base: str, kind: str) -> PipelineModel:
     """The fitted alarm pipeline of ``kind`` for the tables in ``base``, saved under the job's
-    output folder (fitted once per process)."""
+    output folder and loaded from there (fitted once per process)."""
     key = (kind, content_key(spark, f"{base}/sensor_readings.parquet"))
     if key not in _MODELS:
         data = labelled_split(spark, base).where("split = 'train'")
         model = md.fit_alarm_model(data, kind)
-        model.write().overwrite().save(run_dir(spark, f"alarm_models/{kind}"))
-        _MODELS[key] = model
+        path = run_dir(spark, f"alarm_models/{kind}")
+        model.write().overwrite().save(path)
+        _MODELS[key] = PipelineModel.load(path)
     return _MODELS[key]
 
 

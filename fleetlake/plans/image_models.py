@@ -77,8 +77,10 @@ def run_train_image_cnn(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_predict_network(spark: SparkSession, base: str) -> DataFrame:
-    """Forward pass of the trained image network over every valid frame's model input."""
-    net = image_network(spark, base, "mlp_prepared")
+    """Forward pass of the saved image network over every valid frame's model input."""
+    path = run_dir(spark, "predict_network") + "/weights"
+    nw.save_network(spark, image_network(spark, base, "mlp_prepared"), path)
+    net = nw.load_network(spark, path)
     rows = prepared(spark, base)
     return rows.select("image_id", nw.probabilities_udf(net)("x").alias("scores"))
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
+from fleetlake.sources.files import list_names
+
 OUTPUT_CONF = "fleetlake.output.dir"
 # Session-level record of the folder picked for a local session that was started without one.
 _LOCAL_SHARED_CONF = "fleetlake.local.shared.dir"
@@ -59,5 +62,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A folder of its own for one run of ``job``, so that no run touches another's tables."""
-    return f"{output_dir(spark, job)}/{uuid.uuid4().hex}"
+    """A folder of its own for one run of ``job``, so that no run touches another's tables.
+
+    Names begin with the time in milliseconds, so the latest run comes last by name.
+    """
+    return f"{output_dir(spark, job)}/{time.time_ns() // 1_000_000:015d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_run(spark: SparkSession, job: str) -> str:
+    """Folder of the latest run of ``job`` that has written anything."""
+    folder = output_dir(spark, job)
+    runs = list_names(spark, folder)
+    if not runs:
+        raise FileNotFoundError(f"no run of {job} in {folder}")
+    return f"{folder}/{max(runs)}"

@@ -4,7 +4,7 @@ device-style rescoring, and the laws of the model-driven decision loop."""
 from pyspark.sql import functions as F
 
 from fleetlake.plans import alarm, image_models, images
-from fleetlake.session import output_dir
+from fleetlake.session import latest_run
 
 
 def _accuracy(df, truth, pred="prediction"):
@@ -29,7 +29,7 @@ def test_alarm_models_beat_the_majority_class(spark, data_dir):
 def test_exported_parameters_rescore_like_the_pipeline(spark, data_dir):
     params = alarm.run_audit_linear_export(spark, data_dir)
     assert [r.pos for r in params.orderBy("pos").collect()] == list(range(12))
-    report = spark.read.parquet(output_dir(spark, "audit_linear_export") + "/report").first()
+    report = spark.read.parquet(latest_run(spark, "audit_linear_export") + "/report").first()
     assert report["differing"] <= 0.001 * report["rows"]
 
 
@@ -57,7 +57,7 @@ def test_image_networks_reach_ninety_percent(spark, large_dir):
 
 def test_image_classification_job(spark, large_dir):
     out = image_models.run_image_classification_job(spark, large_dir)
-    stored = spark.read.parquet(output_dir(spark, "image_classification_job") + "/predictions")
+    stored = spark.read.parquet(latest_run(spark, "image_classification_job") + "/predictions")
     acc, n = _accuracy(stored.where("split = 'test' AND label IS NOT NULL"), "label", "class_id")
     assert n > 0 and acc >= 0.9
     assert out.where((F.col("confidence") < 0) | (F.col("confidence") > 1) | F.col("class_name").isNull()).count() == 0
