@@ -74,6 +74,9 @@ PREDICTIONS = _schema(
     "ts timestamp, label int, scores array<float>"
 )
 VOICE_DETECTIONS = _schema("detection_id bigint, device_id string, stream_id bigint, ts timestamp, scores array<float>")
+VOICE_TAKES = _schema(
+    "take_id bigint, speaker_id string, label string, setting string, recorded_at timestamp, samples array<smallint>"
+)
 MODEL_RUNS = _schema(
     "run_id string, model string, task string, precision string, n_params bigint, size_kb double, "
     "ram_kb double, latency_ms double, config string, logged_at timestamp"
@@ -95,6 +98,7 @@ SCHEMAS = {
     "predictions": PREDICTIONS,
     "voice_frames": AUDIO_FRAMES,
     "voice_detections": VOICE_DETECTIONS,
+    "voice_takes": VOICE_TAKES,
     "model_runs": MODEL_RUNS,
     "device_budgets": DEVICE_BUDGETS,
     "class_names": CLASS_NAMES,
@@ -112,4 +116,5 @@ ROW_KEYS = {
     "predictions": "prediction_id",
     "voice_frames": "frame_id",
     "voice_detections": "detection_id",
+    "voice_takes": "take_id",
 }
