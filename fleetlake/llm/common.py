@@ -27,6 +27,20 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
+_SHARED: dict[str, object] = {}
+
+
+def shared_by_tasks(job: str, make: Callable[[], object]) -> object:
+    """What the tasks of one job share in a Python worker, such as words seen before.
+
+    The next job's takes its place, so a worker never holds the memory of several jobs.
+    """
+    if job not in _SHARED:
+        _SHARED.clear()
+        _SHARED[job] = make()
+    return _SHARED[job]
+
+
 def map_texts(
     docs: DataFrame,
     keep: list[str],

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import RunTables, read_table, whole_text
+from fleetlake.llm.common import RunTables, read_table, shared_by_tasks, whole_text
 
 WINDOW = 5
 LEAST_SHARE = 0.8
@@ -35,7 +35,7 @@ TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD, _CAPITAL, _NUMBER, _UNIT, _MARK = range(5)
 #: Distinct words whose hash and kind a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 def _hash(word: str) -> int:
@@ -177,7 +177,7 @@ _FOUND = {"item_id": "bigint", "share": "double", "changed_slots": "int"}
 
 def _searcher(questions: Questions):
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates()
+        templates = shared_by_tasks("templates", Templates)
         for batch in rows:
             doc_rows, found = [], []
             for start in range(0, len(batch), 256):

@@ -10,22 +10,23 @@ words' probability.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import fold, map_texts, read_table
+from fleetlake.llm.common import fold, map_texts, read_table, shared_by_tasks
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 FEATURE_BITS = 17
 #: Distinct words whose scores a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 #: Words of one step of the chain's blocks, and characters read together.
 BLOCK_WORDS = 64
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 1_500_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -270,7 +271,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(docs, ["doc_id"], "lang_pred string, score double", _lazily(model, Labeller.documents))
 
 
-def with_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
     """The documents, all columns, that are in a language the model knows.
 
     Documents without letters go, and those of which no language has ``least_score`` of the words. A
@@ -297,14 +298,8 @@ def language_runs(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _lazily(model: LanguageModel, method):
-    made = []
-
-    def apply(texts: list[str]) -> dict[str, list]:
-        if not made:
-            made.append(Labeller(model))
-        return method(made[0], texts)
-
-    return apply
+    job = f"language {uuid.uuid4()}"
+    return lambda texts: method(shared_by_tasks(job, lambda: Labeller(model)), texts)
 
 
 def run_language(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import RunTables, map_texts, read_table, whole_text
+from fleetlake.llm.common import RunTables, map_texts, read_table, shared_by_tasks, whole_text
 
 BANDS, ROWS = 48, 6
 REGISTERS = BANDS * ROWS
@@ -66,12 +66,14 @@ def accidental(sizes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _describe(texts: list[str]) -> dict[str, list]:
-    sets = [shingle_set(text) for text in texts]
-    return {
-        "n_shingles": [len(s) for s in sets],
-        "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-        "sketch": [sketch(s).tobytes() if len(s) else None for s in sets],
-    }
+    shared_by_tasks("near duplicates", dict)  # frees what an earlier job has left
+    found = {"n_shingles": [], "digest": [], "sketch": []}
+    for text in texts:
+        shingles = shingle_set(text)
+        found["n_shingles"].append(len(shingles))
+        found["digest"].append(xxhash.xxh3_128_digest(shingles.tobytes()))
+        found["sketch"].append(sketch(shingles).tobytes() if len(shingles) else None)
+    return found
 
 
 def _bands(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ Segments are rows of a Parquet table, which Spark writes to and reads from any s
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
@@ -26,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import read_table, whole_text
+from fleetlake.llm.common import read_table, shared_by_tasks, whole_text
 from fleetlake.session import run_dir
 
 END_OF_TEXT = 2
@@ -183,11 +182,10 @@ class TextEncoder:
         return list(map(self.known.__getitem__, pieces))
 
 
-@functools.lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this Python process; later tasks find its pieces already known."""
+    """The encoder of this Python worker; later tasks find its pieces already known."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(path)
+    return shared_by_tasks(f"tokens {path}", lambda: TextEncoder(path))
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
