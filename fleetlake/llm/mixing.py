@@ -24,7 +24,7 @@ TARGETS = {
 MAX_EPOCHS = 4
 SEED = 17
 #: Documents of a leaf's last epoch that are put in order together.
-BUCKET_DOCS = 10_000
+BUCKET_DOCS = 1_000
 
 
 def domain_of(text: Column) -> Column:
