@@ -4,7 +4,9 @@ Questions and documents are brought to templates: a number becomes the placehold
 behind a number <unit>, and a capitalised word inside a sentence <name>. Windows of five template
 words are joined by hash. A document holds a question if it has at least 80 % of the question's
 windows and the slots agree: wherever a value of the question stands again, the document, too, must
-repeat the value it has put in its place.
+repeat the value it has put in its place. As capitals tell names only in ordinary writing, lower-cased
+words are compared too, with numbers and units alone as slots. Slots needn't agree where 80 % of the
+windows stand word for word.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,8 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD, _CAPITAL, _NUMBER, _UNIT, _MARK = range(5)
 #: Distinct words whose hash and kind a task remembers.
 REMEMBERED_WORDS = 300_000
+#: Texts whose words a task holds at once.
+READ_TOGETHER = 64
 
 
 def _hash(word: str) -> int:
@@ -45,14 +51,23 @@ def _hash(word: str) -> int:
 _NAME_HASH, _NUMBER_HASH, _UNIT_HASH = (np.uint64(_hash(f"<{kind}>")) for kind in ("name", "number", "unit"))
 
 
+class Form(NamedTuple):
+    """Texts as template words: for each its token's number, its hash and whether it is a slot."""
+
+    kept: np.ndarray
+    hashes: np.ndarray
+    slots: np.ndarray
+
+
 class Templates:
     """Turns texts into template words."""
 
     def __init__(self):
         self.known: dict[str, int] = {}
-        self.hashes, self.kinds = [], []
+        self.hash_table, self.kind_table, self.small_table = np.empty(0, np.uint64), np.empty(0, np.int8), np.empty(0, bool)
 
     def _learn(self, words: set[str]) -> None:
+        hashes, kinds, small = [], [], []
         for word in words:
             lower = word.lower()
             if word in ".!?:\n":
@@ -63,30 +78,44 @@ class Templates:
                 kind = _UNIT
             else:
                 kind = _CAPITAL if word[0] != lower[0] else _WORD
-            self.known[word] = len(self.hashes)
-            self.hashes.append(_hash(lower))
-            self.kinds.append(kind)
-        self.hash_table, self.kind_table = np.array(self.hashes, np.uint64), np.array(self.kinds, np.int8)
-
-    def read(self, texts: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
-        """Per text: its tokens, and for each template word its token's number, hash and whether it is a slot."""
-        tokens = [TOKEN.findall(text) for text in texts]
+            self.known[word] = len(self.known)
+            hashes.append(_hash(lower))
+            kinds.append(kind)
+            small.append(word != word.upper())
+        self.hash_table = np.concatenate([self.hash_table, np.array(hashes, np.uint64)])
+        self.kind_table = np.concatenate([self.kind_table, np.array(kinds, np.int8)])
+        self.small_table = np.concatenate([self.small_table, np.array(small, bool)])
+
+    def read(self, texts: list[str]) -> tuple[list[str], np.ndarray, Form, Form]:
+        """The tokens of all texts, where each text ends in them, and their forms with and without names as slots."""
+        found = [TOKEN.findall(text) for text in texts]
+        ends = np.cumsum([len(words) for words in found])
+        tokens = list(chain.from_iterable(found))
         if len(self.known) > REMEMBERED_WORDS:
             self.__init__()
-        if new := set().union(*tokens).difference(self.known):
+        if new := set(tokens).difference(self.known):
             self._learn(new)
-        for words in tokens:
-            places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            if not len(places):
-                yield words, places, np.empty(0, np.uint64), np.empty(0, bool)
-                continue
-            hashes, kinds = self.hash_table[places], self.kind_table[places]
-            before = np.concatenate([[_MARK], kinds[:-1]])
-            name, number = (kinds == _CAPITAL) & (before != _MARK), kinds == _NUMBER
-            unit = (kinds == _UNIT) & (before == _NUMBER)
-            hashes[name], hashes[number], hashes[unit] = _NAME_HASH, _NUMBER_HASH, _UNIT_HASH
-            kept = np.flatnonzero(kinds != _MARK)
-            yield words, kept, hashes[kept], (name | number | unit)[kept]
+        if not tokens:
+            none = Form(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))
+            return tokens, ends, none, none
+        places = np.fromiter(map(self.known.__getitem__, tokens), np.int32, len(tokens))
+        hashes, kinds = self.hash_table[places], self.kind_table[places]
+        marks = kinds == _MARK
+        opens = np.concatenate([[True], marks[:-1]])
+        opens[ends[ends < len(tokens)]] = True
+        number = kinds == _NUMBER
+        unit = (kinds == _UNIT) & ~opens
+        unit[1:] &= number[:-1]
+        hashes[number], hashes[unit] = _NUMBER_HASH, _UNIT_HASH
+        name = (kinds == _CAPITAL) & ~opens
+        # In a sentence all in capitals, they don't tell names.
+        sentences = np.flatnonzero(opens)
+        loud = ~np.logical_or.reduceat(self.small_table[places], sentences)
+        name &= ~np.repeat(loud, np.diff(sentences, append=len(tokens)))
+        kept = np.flatnonzero(~marks)
+        plain = Form(kept, hashes[kept], (number | unit)[kept])
+        hashes[name] = _NAME_HASH
+        return tokens, ends, Form(kept, hashes[kept], plain.slots | name[kept]), plain
 
 
 def window_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -99,17 +128,18 @@ def window_hashes(hashes: np.ndarray) -> np.ndarray:
     return total
 
 
-class Questions:
-    """A block of questions by the hashes of their windows."""
+class Windows:
+    """The windows of a block of questions in one form."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, questions: list[tuple[list[str], Form]]):
         self.windows: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.words: list[list[str]] = []
         self.slots: list[dict[int, str]] = []
         self.needed: list[int] = []
-        self.item_ids = [item_id for item_id, _ in items]
-        for number, (tokens, kept, hashes, slots) in enumerate(Templates().read([text for _, text in items])):
+        for number, (tokens, (kept, hashes, slots)) in enumerate(questions):
             words = [tokens[k].lower() for k in kept]
             values = {words[i] for i in np.flatnonzero(slots)}
+            self.words.append(words)
             # A name that opens a sentence is a slot too if it stands as a name elsewhere.
             self.slots.append({i: word for i, word in enumerate(words) if word in values})
             told = [i for i in range(len(kept) - WINDOW + 1) if WINDOW - slots[i : i + WINDOW].sum() >= FEWEST_WORDS]
@@ -126,30 +156,59 @@ class Questions:
         self.maybe = np.zeros(1 << self.bits, bool)
         self.maybe[np.array(list(self.windows), np.uint64) >> np.uint64(64 - self.bits)] = True
 
-    def search(self, tokens: list[str], kept: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, float, int]]:
-        """Item, share of its windows and number of changed slots for each question that a text holds."""
-        found = window_hashes(hashes)
+    def search(self, tokens: list[str], ends: np.ndarray, form: Form) -> Iterator[tuple[int, int, float, int]]:
+        """Text, question, share of its windows and number of changed slots for each question that a text holds."""
+        found = window_hashes(form.hashes)
+        hits = np.flatnonzero(self.maybe[found >> np.uint64(64 - self.bits)])
+        text_of = np.searchsorted(ends, form.kept[hits], side="right")
+        whole = text_of == np.searchsorted(ends, form.kept[hits + WINDOW - 1], side="right")
         places = defaultdict(lambda: defaultdict(list))
-        for at in np.flatnonzero(self.maybe[found >> np.uint64(64 - self.bits)]):
+        for at, text in zip(hits[whole].tolist(), text_of[whole].tolist(), strict=True):
             for number, i in self.windows.get(int(found[at]), ()):
-                places[number][i].append(int(at))
-        for number, matched in places.items():
+                places[text, number][i].append(at)
+        for (text, number), matched in places.items():
             if (share := len(matched) / self.needed[number]) < LEAST_SHARE:
                 continue
+            begin, end = np.searchsorted(form.kept, [ends[text - 1] if text else 0, ends[text]])
             # The text may hold the question more than once; slots are compared where most of it lines up.
             shifts = Counter(at - i for i, all_at in matched.items() for at in all_at)
-            if (changed := min(self._changed(number, s, tokens, kept) for s, n in shifts.items() if n == max(shifts.values()))) < np.inf:
-                yield self.item_ids[number], share, int(changed)
+            read = lambda at: tokens[form.kept[at]].lower() if begin <= at < end else None
+            changed = min(self._changed(number, s, read) for s, n in shifts.items() if n == max(shifts.values()))
+            if changed < np.inf or self._literal(number, matched, read) >= LEAST_SHARE * self.needed[number]:
+                yield text, number, share, int(changed) if changed < np.inf else 1
+
+    def _literal(self, number: int, matched: dict[int, list[int]], read) -> int:
+        """Number of the question's windows that the text has word for word."""
+        words = self.words[number]
+        return sum(any(all(read(at + k) == words[i + k] for k in range(WINDOW)) for at in all_at) for i, all_at in matched.items())
 
-    def _changed(self, number: int, shift: int, tokens: list[str], kept: np.ndarray) -> float:
+    def _changed(self, number: int, shift: int, read) -> float:
         """Number of question values that the text replaces; infinite if it isn't consistent about one."""
         put: dict[str, str] = {}
         for i, value in self.slots[number].items():
-            if 0 <= i + shift < len(kept) and put.setdefault(value, new := tokens[kept[i + shift]].lower()) != new:
+            if (new := read(i + shift)) is not None and put.setdefault(value, new) != new:
                 return np.inf
         return sum(a != b for a, b in put.items())
 
 
+class Questions:
+    """A block of questions, to be found by their templates or, in any case of letters, by their words."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.item_ids = [item_id for item_id, _ in items]
+        read = [Templates().read([text]) for _, text in items]
+        self.forms = [Windows([(tokens, forms[k]) for tokens, _, *forms in read]) for k in (0, 1)]
+
+    def search(self, tokens: list[str], ends: np.ndarray, *forms: Form) -> Iterator[tuple[int, tuple[int, float, int]]]:
+        """Each text that holds a question, with the item, the share of its windows and the number of changed slots."""
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for windows, form in zip(self.forms, forms, strict=True):
+            for text, number, share, changed in windows.search(tokens, ends, form):
+                best[text, number] = max(best.get((text, number), (0.0, 0)), (share, -changed))
+        for (text, number), (share, unchanged) in sorted(best.items()):
+            yield text, (self.item_ids[number], share, -unchanged)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Pairs of a document and a benchmark question that it holds.
 
@@ -180,12 +239,11 @@ def _searcher(questions: Questions):
         templates = shared_by_tasks("templates", Templates)
         for batch in rows:
             doc_rows, found = [], []
-            for start in range(0, len(batch), 256):
-                texts = batch.column(1).slice(start, 256).to_pylist()
-                for row, (tokens, kept, hashes, _) in enumerate(templates.read(texts), start):
-                    for match in questions.search(tokens, kept, hashes):
-                        doc_rows.append(row)
-                        found.append(match)
+            for start in range(0, len(batch), READ_TOGETHER):
+                texts = batch.column(1).slice(start, READ_TOGETHER).to_pylist()
+                for text, match in questions.search(*templates.read(texts)):
+                    doc_rows.append(start + text)
+                    found.append(match)
             columns = list(zip(*found)) or [(), (), ()]
             kinds = (pa.int64(), pa.float64(), pa.int32())
             arrays = [batch.column(0).take(pa.array(doc_rows, pa.int64()))]

@@ -25,6 +25,17 @@ def test_changed_numbers_and_names_are_found(spark, prose):
     assert _found(spark, texts, block_items=1) == [(1, 1, False), (2, 1, True)]
 
 
+def test_letters_in_any_case_are_found(spark, prose):
+    texts = [
+        (1, f"{prose(50)}. {QUESTION.upper()} {prose(50)}"),
+        (2, QUESTION.lower()),
+        (3, QUESTION.title()),
+        (4, QUESTION.upper().replace("12", "30")),
+        (5, prose(200).upper()),
+    ]
+    assert _found(spark, texts) == [(1, 1, False), (2, 1, False), (3, 1, False), (4, 1, True)]
+
+
 def test_clean_documents_stay(spark, prose):
     docs = spark.createDataFrame([(1, QUESTION, 0), (2, prose(30), 1), (None, QUESTION, 2)], "doc_id bigint, text string, item_id int")
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
