@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each class of near duplicates."""
-    return without_near_duplicates(docs)
+    """Keeps one document of each class of near duplicates: texts that share 80 % of their runs of five words."""
+    return without_near_duplicates(docs, shingle_words=5)
 
 
 def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Classes of near-duplicate documents, by HyperMinHash sketches and exact confirmation.
 
-A document is the set of its two-word shingles; two documents are linked if their sets have a Jaccard
-similarity of 0.8 or more, and a class is all that links reach. Each set is sketched by registers that
-hold the smallest value of a hash function in 16 bits, as its count of leading zeros and ten bits behind
-them. Groups of six registers are bands; linked sets share a band but for one pair in two million.
+A document is the set of its shingles, runs of two words unless another length is asked for; two
+documents are linked if their sets have a Jaccard similarity of 0.8 or more, and a class is all that
+links reach. Each set is sketched by registers that hold the smallest value of a hash function in 16
+bits, as its count of leading zeros and ten bits behind them. Groups of six registers are bands; linked
+sets share a band but for one pair in two million.
 
 Equal sets count once. The sets of a band form a star around the smallest id, and are compared in small
 units. That joins nearly all copies. Where a band still holds several classes, its sets are compared
@@ -14,6 +15,7 @@ and only links that join two classes are returned, so no step makes a row for ev
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.common import RunTables, map_texts, read_table, shared_by_tasks, whole_text
 
+#: Words of a shingle, unless another number is asked for.
+SHINGLE_WORDS = 2
 BANDS, ROWS = 48, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
@@ -38,14 +42,15 @@ _RANDOM = np.random.default_rng(8).integers(0, 2**32, (2, REGISTERS), dtype=np.u
 _FLIP, _FACTOR = _RANDOM[0], _RANDOM[1] | np.uint32(1)
 
 
-def shingle_set(text: str) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct two-word shingles; a single word is a shingle of its own."""
+def shingle_set(text: str, length: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of ``length`` words; a shorter text is one shingle."""
     words = text.encode().translate(_LOWER).split()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(words) > 1:
-        hashes = (hashes[:-1] * _ODD[0] + hashes[1:]) * _ODD[1]
-        hashes ^= hashes >> np.uint64(32)
-    return np.unique(hashes)
+    shingles = hashes[: max(1, len(words) - length + 1)]
+    for i in range(1, min(length, len(words))):
+        shingles = (shingles * _ODD[0] + hashes[i : i + len(shingles)]) * _ODD[1]
+        shingles ^= shingles >> np.uint64(32)
+    return np.unique(shingles)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -65,11 +70,11 @@ def accidental(sizes: np.ndarray, size: int) -> np.ndarray:
     return (chance(sizes[:, None]) * chance(size)).sum(axis=1) / 2**MANTISSA_BITS
 
 
-def _describe(texts: list[str]) -> dict[str, list]:
+def _describe(texts: list[str], shingle_words: int) -> dict[str, list]:
     shared_by_tasks("near duplicates", dict)  # frees what an earlier job has left
     found = {"n_shingles": [], "digest": [], "sketch": []}
     for text in texts:
-        shingles = shingle_set(text)
+        shingles = shingle_set(text, shingle_words)
         found["n_shingles"].append(len(shingles))
         found["digest"].append(xxhash.xxh3_128_digest(shingles.tobytes()))
         found["sketch"].append(sketch(shingles).tobytes() if len(shingles) else None)
@@ -102,11 +107,11 @@ class _Classes:
         return a
 
 
-def _linked(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+def _linked(rows: list[tuple], shingle_words: int) -> Iterator[tuple[int, int]]:
     """Links between different classes in one unit: rows (unit, node, class, digest, text)."""
     members = []
     for _, node, label, digest, text in rows:
-        shingles = shingle_set(text)
+        shingles = shingle_set(text, shingle_words)
         if xxhash.xxh3_128_digest(shingles.tobytes()) == digest:  # else another text under the same id
             members.append((len(shingles), node, label, shingles))
     members.sort(key=lambda m: m[:2])
@@ -132,10 +137,10 @@ def _linked(rows: list[tuple]) -> Iterator[tuple[int, int]]:
                 yield node, other
 
 
-def _unit_links(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unit_links(rows: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     cells = (row for batch in rows for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
     for _, unit in groupby(cells, key=lambda row: row[0]):
-        if links := list(_linked(list(unit))):
+        if links := list(_linked(list(unit), shingle_words)):
             a, b = zip(*links, strict=True)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -161,8 +166,8 @@ def components(edges: DataFrame, keep) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).unionByName(roots)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Class of each document by its text.
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Class of each document by its text, compared by shingles of ``shingle_words`` words.
 
     Returns one row per input row: doc_id; n_shingles, the size of its set; component_id, the smallest
     doc_id in its class; and kept, whether it is that document. Texts are split at ASCII white space and
@@ -172,7 +177,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     tables = RunTables(docs.sparkSession, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    described = tables.keep(map_texts(texts, ["doc_id"], "n_shingles bigint, digest binary, sketch binary", _describe))
+    describe = partial(_describe, shingle_words=shingle_words)
+    described = tables.keep(map_texts(texts, ["doc_id"], "n_shingles bigint, digest binary, sketch binary", describe))
     filled = described.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = tables.keep(filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch")))
 
@@ -187,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     units = spokes.join(counts, "centre").select(F.xxhash64("centre", part).alias("unit"), "node")
     hubs = counts.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "centre")
     units = units.unionByName(hubs.select(F.xxhash64("centre", "part").alias("unit"), F.col("centre").alias("node")))
-    links = tables.keep(_link(texts, units.withColumn("class", F.col("node")), names))
+    links = tables.keep(_link(texts, units.withColumn("class", F.col("node")), names, shingle_words))
     classes = components(links, tables.keep)
 
     # Bands of three sets or more that hold several classes may have links away from their centre.
@@ -202,7 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     paired = members.join(blocks, "zone").select("node", "class", "zone", own.alias("own"), other.alias("other"))
     unit = F.xxhash64("zone", F.least("own", "other"), F.greatest("own", "other"))
-    more = tables.keep(_link(texts, paired.select("node", "class", unit.alias("unit")), names))
+    more = tables.keep(_link(texts, paired.select("node", "class", unit.alias("unit")), names, shingle_words))
     classes = components(links.unionByName(more), tables.keep)
 
     ids = sets.select("digest", "node").join(classes, "node", "left")
@@ -214,11 +220,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _link(texts: DataFrame, units: DataFrame, names: DataFrame) -> DataFrame:
+def _link(texts: DataFrame, units: DataFrame, names: DataFrame, shingle_words: int) -> DataFrame:
     """Links (a, b) between the classes of each unit, from rows (unit, node, class)."""
     rows = units.join(names, "node").join(texts, F.col("node") == F.col("doc_id"))
     rows = rows.select("unit", "node", "class", "digest", whole_text(F.col("text")).alias("text"))
-    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(_unit_links, "a bigint, b bigint")
+    links = partial(_unit_links, shingle_words=shingle_words)
+    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(links, "a bigint, b bigint")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,13 +233,13 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents, all columns, with one of each class kept: the one with the smallest doc_id.
 
     Rows that share an id stay or go together, copies of a row among them but once. Rows without an id
     stay.
     """
     tables = RunTables(docs.sparkSession, "near_duplicates")
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = near_duplicates(docs, shingle_words).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     named = docs.join(tables.keep(kept), F.col("doc_id") == F.col("_kept")).drop("_kept")
     return named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(F.col("doc_id").isNull()))

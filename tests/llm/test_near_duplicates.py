@@ -70,3 +70,12 @@ def test_one_of_each_class_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3, 4]
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_longer_shingles_keep_looser_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = " ".join([*words[:30], "other", *words[31:]])  # shares 57 of 61 pairs, 51 of 61 runs of five
+    loose = " ".join("other" if i in (15, 45) else word for i, word in enumerate(words))  # 55 of 63, 46 of 66
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, near), (3, loose), (4, "a b c"), (5, "A b c")], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in without_near_duplicates(docs).collect()) == [1, 4]
+    assert sorted(r.doc_id for r in without_near_duplicates(docs, shingle_words=5).collect()) == [1, 3, 4]

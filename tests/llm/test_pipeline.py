@@ -19,3 +19,10 @@ def test_odd_rows_pass(spark, small_dir):
     empty = read_table(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, small_dir).count() == 0
+
+
+def test_the_corpus_pipeline_keeps_looser_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    loose = " ".join("other" if i in (15, 45) else word for i, word in enumerate(words))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, loose)], "doc_id bigint, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
