@@ -12,8 +12,10 @@ windows stand word for word.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -36,6 +38,7 @@ UNITS = frozenset(
     "seconds min minutes h hours days weeks months years mph kmh percent euros dollars cents usd eur degrees".split()
 )
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]")
+MARKS = frozenset(".!?:\n")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD, _CAPITAL, _NUMBER, _UNIT, _MARK = range(5)
 #: Distinct words whose hash and kind a task remembers.
@@ -70,7 +73,7 @@ class Templates:
         hashes, kinds, small = [], [], []
         for word in words:
             lower = word.lower()
-            if word in ".!?:\n":
+            if word in MARKS:
                 kind = _MARK
             elif word[0].isdigit():
                 kind = _NUMBER
@@ -115,7 +118,15 @@ class Templates:
         kept = np.flatnonzero(~marks)
         plain = Form(kept, hashes[kept], (number | unit)[kept])
         hashes[name] = _NAME_HASH
-        return tokens, ends, Form(kept, hashes[kept], plain.slots | name[kept]), plain
+        # Names of several words are one slot.
+        firsts = np.flatnonzero(~marks & ~(name & np.concatenate([[False], name[:-1]])))
+        return tokens, ends, Form(firsts, hashes[firsts], (name | number | unit)[firsts]), plain
+
+
+def value_at(tokens: list[str], kept: np.ndarray, at: int) -> tuple[str, ...]:
+    """What stands in the place of a template word: one word, or all words of a name."""
+    end = kept[at + 1] if at + 1 < len(kept) else len(tokens)
+    return tuple(word.lower() for word in tokens[kept[at] : end] if word not in MARKS)
 
 
 def window_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -133,15 +144,18 @@ class Windows:
 
     def __init__(self, questions: list[tuple[list[str], Form]]):
         self.windows: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self.words: list[list[str]] = []
-        self.slots: list[dict[int, str]] = []
+        self.words: list[list[tuple[str, ...]]] = []
+        #: By value, the places where a question has it: as a slot, and as a name that opens a sentence.
+        self.values: list[dict[tuple[str, ...], tuple[list[int], list[int]]]] = []
         self.needed: list[int] = []
         for number, (tokens, (kept, hashes, slots)) in enumerate(questions):
-            words = [tokens[k].lower() for k in kept]
-            values = {words[i] for i in np.flatnonzero(slots)}
+            words = [value_at(tokens, kept, i) for i in range(len(kept))]
+            values = {words[i]: ([], []) for i in np.flatnonzero(slots)}
+            for i, word in enumerate(words):
+                if word in values:
+                    values[word][0 if slots[i] else 1].append(i)
             self.words.append(words)
-            # A name that opens a sentence is a slot too if it stands as a name elsewhere.
-            self.slots.append({i: word for i, word in enumerate(words) if word in values})
+            self.values.append(values)
             told = [i for i in range(len(kept) - WINDOW + 1) if WINDOW - slots[i : i + WINDOW].sum() >= FEWEST_WORDS]
             self.needed.append(len(told))
             found = window_hashes(hashes)
@@ -169,26 +183,56 @@ class Windows:
         for (text, number), matched in places.items():
             if (share := len(matched) / self.needed[number]) < LEAST_SHARE:
                 continue
-            begin, end = np.searchsorted(form.kept, [ends[text - 1] if text else 0, ends[text]])
-            # The text may hold the question more than once; slots are compared where most of it lines up.
-            shifts = Counter(at - i for i, all_at in matched.items() for at in all_at)
-            read = lambda at: tokens[form.kept[at]].lower() if begin <= at < end else None
-            changed = min(self._changed(number, s, read) for s, n in shifts.items() if n == max(shifts.values()))
-            if changed < np.inf or self._literal(number, matched, read) >= LEAST_SHARE * self.needed[number]:
-                yield text, number, share, int(changed) if changed < np.inf else 1
+            read = partial(value_at, tokens, form.kept)
+            begin = ends[text - 1] if text else 0
+
+            def opener(at: int, begin: int = begin) -> tuple[str, ...]:
+                """The word at a place if it may be a name that opens a sentence."""
+                token = form.kept[at] if at >= 0 else -1
+                opens = token >= begin and (token == begin or tokens[token - 1] in MARKS)
+                return read(at) if opens and tokens[token][0].isupper() else ()
+
+            changed, agree = self._compare(number, matched, read, opener)
+            if agree or self._literal(number, matched, read) >= LEAST_SHARE * self.needed[number]:
+                yield text, number, share, changed
 
     def _literal(self, number: int, matched: dict[int, list[int]], read) -> int:
         """Number of the question's windows that the text has word for word."""
         words = self.words[number]
         return sum(any(all(read(at + k) == words[i + k] for k in range(WINDOW)) for at in all_at) for i, all_at in matched.items())
 
-    def _changed(self, number: int, shift: int, read) -> float:
-        """Number of question values that the text replaces; infinite if it isn't consistent about one."""
-        put: dict[str, str] = {}
-        for i, value in self.slots[number].items():
-            if (new := read(i + shift)) is not None and put.setdefault(value, new) != new:
-                return np.inf
-        return sum(a != b for a, b in put.items())
+    def _compare(self, number: int, matched: dict[int, list[int]], read, opener) -> tuple[int, bool]:
+        """Number of question values that the text replaces, and whether it is consistent about them.
+
+        Words may be added or missing, so each matched window is taken where it stands. The text may hold
+        the question more than once; the place that agrees best counts.
+        """
+        shifts = Counter(at - i for i, all_at in matched.items() for at in all_at)
+        best = (True, len(self.values[number]) + 1)
+        for shift, _ in shifts.most_common():
+            placed = {i: _nearest(all_at, i + shift) for i, all_at in matched.items()}
+            close = {i: at for i, at in placed.items() if abs(at - i - shift) <= len(self.words[number])}
+            if len(close) >= LEAST_SHARE * self.needed[number]:
+                placed = close
+            disagree, changed = False, 0
+            for value, (slots, openers) in self.values[number].items():
+                put = [{w for k in range(WINDOW) if i - k in placed for w in read(placed[i - k] + k)} for i in slots + openers]
+                # A changed name that opens a sentence is in no matched window, but right before one.
+                put += [set(opener(placed[i + 1] - 1)) for i in openers if i + 1 in placed]
+                put = [words for words in put if words]
+                common = set.intersection(*put) if put else set(value)
+                disagree |= not common
+                changed += not common.issuperset(value)
+            best = min(best, (disagree, changed))
+            if best == (False, 0):
+                break
+        return best[1], not best[0]
+
+
+def _nearest(places: list[int], to: int) -> int:
+    """The nearest of sorted places."""
+    at = bisect_left(places, to)
+    return min(places[max(0, at - 1) : at + 1], key=lambda place: abs(place - to))
 
 
 class Questions:

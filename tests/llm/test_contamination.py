@@ -36,6 +36,22 @@ def test_letters_in_any_case_are_found(spark, prose):
     assert _found(spark, texts) == [(1, 1, False), (2, 1, False), (3, 1, False), (4, 1, True)]
 
 
+def test_added_words_and_longer_names_keep_slots_in_line(spark, prose):
+    changed = "Maria has 30 apples and gives 7 apples to Tom. How many apples does Maria still have?"
+    long = f"{prose(40)}. {changed}"
+    items = spark.createDataFrame([(1, long)], "item_id bigint, text string")
+    texts = [
+        (1, long.replace("and gives", "and then gives")),
+        (2, long.replace("many apples", "apples")),
+        (3, long.replace("Maria", "Mary Ann").replace("30", "12")),
+        (4, f"{prose(60)}. {long.replace('and gives', 'and then gives')} {prose(60)}"),
+        (5, long.replace("and gives", "and then gives").replace("Maria", "Eva").replace("30", "44").replace("Tom", "Bo")),
+        (6, prose(90)),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in contaminated(docs, items).collect()) == [1, 2, 3, 4, 5]
+
+
 def test_clean_documents_stay(spark, prose):
     docs = spark.createDataFrame([(1, QUESTION, 0), (2, prose(30), 1), (None, QUESTION, 2)], "doc_id bigint, text string, item_id int")
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
