@@ -21,6 +21,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str] | None:
     return [st.getPath().getName() for st in fs.listStatus(path)]
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all files under ``folder``, relative to it; none when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    start = fs.getFileStatus(root).getPath().toUri().getPath().rstrip("/") + "/"
+    found, paths = fs.listFiles(root, True), []
+    while found.hasNext():
+        paths.append(found.next().getPath().toUri().getPath().removeprefix(start))
+    return paths
+
+
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Removes a folder that the caller has written itself in this run."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def content_key(spark: SparkSession, path: str) -> tuple:
     """Names, sizes and times of the files at ``path``: another key means other content."""
     jvm = spark.sparkContext._jvm
