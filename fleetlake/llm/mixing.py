@@ -82,11 +82,17 @@ def leaf_budgets(
 
     ``leaves`` has one row per leaf (supply, n_docs); the whole budget is ``total_share`` of all supply.
     """
+    # From the leaves up: a node can take what its weighted children can take together.
+    nodes, levels = leaves.withColumn("capacity", F.col("supply") * max_epochs), []
+    for depth in range(len(LEVELS), 0, -1):
+        if depth < len(LEVELS):
+            usable = F.sum(F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0)).alias("capacity")
+            nodes = nodes.groupBy(*LEVELS[:depth]).agg(F.sum("supply").alias("supply"), usable)
+        nodes = nodes.withColumn("weight", _weight(LEVELS[depth - 1], targets))
+        levels.append(nodes)
     budgets = leaves.agg((F.sum("supply") * total_share).alias("budget"))
-    for depth, level in enumerate(LEVELS, 1):
+    for depth, nodes in enumerate(reversed(levels), 1):
         parent, own = LEVELS[: depth - 1], LEVELS[:depth]
-        nodes = leaves.groupBy(*own).agg(F.sum("supply").alias("supply"), F.sum("n_docs").alias("n_docs"))
-        nodes = nodes.withColumn("weight", _weight(level, targets)).withColumn("capacity", F.col("supply") * max_epochs)
         nodes = nodes.join(budgets, parent) if parent else nodes.join(F.broadcast(budgets))  # one row at the root
         shared = share_budget(nodes, parent)
         budgets = shared.select(*own, F.col("granted").alias("budget"), *(["supply", "n_docs"] if own == LEVELS else []))

@@ -53,6 +53,16 @@ def test_leaves_meet_their_budgets(spark):
         assert budget - 1 <= used[leaf] <= budget + max(leaves[leaf]), leaf
 
 
+def test_children_without_weight_leave_their_parts_to_others(spark):
+    """The articles are in a language without a weight, so the notes take the whole budget."""
+    leaves = [("notes", "en", "a", 6000, 9), ("notes", "xx", "a", 500, 1), ("articles", "en", "a", 1000, 1), ("articles", "xx", "a", 9000, 1)]
+    table = spark.createDataFrame(leaves, "domain string, lang string, source string, supply bigint, n_docs bigint")
+    targets = {"domain": {"notes": 0.2, "articles": 0.8}, "lang": {"en": 1.0}}
+    plan = mixing.leaf_budgets(table, 6000 / 16_500, targets, 1).collect()
+    budgets = {(r.domain, r.lang): round(r.budget) for r in plan}
+    assert budgets == {("notes", "en"): 5000, ("notes", "xx"): 0, ("articles", "en"): 1000, ("articles", "xx"): 0}
+
+
 def test_odd_rows(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, None, None, None), (None, "", "en", "a"), (None, "", "en", "a")]
