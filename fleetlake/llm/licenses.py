@@ -4,12 +4,14 @@ Notices are found by an exact set-similarity join. A block (a line, or a paragra
 lines) matches a template if it holds at least the threshold share of the template's distinct
 words. Template words are ordered by how many documents of the corpus hold them, rarest first. A
 block that lacks all of a template's first words, its prefix, can't reach the threshold, so only
-blocks with a prefix word are looked at, and most documents have none.
+blocks with a prefix word are looked at, and most documents have none. In a block that reaches it, the
+words must also stand as close together as in the notice.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -87,35 +89,62 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, list[str]], frequency: dict[bytes, int], threshold: float):
         self.rank = {w: i for i, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
         self.by_word: dict[bytes, list[tuple[int, int]]] = {}
-        self.templates: list[tuple[str, list[bytes], int]] = []
+        #: Label, distinct words, how many of them are needed, and in how many words of a block.
+        self.templates: list[tuple[str, list[bytes], int, int]] = []
         for label, notices in templates.items():
             for notice in notices:
                 words = sorted(set(_plain(notice).split()), key=self.rank.__getitem__)
                 needed = math.ceil(threshold * len(words) - 1e-9)
                 for position in range(len(words) - needed + 1):
                     self.by_word.setdefault(words[position], []).append((len(self.templates), position))
-                self.templates.append((label, words, needed))
+                room = math.ceil(len(_plain(notice).split()) / threshold - 1e-9)
+                self.templates.append((label, words, needed, room))
 
     def join(self, block: list[bytes]) -> list[tuple[str, float]]:
         """Label and containment of the templates that the block meets.
 
         A template that lies wholly within another one met, as a licence's plain form does in a
-        variant's, isn't named beside it.
+        variant's, isn't named beside it unless it also has a place of its own.
         """
         held, found = set(block), []
         known = sorted(held.intersection(self.rank), key=self.rank.__getitem__)
         seen = set()
         for place, word in enumerate(known):
             for number, position in self.by_word.get(word, ()):
-                label, words, needed = self.templates[number]
+                label, words, needed, room = self.templates[number]
                 # From here on, neither side has more words to share than it has left.
                 if number in seen or min(len(words) - position, len(known) - place) < needed:
                     continue
                 seen.add(number)
                 shared = sum(w in held for w in words)
-                if shared >= needed:
-                    found.append((label, shared / len(words), set(words)))
-        return [(label, share) for label, share, words in found if not any(words < other for _, _, other in found)]
+                if shared >= needed and (places := _close(block, set(words), needed, room)):
+                    found.append((label, shared / len(words), set(words), places))
+        return [(label, share) for label, share, words, places in found if _stands_alone(words, places, found)]
+
+
+def _close(block: list[bytes], words: set[bytes], needed: int, room: int) -> list[tuple[int, int]]:
+    """The shortest runs of at most ``room`` words that hold ``needed`` of ``words``, by first and last place."""
+    runs, counts, start = [], Counter(), 0
+    for end, word in enumerate(block):
+        if word not in words:
+            continue
+        counts[word] += 1
+        begin = start
+        while len(counts) >= needed:
+            if block[start] in words:
+                counts[block[start]] -= 1
+                if not counts[block[start]]:
+                    del counts[block[start]]
+            start += 1
+        if start > begin and end - start + 2 <= room:
+            runs.append((start - 1, end))
+    return runs
+
+
+def _stands_alone(words: set[bytes], places: list[tuple[int, int]], found: list[tuple]) -> bool:
+    """Whether some place of a template isn't within one of a template that holds all its words."""
+    around = [place for _, _, other, taken in found if words < other for place in taken]
+    return any(not any(a <= start and end <= b for a, b in around) for start, end in places)
 
 
 def _blocks(data: bytes) -> Iterator[tuple[int, list[bytes]]]:
