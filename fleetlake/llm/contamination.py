@@ -7,6 +7,10 @@ windows and the slots agree: wherever a value of the question stands again, the
 repeat the value it has put in its place. As capitals tell names only in ordinary writing, lower-cased
 words are compared too, with numbers and units alone as slots. Slots needn't agree where 80 % of the
 windows stand word for word.
+
+Questions that are too short for a window, or hold little but numbers, have no template to tell them by.
+They are found word for word, in any case of letters, and those without a window only where they stand
+as sentences of their own.
 """
 
 from __future__ import annotations
@@ -89,8 +93,11 @@ class Templates:
         self.kind_table = np.concatenate([self.kind_table, np.array(kinds, np.int8)])
         self.small_table = np.concatenate([self.small_table, np.array(small, bool)])
 
-    def read(self, texts: list[str]) -> tuple[list[str], np.ndarray, Form, Form]:
-        """The tokens of all texts, where each text ends in them, and their forms with and without names as slots."""
+    def read(self, texts: list[str]) -> tuple[list[str], np.ndarray, Form, Form, Form]:
+        """The tokens of all texts, where each text ends in them, and their forms.
+
+        The first form has names, numbers and units as slots, the second numbers and units, the third none.
+        """
         found = [TOKEN.findall(text) for text in texts]
         ends = np.cumsum([len(words) for words in found])
         tokens = list(chain.from_iterable(found))
@@ -100,7 +107,7 @@ class Templates:
             self._learn(new)
         if not tokens:
             none = Form(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))
-            return tokens, ends, none, none
+            return tokens, ends, none, none, none
         places = np.fromiter(map(self.known.__getitem__, tokens), np.int32, len(tokens))
         hashes, kinds = self.hash_table[places], self.kind_table[places]
         marks = kinds == _MARK
@@ -109,18 +116,19 @@ class Templates:
         number = kinds == _NUMBER
         unit = (kinds == _UNIT) & ~opens
         unit[1:] &= number[:-1]
+        kept = np.flatnonzero(~marks)
+        literal = Form(kept, hashes[kept], np.zeros(len(kept), bool))
         hashes[number], hashes[unit] = _NUMBER_HASH, _UNIT_HASH
         name = (kinds == _CAPITAL) & ~opens
         # In a sentence all in capitals, they don't tell names.
         sentences = np.flatnonzero(opens)
         loud = ~np.logical_or.reduceat(self.small_table[places], sentences)
         name &= ~np.repeat(loud, np.diff(sentences, append=len(tokens)))
-        kept = np.flatnonzero(~marks)
         plain = Form(kept, hashes[kept], (number | unit)[kept])
         hashes[name] = _NAME_HASH
         # Names of several words are one slot.
         firsts = np.flatnonzero(~marks & ~(name & np.concatenate([[False], name[:-1]])))
-        return tokens, ends, Form(firsts, hashes[firsts], (name | number | unit)[firsts]), plain
+        return tokens, ends, Form(firsts, hashes[firsts], (name | number | unit)[firsts]), plain, literal
 
 
 def value_at(tokens: list[str], kept: np.ndarray, at: int) -> tuple[str, ...]:
@@ -129,11 +137,11 @@ def value_at(tokens: list[str], kept: np.ndarray, at: int) -> tuple[str, ...]:
     return tuple(word.lower() for word in tokens[kept[at] : end] if word not in MARKS)
 
 
-def window_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each run of ``WINDOW`` template words."""
-    n = max(0, len(hashes) - WINDOW + 1)
+def window_hashes(hashes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """A hash of each run of ``size`` template words."""
+    n = max(0, len(hashes) - size + 1)
     total = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
+    for i in range(size):
         total = (total ^ hashes[i : i + n]) * _MIX
         total ^= total >> np.uint64(31)
     return total
@@ -235,6 +243,35 @@ def _nearest(places: list[int], to: int) -> int:
     return min(places[max(0, at - 1) : at + 1], key=lambda place: abs(place - to))
 
 
+class Runs:
+    """Questions without a usable window, which are found as whole runs of words."""
+
+    def __init__(self, questions: dict[int, tuple[list[str], Form]]):
+        #: By the length and hash of a run's first words: its question, words, and whether it must be a sentence.
+        self.runs: dict[int, dict[int, list[tuple[int, list[str], bool]]]] = defaultdict(lambda: defaultdict(list))
+        for number, (tokens, form) in questions.items():
+            words = [tokens[at].lower() for at in form.kept]
+            if words:
+                size = min(len(words), WINDOW)
+                self.runs[size][int(window_hashes(form.hashes, size)[0])].append((number, words, len(words) < WINDOW))
+
+    def search(self, tokens: list[str], ends: np.ndarray, form: Form) -> Iterator[tuple[int, int]]:
+        """Text and question for each run found."""
+        kept = form.kept
+        for size, runs in self.runs.items():
+            found = window_hashes(form.hashes, size)
+            for at in np.flatnonzero(np.isin(found, np.array(list(runs), np.uint64))):
+                text = int(np.searchsorted(ends, kept[at], side="right"))
+                begin, end = (ends[text - 1] if text else 0), ends[text]
+                for number, words, sentence in runs[int(found[at])]:
+                    places = kept[at : at + len(words)]
+                    if len(places) < len(words) or places[-1] >= end or [tokens[i].lower() for i in places] != words:
+                        continue
+                    before, after = places[0] - 1, places[-1] + 1
+                    if not sentence or (before < begin or tokens[before] in MARKS) and (after >= end or tokens[after] in MARKS):
+                        yield text, number
+
+
 class Questions:
     """A block of questions, to be found by their templates or, in any case of letters, by their words."""
 
@@ -242,10 +279,14 @@ class Questions:
         self.item_ids = [item_id for item_id, _ in items]
         read = [Templates().read([text]) for _, text in items]
         self.forms = [Windows([(tokens, forms[k]) for tokens, _, *forms in read]) for k in (0, 1)]
+        # Where all words but the names are slots, the second form can still have windows.
+        bare = [i for i in range(len(items)) if not any(windows.needed[i] for windows in self.forms)]
+        self.runs = Runs({i: (read[i][0], read[i][-1]) for i in bare})
 
     def search(self, tokens: list[str], ends: np.ndarray, *forms: Form) -> Iterator[tuple[int, tuple[int, float, int]]]:
         """Each text that holds a question, with the item, the share of its windows and the number of changed slots."""
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+        *forms, literal = forms
+        best = {found: (1.0, 0) for found in self.runs.search(tokens, ends, literal)}
         for windows, form in zip(self.forms, forms, strict=True):
             for text, number, share, changed in windows.search(tokens, ends, form):
                 best[text, number] = max(best.get((text, number), (0.0, 0)), (share, -changed))
@@ -258,20 +299,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
 
     Returns doc_id, item_id, share (of the question's windows) and changed_slots (values replaced by
     others). Documents that hold no question have no row. Null and empty texts hold nothing, and
-    questions of fewer than five words can't be found. Repeated documents give repeated rows, repeated
+    questions without words are in no document. Repeated documents give repeated rows, repeated
     questions under one id count once.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text(F.col("text")).alias("text"))
     items = items.distinct()
     texts = docs.select(F.col("doc_id"), whole_text(F.col("text")).alias("text"))
     schema = texts.select("doc_id", *[F.lit(None).cast(t).alias(n) for n, t in _FOUND.items()]).schema
-    blocks = -(-items.count() // block_items)
+    blocks, tables = -(-items.count() // block_items), RunTables(docs.sparkSession, "contaminated")
     result = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
         questions = Questions([(r.item_id, r.text) for r in own.collect()])
         found = texts.mapInArrow(_searcher(questions), schema)
-        result = found if blocks == 1 else result.unionByName(found)
+        if blocks == 1:
+            return found
+        # Written now, so that the driver holds the questions of one block at a time.
+        result = result.unionByName(tables.keep(found))
     return result
 
 

@@ -1,3 +1,5 @@
+import random
+
 from fleetlake.llm.contamination import contaminated, without_contaminated
 
 QUESTION = "Anna has 12 apples and gives 5 apples to Ben. How many apples does Anna still have?"
@@ -52,6 +54,43 @@ def test_added_words_and_longer_names_keep_slots_in_line(spark, prose):
     assert sorted(r.doc_id for r in contaminated(docs, items).collect()) == [1, 2, 3, 4, 5]
 
 
+def test_short_questions_and_questions_of_numbers(spark, prose):
+    items = [(1, "Compute 3, 4, 5, 6, 7 and 8"), (2, "Who wrote Hamlet?"), (3, "Why?"), (4, "!?"), (5, "12")]
+    texts = [
+        (1, f"{prose(60)} compute 3, 4, 5, 6, 7 and 8 {prose(60)}"),
+        (2, f"{prose(60)}. who wrote HAMLET? {prose(60)}"),
+        (3, "Compute 3, 4, 5, 6, 7 and 9"),
+        (4, "I know who wrote Hamlet. That is why."),
+        (5, "He asked: why?"),
+        (6, "Who wrote Hamlet"),
+        (7, "Who wrote"),
+        (8, "Hamlet?"),
+        (9, "There were 12 of them"),
+        (10, "Compute 3, 4, 5, 6, 7 and"),
+        (11, "8"),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    found = contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (5, 3), (6, 2)]
+
+
+def test_word_for_word_copies_against_a_plain_search(spark):
+    """Every question that stands in a text in full is found, whatever its length and wherever it is."""
+    rng = random.Random(10)
+    words = "how many 3 4 17 apples does Anna km the Ben is of 5 kg why river stone lamp".split()
+    items = {i: " ".join(rng.choice(words) for _ in range(rng.randrange(1, 12))) for i in range(60)}
+    texts = {}
+    for i in range(500):
+        held = rng.sample(list(items), rng.randrange(3))
+        filler = lambda: " ".join(rng.choice(["cloud", "paper", "north", "Silver"]) for _ in range(rng.randrange(9)))
+        texts[i] = ". ".join([filler(), *[f"{items[k]}. {filler()}" for k in held]])
+    plain = lambda text: [s.strip().lower() for s in text.split(".")]
+    expected = {(i, k) for i, text in texts.items() for k, item in items.items() if item.lower() in plain(text)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = contaminated(docs, spark.createDataFrame(list(items.items()), "item_id bigint, text string"), 25)
+    assert expected <= {(r.doc_id, r.item_id) for r in found.collect()} and len(expected) > 300
+
+
 def test_clean_documents_stay(spark, prose):
     docs = spark.createDataFrame([(1, QUESTION, 0), (2, prose(30), 1), (None, QUESTION, 2)], "doc_id bigint, text string, item_id int")
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
