@@ -46,15 +46,12 @@ MARKS = frozenset(".!?:\n")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD, _CAPITAL, _NUMBER, _UNIT, _MARK = range(5)
 #: Distinct words whose hash and kind a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 #: Texts whose words a task holds at once.
 READ_TOGETHER = 64
 
 
-def _hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word)
-
-
+_hash = xxhash.xxh3_64_intdigest
 _NAME_HASH, _NUMBER_HASH, _UNIT_HASH = (np.uint64(_hash(f"<{kind}>")) for kind in ("name", "number", "unit"))
 
 
@@ -73,25 +70,19 @@ class Templates:
         self.known: dict[str, int] = {}
         self.hash_table, self.kind_table, self.small_table = np.empty(0, np.uint64), np.empty(0, np.int8), np.empty(0, bool)
 
-    def _learn(self, words: set[str]) -> None:
-        hashes, kinds, small = [], [], []
-        for word in words:
-            lower = word.lower()
-            if word in MARKS:
-                kind = _MARK
-            elif word[0].isdigit():
-                kind = _NUMBER
-            elif lower in UNITS:
-                kind = _UNIT
-            else:
-                kind = _CAPITAL if word[0] != lower[0] else _WORD
-            self.known[word] = len(self.known)
-            hashes.append(_hash(lower))
-            kinds.append(kind)
-            small.append(word != word.upper())
-        self.hash_table = np.concatenate([self.hash_table, np.array(hashes, np.uint64)])
+    def _learn(self, words: list[str]) -> None:
+        lower = [word.lower() for word in words]
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        kinds = [
+            _MARK if word in MARKS else _NUMBER if word[0].isdigit() else _WORD if word[0] == low[0] else _CAPITAL
+            for word, low in zip(words, lower, strict=True)
+        ]
+        kinds = [_UNIT if low in UNITS else kind for low, kind in zip(lower, kinds, strict=True)]
+        hashes = np.fromiter(map(_hash, lower), np.uint64, len(words))
+        small = np.fromiter((word != word.upper() for word in words), bool, len(words))
+        self.hash_table = np.concatenate([self.hash_table, hashes])
         self.kind_table = np.concatenate([self.kind_table, np.array(kinds, np.int8)])
-        self.small_table = np.concatenate([self.small_table, np.array(small, bool)])
+        self.small_table = np.concatenate([self.small_table, small])
 
     def read(self, texts: list[str]) -> tuple[list[str], np.ndarray, Form, Form, Form]:
         """The tokens of all texts, where each text ends in them, and their forms.
@@ -104,7 +95,7 @@ class Templates:
         if len(self.known) > REMEMBERED_WORDS:
             self.__init__()
         if new := set(tokens).difference(self.known):
-            self._learn(new)
+            self._learn(list(new))
         if not tokens:
             none = Form(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool))
             return tokens, ends, none, none, none
