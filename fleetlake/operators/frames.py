@@ -7,7 +7,7 @@ Order-dependent steps (slice offsets, previous frame, session starts) are two-le
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.common import copies_once, is_json_object, payload_text, time_bucket
@@ -141,41 +141,90 @@ def stream_stats(sizes: DataFrame, rate: int = RATE, size: int = SLICE) -> DataF
     )
 
 
+def seq_ranges(frames: DataFrame) -> DataFrame:
+    """The frame counters of each stream as ranges without a gap: stream_id, device_id, low, high.
+
+    A range ends with its block of counters, so a long stream is spread over many tasks.
+    """
+    block = F.floor(F.col("seq") / SEQ_BLOCK).alias("_block")
+    seqs = frames.groupBy("stream_id", block, "seq").agg(F.min("device_id").alias("device_id"))
+    place = F.row_number().over(Window.partitionBy("stream_id", "_block").orderBy("seq"))
+    seqs = seqs.withColumn("_run", F.col("seq") - place)
+    ends = [F.min("device_id").alias("device_id"), F.min("seq").alias("low"), F.max("seq").alias("high")]
+    return seqs.groupBy("stream_id", "_block", "_run").agg(*ends).drop("_block", "_run")
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of each stream that overlap or follow each other made one."""
+    order = Window.partitionBy("stream_id").orderBy("low", "high")
+    before = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("low") > before + 1, F.lit(True)).cast("int")
+    ranges = ranges.withColumn("_begins", begins).withColumn("_range", F.sum("_begins").over(order))
+    ends = [F.min("device_id").alias("device_id"), F.min("low").alias("low"), F.max("high").alias("high")]
+    return ranges.groupBy("stream_id", "_range").agg(*ends).drop("_range")
+
+
+def loss_of_ranges(ranges: DataFrame) -> DataFrame:
+    """The loss report of joined ranges."""
+    missing = F.col("low") - F.lag("high").over(Window.partitionBy("stream_id").orderBy("low")) - 1
+    frames = F.sum(F.col("high") - F.col("low") + 1)
+    return ranges.withColumn("_missing", missing).groupBy("stream_id").agg(
+        F.min("device_id").alias("device_id"),
+        frames.alias("frames"),
+        (F.max("high") - F.min("low") + 1 - frames).alias("lost"),
+        F.count("_missing").alias("gaps"),
+        F.coalesce(F.max("_missing"), F.lit(0)).cast("bigint").alias("largest_gap"),
+    )
+
+
 def loss_report(frames: DataFrame) -> DataFrame:
     """Per stream: distinct frame counters, lost frames, gaps and the largest gap."""
-    seqs = frames.groupBy("stream_id", "seq").agg(F.min("device_id").alias("device_id"))
-    seqs = ordered.with_previous(seqs, "stream_id", ["seq"], "seq", "_prev", F.floor(F.col("seq") / SEQ_BLOCK))
-    missing = F.col("seq") - F.col("_prev") - 1
-    return seqs.groupBy("stream_id").agg(
+    return loss_of_ranges(joined_ranges(seq_ranges(frames)))
+
+
+def session_pieces(frames: DataFrame, gap_ms: int = 5000, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Active spans of each stream within time buckets: stream_id, device_id, start, end and frames.
+
+    ``frames`` are distinct. A long stream is spread over as many tasks as it has buckets.
+    """
+    bucket = time_bucket(F.col("received_at"), bucket_seconds).alias("_bucket")
+    order = Window.partitionBy("stream_id", "_bucket").orderBy("received_at", "frame_id")
+    rows = frames.select("frame_id", "stream_id", "device_id", "received_at", bucket)
+    rows = rows.withColumn("_begins", _stalled(F.col("received_at"), F.lag("received_at").over(order), gap_ms).cast("int"))
+    rows = rows.withColumn("_piece", F.sum("_begins").over(order))
+    return rows.groupBy("stream_id", "_bucket", "_piece").agg(
         F.min("device_id").alias("device_id"),
+        F.min("received_at").alias("start"),
+        F.max("received_at").alias("end"),
         F.count(F.lit(1)).alias("frames"),
-        (F.max("seq") - F.min("seq") + 1 - F.count(F.lit(1))).alias("lost"),
-        F.count_if(missing > 0).alias("gaps"),
-        F.coalesce(F.max(F.when(missing > 0, missing)), F.lit(0)).cast("bigint").alias("largest_gap"),
-    )
+    ).drop("_bucket", "_piece")
+
+
+def _stalled(time: Column, last: Column, gap_ms: int) -> Column:
+    """Whether a session begins at ``time``, the last frame having come at ``last``."""
+    return F.coalesce(F.unix_micros(time) - F.unix_micros(last) > gap_ms * 1000, F.lit(True))
+
+
+def joined_sessions(pieces: DataFrame, gap_ms: int = 5000) -> DataFrame:
+    """Sessions of each stream from the pieces of its time buckets."""
+    order = Window.partitionBy("stream_id").orderBy("start")
+    pieces = pieces.withColumn("_last", F.lag("end").over(order))
+    pieces = pieces.withColumn("_begins", _stalled(F.col("start"), F.col("_last"), gap_ms).cast("int"))
+    stall = (F.unix_micros("start") - F.unix_micros("_last")) / 1000.0
+    pieces = pieces.withColumn("_session", F.sum("_begins").over(order))
+    return pieces.groupBy("stream_id", "_session").agg(
+        F.min("device_id").alias("device_id"),
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("frames").alias("frames"),
+        F.max(F.when(F.col("_begins") == 1, stall)).alias("stall_ms"),
+    ).drop("_session")
 
 
 def activity_sessions(frames: DataFrame, gap_ms: int = 5000, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Sessions of each stream, split where frames stall for more than ``gap_ms``; stall_ms is
     the time since the previous session's end."""
-    f = frames.select("frame_id", "stream_id", "device_id", "received_at")
-    f = ordered.with_previous(
-        f, "stream_id", ["received_at", "frame_id"], "received_at", "_prev", time_bucket(F.col("received_at"), bucket_seconds)
-    )
-    since = (F.unix_micros("received_at") - F.unix_micros("_prev")) / 1000.0
-    start = F.col("_prev").isNull() | (since > gap_ms)
-    f = f.withColumn("_start", F.when(start, F.col("received_at"))).withColumn(
-        "_stall", F.when(start & F.col("_prev").isNotNull(), since)
-    )
-    f = ordered.latest_non_null(
-        f, "stream_id", "received_at", ["received_at", "frame_id"], "_start", "session_start", bucket_seconds
-    )
-    return f.groupBy("stream_id", "session_start").agg(
-        F.min("device_id").alias("device_id"),
-        F.max("received_at").alias("session_end"),
-        F.count(F.lit(1)).alias("frames"),
-        F.max("_stall").alias("stall_ms"),
-    ).select("stream_id", "device_id", "session_start", "session_end", "frames", "stall_ms")
+    return joined_sessions(session_pieces(frames, gap_ms, bucket_seconds), gap_ms)
 
 
 def slice_numbers(sizes: DataFrame, size: int = SLICE) -> DataFrame:
