@@ -13,6 +13,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,10 @@ CELLS = 24
 HASHES = 3
 PIECE = re.compile(r"[^\n.]{1,64}[\n.]?|[\n.]")
 CELL = np.dtype([("count", "<i2"), ("digests", "<u8"), ("checks", "<u2")])
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
+_ODD = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9], [0x27D4EB2F165667C5]], np.uint64)
+_THIRDS = np.arange(HASHES, dtype=np.uint64)[:, None]
+#: Cells of a larger table for each digest of two texts that may share nothing.
+ROOM = 4
 
 
 def piece_digests(text: str) -> np.ndarray:
@@ -36,59 +40,70 @@ def piece_digests(text: str) -> np.ndarray:
     return np.unique(np.array([xxhash.xxh3_64_intdigest(p) for p in PIECE.findall(text)], np.uint64))
 
 
-def _mixed(digests: np.ndarray, number: int) -> np.ndarray:
-    mixed = (digests ^ (digests >> np.uint64(29))) * _ODD[number]
-    return mixed >> np.uint64(32)
+class Table(NamedTuple):
+    """An invertible Bloom lookup table: for each cell, how many digests it holds and their sums."""
 
+    count: np.ndarray
+    digests: np.ndarray
+    checks: np.ndarray
 
-def _places(digests: np.ndarray, cells: int) -> np.ndarray:
-    """A cell for each digest in each third of the table."""
-    third = np.uint64(cells // HASHES)
-    return np.stack([_mixed(digests, i) % third + np.uint64(i) * third for i in range(HASHES)]).astype(np.intp)
+    @classmethod
+    def empty(cls, cells: int) -> Table:
+        return cls(np.zeros(cells, np.int64), np.zeros(cells, np.uint64), np.zeros(cells, np.uint64))
 
+    def add(self, digests: np.ndarray, mixed: np.ndarray, signs: np.ndarray) -> None:
+        """Adds digests to a cell in each third of the table, or takes them out."""
+        third = np.uint64(len(self.count) // HASHES)
+        cells = (mixed[:HASHES] % third + _THIRDS * third).astype(np.intp).ravel()
+        np.add.at(self.count, cells, np.concatenate([signs] * HASHES))
+        np.bitwise_xor.at(self.digests, cells, np.concatenate([digests] * HASHES))
+        np.bitwise_xor.at(self.checks, cells, np.concatenate([mixed[HASHES]] * HASHES))
 
-def _checks(digests: np.ndarray) -> np.ndarray:
-    return (_mixed(digests, 3) & np.uint64(0xFFFF)).astype(np.uint16)
+    def __bytes__(self) -> bytes:
+        packed = np.empty(len(self.count), CELL)
+        packed["count"], packed["digests"], packed["checks"] = self
+        return packed.tobytes()
 
 
-def _add(table: np.ndarray, digests: np.ndarray, signs: np.ndarray | int) -> None:
-    checks = _checks(digests)
-    for cells in _places(digests, len(table)):
-        np.add.at(table["count"], cells, np.broadcast_to(np.int16(signs), cells.shape))
-        np.bitwise_xor.at(table["digests"], cells, digests)
-        np.bitwise_xor.at(table["checks"], cells, checks)
+def _mixed(digests: np.ndarray) -> np.ndarray:
+    """Numbers that place each digest in the thirds of a table, and in the last row its check."""
+    mixed = ((digests ^ (digests >> np.uint64(29))) * _ODD) >> np.uint64(32)
+    mixed[HASHES] &= np.uint64(0xFFFF)
+    return mixed
 
 
-def lookup_table(digests: np.ndarray, cells: int = CELLS) -> np.ndarray:
-    table = np.zeros(cells, CELL)
-    _add(table, digests, 1)
+def lookup_table(digests: np.ndarray, cells: int = CELLS) -> Table:
+    table = Table.empty(cells)
+    table.add(digests, _mixed(digests), np.ones(len(digests), np.int64))
     return table
 
 
-def subtract(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    left = np.empty(len(a), CELL)
-    left["count"] = a["count"] - b["count"]
-    left["digests"] = a["digests"] ^ b["digests"]
-    left["checks"] = a["checks"] ^ b["checks"]
-    return left
+def subtract(a: Table, b: Table) -> Table:
+    return Table(a.count - b.count, a.digests ^ b.digests, a.checks ^ b.checks)
 
 
-def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-    """The digests that only the first table holds and those of the second; None if peeling gets stuck."""
-    table, found, signs = difference.copy(), [], []
-    while True:
-        pure = np.flatnonzero(np.abs(table["count"]) == 1)
-        pure = pure[_checks(table["digests"][pure]) == table["checks"][pure]]
-        if not len(pure):
+def peel(table: Table) -> tuple[np.ndarray, np.ndarray] | None:
+    """The digests that only the first of two tables holds and those of the second; None if peeling gets stuck.
+
+    ``table`` is their difference, which is used up.
+    """
+    found, signs = [], []
+    while len(pure := np.flatnonzero(np.abs(table.count) == 1)):
+        digests = table.digests[pure]
+        mixed = _mixed(digests)
+        right = np.flatnonzero(mixed[HASHES] == table.checks[pure])
+        if not len(right):
             break
-        digests, first = np.unique(table["digests"][pure], return_index=True)
-        sign = table["count"][pure][first]
-        _add(table, digests, -sign)
+        # A digest can be alone in several of its cells.
+        digests, first = np.unique(digests[right], return_index=True)
+        right = right[first]
+        sign = table.count[pure[right]]
+        table.add(digests, mixed[:, right], -sign)
         found.append(digests)
         signs.append(sign)
-        if sum(map(len, found)) > HASHES * len(table):  # a false match goes round in circles
+        if sum(map(len, found)) > HASHES * len(table.count):  # a false match goes round in circles
             return None
-    if table["count"].any() or table["digests"].any():
+    if table.count.any() or table.digests.any():
         return None
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
@@ -98,14 +113,14 @@ def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
     return digests[sign > 0], digests[sign < 0]
 
 
-def differing(a: np.ndarray, b: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -> int:
+def differing(a: np.ndarray, b: np.ndarray, tables: tuple[Table, Table]) -> int:
     """How many digests only one of the sets ``a`` and ``b`` holds, told by subtracting their tables.
 
     Where the given tables are too small, larger ones are built until they peel.
     """
-    cells = len(tables[0])
+    cells = len(tables[0].count)
     while (parts := peel(subtract(*tables))) is None:
-        cells = max(2 * cells, (len(a) + len(b)) // HASHES * 2 * HASHES)
+        cells = max(2 * cells, (len(a) + len(b)) * ROOM // HASHES * HASHES)
         tables = lookup_table(a, cells), lookup_table(b, cells)
     return sum(map(len, parts))
 
@@ -118,7 +133,7 @@ class Fingerprint:
         self.table = lookup_table(self.digests)
 
     def __str__(self) -> str:
-        return f"{len(self.digests)}:{base64.b64encode(self.table.tobytes()).decode()}"
+        return f"{len(self.digests)}:{base64.b64encode(bytes(self.table)).decode()}"
 
     def likeness(self, other: Fingerprint) -> float:
         """Shared pieces as a share of all; two texts without pieces are alike."""
