@@ -19,11 +19,13 @@ def payload_text(payload: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object and nothing else (bare NaN / Infinity values allowed).
 
-    The parser stops behind the first value, so the text is read as a field with another behind it.
+    The parser stops behind the first value, so the text is read as a field with another behind it. That
+    one is named by the text's hash, which the text can't hold itself.
     """
     strict = F.regexp_replace(text, _BARE_NON_FINITE, "$1null")
-    keys = F.json_object_keys(F.concat(F.lit('{"value":'), strict, F.lit(',"end":1}')))
-    whole = keys == F.array(F.lit("value"), F.lit("end"))
+    end = F.md5(text.cast("binary"))
+    keys = F.json_object_keys(F.concat(F.lit('{"value":'), strict, F.lit(',"'), end, F.lit('":1}')))
+    whole = keys == F.array(F.lit("value"), end)
     return F.coalesce(text.startswith("{") & whole, F.lit(False))
 
 

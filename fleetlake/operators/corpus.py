@@ -25,9 +25,14 @@ KEYWORD_CLASSES = ["enable", "disable", "unknown", "noise"]
 _EDGE = r"^\s+|\s+$"
 
 
+def plain_label(word: Column) -> Column:
+    """A label word, trimmed of all white space and lower-cased."""
+    return F.lower(F.regexp_replace(word, _EDGE, ""))
+
+
 def folder_label(path: Column) -> Column:
     """The clip's folder word, trimmed and lower-cased."""
-    return F.lower(F.regexp_replace(F.element_at(F.split(path, "/"), 2), _EDGE, ""))
+    return plain_label(F.element_at(F.split(path, "/"), 2))
 
 
 def read_audio_clips(clips: DataFrame) -> DataFrame:

@@ -117,10 +117,7 @@ def top_confusions(confusion: DataFrame, k: int = 3) -> DataFrame:
 
 
 def monitor_predictions(predictions: DataFrame) -> DataFrame:
-    """Daily health per run: volume, invalid score share, mean confidence, labelled accuracy.
-
-    Works unchanged on a stream (after a watermark on ``ts``).
-    """
+    """Daily health per run: volume, invalid score share, mean confidence, labelled accuracy."""
     class_id, conf, _ = top_class_cols(F.col("scores"))
     total = F.aggregate(F.col("scores"), F.lit(0.0), lambda a, x: a + F.coalesce(x.cast("double"), F.lit(0.0)))
     invalid = F.exists(F.col("scores"), lambda x: F.isnan(x)) | (total == 0)

@@ -18,7 +18,7 @@ RATE = 16000
 def take_windows(takes: DataFrame) -> DataFrame:
     """Features and class of each distinct take, cut or padded with silence to one second."""
     silence = F.array_repeat(F.lit(0).cast("smallint"), RATE)
-    rows = cp.with_class(copies_once(takes).withColumn("folder_label", F.lower(F.trim("label")))).select(
+    rows = cp.with_class(copies_once(takes).withColumn("folder_label", cp.plain_label(F.col("label")))).select(
         F.col("take_id").alias("clip_id"), F.lit(0).alias("window_index"), F.lit(RATE).alias("sample_rate"),
         F.slice(F.concat("samples", silence), 1, RATE).alias("samples"),
         "speaker_id", "setting", "class_id",

@@ -1,6 +1,12 @@
+from fleetlake.operators.corpus import plain_label
 from fleetlake.plans.speakers import speaker_roles
 
 
+def test_labels_are_trimmed_of_all_white_space(spark):
+    labels = spark.createDataFrame([("enable\t",), ("\n Enable",), ("dis able ",)], "label string")
+    assert [r[0] for r in labels.select(plain_label(labels.label)).collect()] == ["enable", "enable", "dis able"]
+
+
 def test_every_fourth_and_fifth_speaker_is_held_out(spark):
     """Made-up speakers; 'é' sorts behind all ASCII letters, and the most takes tie between b and c."""
     takes = {"a": 1, "b": 3, "c": 3, "d": 9, "e": 1, "f": 2, "é": 1}

@@ -20,6 +20,7 @@ def test_telemetry_takes_one_object_and_its_own_fields(spark):
     want = {
         good + '{"a":1}': ("malformed", "dev"),
         good + " x": ("malformed", "dev"),
+        good + ',"end":1}': ("malformed", "dev"),
         good + ',"b":{"c":2}': ("malformed", "dev"),
         '{"temperature":1,"humidity":2,"note":{"temperature":"x"}}': ("ok", "dev"),
         '{"temperature":"1","humidity":2,"note":{"temperature":1}}': ("incomplete", "dev"),
