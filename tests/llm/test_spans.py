@@ -1,5 +1,6 @@
 """Secrets and personal data against plain regular expressions. All values are made up."""
 
+import math
 import random
 import re
 
@@ -93,3 +94,37 @@ def test_words_that_disclose_an_entity_are_masked(spark):
     for r in found:
         assert [t.text for t in r.term] == (["falconer"] if r.doc_id is not None and r.doc_id < 100 else [])
     assert {r.clean_text for r in found if r.doc_id == 0} == {"lorem 0  wrote from <email> dolor"}
+
+
+def _disclosing(texts):
+    """Words by document, from counts over all pairs of a value and a word."""
+    words = {i: {w for w in re.split(r"[\W_]+", t.lower()) if len(w) > 1} for i, t in texts.items()}
+    values = {i: {m.lower() for m in re.findall(PRIVATE["email"].replace("(", "(?:"), t)} for i, t in texts.items()}
+    told = {}
+    for value in set().union(*values.values()):
+        held = [i for i in texts if value in values[i]]
+        for word in set().union(*(words[i] for i in held)):
+            both, word_docs = sum(word in words[i] for i in held), sum(word in w for w in words.values())
+            if math.log(both / word_docs * len(texts) / len(held)) / math.log(len(texts) / len(held)) >= 0.8:
+                for i in held:
+                    told.setdefault(i, set()).update({word} & words[i])
+    return {i: {w for w in found if not any(w in v for v in values[i])} for i, found in told.items()}
+
+
+def test_rare_words_disclose_values_of_one_or_two_documents(spark, prose):
+    """Made-up people: each address stands in one or two documents, and a nickname far from it."""
+    texts = {i: prose(60) for i in range(300)}
+    for i in range(20):
+        for copy in range(1 + i % 2):
+            texts[1000 + 2 * i + copy] = f"Nick{'abcdefghijklmnopqrst'[i]}son said: {prose(150)}. Mail p{i}@x.example, {prose(5)}"
+    docs = spark.createDataFrame([(i, t, "") for i, t in texts.items()], "doc_id bigint, text string, word string")
+    found = {r.doc_id: {t.text.lower() for t in r.term} for r in private_data.sanitise(docs).collect()}
+    expected = _disclosing(texts)
+    assert found == {i: expected.get(i, set()) for i in texts}
+    assert all(len(words) == (i >= 1000) for i, words in found.items())  # the nickname and no common word
+
+
+def test_no_documents(spark, tmp_path):
+    empty = spark.createDataFrame([], "doc_id bigint, text string")
+    assert private_data.sanitise(empty).count() == 0
+    assert secrets.secret_scan(empty, str(tmp_path / "ledger")).count() == 0
