@@ -147,12 +147,11 @@ def test_telemetry_stream_survives_restart_and_late_redelivery(spark):
         (3, "sensors/d/telemetry", "d", 2, T0, T0 + dt.timedelta(seconds=60), 1, b'{"temp'),
         (4, "sensors/d/telemetry", "d", 3, T0, T0 + dt.timedelta(hours=2), 1, body),
     ]
-    job = TelemetryIngest(spark, root + "/out", horizon_seconds=600)
+    job = TelemetryIngest(spark, root + "/out")
     landing = root + "/landing"
     for part in ([rows[0]], [rows[1], rows[2]], [rows[3]]):
         spark.createDataFrame(part, SENSOR_MESSAGES).coalesce(1).write.mode("append").parquet(landing)
         job.start(landing, root + "/checkpoint").awaitTermination()
-    job.drain()
     assert sorted(r.message_id for r in job.table().collect()) == [1, 4]
     assert [r.status for r in job.quarantined().collect()] == ["malformed"]
     batch = tm.dedupe_deliveries(tm.parse_telemetry(spark.createDataFrame(rows, SENSOR_MESSAGES)))

@@ -66,20 +66,15 @@ def test_image_classification_job(spark, large_dir):
 def test_streamed_scores_equal_batch_scores(spark, data_dir):
     import tempfile
 
-    from fleetlake.plans import telemetry
     from fleetlake.sources.tables import read_table
     from fleetlake.streaming.scoring import TelemetryScorer
-    from fleetlake.streaming.telemetry_ingest import TelemetryIngest
 
     root = tempfile.mkdtemp(prefix="scoring-")
-    ingest = TelemetryIngest(spark, root + "/ingest")
-    read_table(spark, data_dir, "sensor_messages").write.parquet(root + "/landing")
-    ingest.start(root + "/landing", root + "/ingest_checkpoint").awaitTermination()
-    ingest.drain()
+    # Dealt out at random, so many a message is delivered in a later file first.
+    read_table(spark, data_dir, "sensor_messages").repartition(3).write.parquet(root + "/landing")
     models = {kind: alarm.alarm_model(spark, data_dir, kind) for kind in ("lr", "gbt")}
-    scorer = TelemetryScorer(spark, root + "/scores", models)
-    scorer.start(ingest.telemetry, root + "/score_checkpoint").awaitTermination()
+    scorer = TelemetryScorer(spark, root + "/scores", models, buckets=1)
+    scorer.start(root + "/landing", root + "/checkpoint").awaitTermination()
     got = sorted(tuple(r) for r in scorer.table().collect())
     want = sorted(tuple(r) for r in alarm.run_score_models(spark, data_dir).collect())
-    assert len(got) == len(want) and got == want
-    assert telemetry.valid_readings(spark, data_dir).count() > 0
+    assert len(got) == len(want) > 0 and got == want
