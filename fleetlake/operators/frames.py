@@ -57,46 +57,53 @@ def unpack_audio(routed: DataFrame, max_samples: int | None = None) -> DataFrame
     ).withColumn("n_samples", F.size("samples").cast("int"))
 
 
+def cut_slices(audio: DataFrame, size: int = SLICE, sizes: DataFrame | None = None) -> DataFrame:
+    """The slices of ``rechunk_slices``, with the arrival of the frame that holds each slice's last sample (heard_at).
+
+    ``sizes`` (stream_id, size) gives streams a slice size of their own. Frames are placed by their counters
+    and lengths alone; payloads are joined once, cut at the slices' bounds and decoded there. A slice is
+    assembled by one small group, so a long stream is spread over as many tasks as it has slices.
+    """
+    n_samples = F.floor(F.length("payload") / 2).cast("bigint").alias("n_samples")
+    first = F.min(F.struct("frame_id", "device_id", "received_at", n_samples)).alias("f")
+    places = audio.groupBy("stream_id", "seq").agg(first).select("stream_id", "seq", "f.*")
+    places = ordered.prefix_sum(places, "stream_id", ["seq"], "n_samples", "offset", F.floor(F.col("seq") / SEQ_BLOCK))
+    if sizes is None:
+        places = places.withColumn("size", F.lit(size))
+    else:
+        places = places.join(sizes, "stream_id", "left").withColumn("size", F.coalesce("size", F.lit(size)))
+    places = places.where("n_samples > 0").drop("seq")
+    parts = places.join(audio.select("stream_id", "frame_id", "payload"), ["stream_id", "frame_id"])
+    end = F.col("offset") + F.col("n_samples")
+    touched = F.sequence(F.floor(F.col("offset") / F.col("size")), F.floor((end - 1) / F.col("size")))
+    parts = parts.withColumn("_k", F.explode(touched))
+    low = F.greatest(F.col("_k") * F.col("size"), F.col("offset"))
+    high = F.least((F.col("_k") + 1) * F.col("size"), end)
+    cut = F.substring("payload", (2 * (low - F.col("offset")) + 1).cast("int"), (2 * (high - low)).cast("int"))
+    parts = parts.select(
+        "stream_id", (F.col("_k") + 1).cast("bigint").alias("slice_no"), "device_id", "size", "received_at",
+        low.alias("_pos"), cut.alias("_bytes"),
+    )
+    slices = parts.groupBy("stream_id", "slice_no").agg(
+        F.min("device_id").alias("device_id"),
+        F.max("size").alias("size"),
+        F.max_by("received_at", "_pos").alias("heard_at"),
+        # Copies of a landed frame hold the same bytes at the same place.
+        F.array_sort(F.array_distinct(F.collect_list(F.struct("_pos", "_bytes")))).alias("_parts"),
+    )
+    joined = F.aggregate("_parts", F.lit(b""), lambda whole, part: F.concat(whole, part["_bytes"]))
+    slices = slices.withColumn("_bytes", joined).where(F.length("_bytes") == 2 * F.col("size"))
+    return slices.select("stream_id", "slice_no", "device_id", unpack_pcm_udf(None)("_bytes").alias("samples"), "heard_at")
+
+
 def rechunk_slices(audio: DataFrame, size: int = SLICE) -> DataFrame:
     """Per stream, audio frames in seq order (a repeated seq counts once, lowest frame_id) joined
     and cut into consecutive slices of exactly ``size`` samples, numbered from 1; the remainder
     is never emitted.
 
-    ``audio`` holds routed audio frames (stream_id, seq, frame_id, device_id, payload). Offsets
-    come from a blocked prefix sum of the sample counts (payload length / 2, computed in the JVM);
-    each frame is cut into byte fragments keyed by slice, and only the fragments are decoded, so
-    every sample is decoded once. A slice (at most ``size`` samples) is assembled by one small
-    group, so a long stream is spread over as many tasks as it has slices.
+    ``audio`` holds audio frames (stream_id, seq, frame_id, device_id, received_at, payload); rows may repeat.
     """
-    frames = audio.groupBy("stream_id", "seq").agg(
-        F.min_by(F.struct("frame_id", "device_id", "payload"), F.col("frame_id")).alias("f")
-    ).select("stream_id", "seq", "f.*")
-    frames = frames.withColumn("n_samples", F.floor(F.length("payload") / 2).cast("bigint"))
-    block = F.floor(F.col("seq") / SEQ_BLOCK)
-    frames = ordered.prefix_sum(frames, "stream_id", ["seq"], "n_samples", "offset", block)
-    totals = frames.groupBy("stream_id").agg(F.sum("n_samples").alias("_total"))
-    first = F.floor(F.col("offset") / size)
-    last = F.floor((F.col("offset") + F.col("n_samples") - 1) / size)
-    frags = frames.where(F.col("n_samples") > 0).select(
-        "stream_id", "device_id", "offset", "payload", "n_samples",
-        F.explode(F.sequence(first, last)).alias("_k"),
-    )
-    lo = F.greatest(F.col("_k") * size - F.col("offset"), F.lit(0))
-    hi = F.least((F.col("_k") + 1) * size - F.col("offset"), F.col("n_samples"))
-    frags = frags.join(totals, "stream_id").where(F.col("_k") + 1 <= F.floor(F.col("_total") / size))
-    frags = frags.select(
-        "stream_id", "device_id", (F.col("_k") + 1).cast("bigint").alias("slice_no"),
-        (F.col("offset") + lo).alias("_pos"),
-        F.substring("payload", (2 * lo + 1).cast("int"), (2 * (hi - lo)).cast("int")).alias("_bytes"),
-    )
-    frags = frags.select("stream_id", "device_id", "slice_no", "_pos", unpack_pcm_udf(None)("_bytes").alias("_part"))
-    slices = frags.groupBy("stream_id", "slice_no").agg(
-        F.min("device_id").alias("device_id"),
-        F.sort_array(F.collect_list(F.struct("_pos", "_part"))).alias("_parts"),
-    )
-    return slices.select(
-        "stream_id", "slice_no", "device_id", F.flatten(F.transform("_parts", lambda p: p["_part"])).alias("samples")
-    )
+    return cut_slices(audio, size).drop("heard_at")
 
 
 def pad_audio(unpacked: DataFrame, n: int = SLICE) -> DataFrame:

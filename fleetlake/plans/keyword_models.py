@@ -21,7 +21,6 @@ from fleetlake.operators import frames as fr
 from fleetlake.operators import metrics as mt
 from fleetlake.operators import networks as nw
 from fleetlake.operators import spotting as sp
-from fleetlake.plans import audio_streams
 from fleetlake.plans.keywords import labelled
 from fleetlake.session import run_dir
 from fleetlake.sources.files import content_key
@@ -119,6 +118,12 @@ def save_keyword_model(spark: SparkSession, model: KeywordModel, path: str) -> N
     )
 
 
+def load_keyword_model(spark: SparkSession, path: str) -> KeywordModel:
+    """A model that ``save_keyword_model`` wrote, in whatever process."""
+    scaler = spark.read.parquet(path + "/scaler").first()
+    return KeywordModel(nw.load_network(spark, path + "/weights"), scaler["mean"], scaler["std"])
+
+
 def run_train_keyword_model(spark: SparkSession, base: str) -> DataFrame:
     """Train the keyword CNN; save weights, scaler and history; write the test confusion matrix.
 
@@ -261,10 +266,10 @@ def run_search_configs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_keywords(spark: SparkSession, base: str, model: KeywordModel) -> DataFrame:
-    """Classification of the latest window of model slices at every slice of every stream."""
-    slices = audio_streams.slices(spark, base, sp.MODEL_SLICE)
+    """Classification of the latest second at every slice of every stream, whatever its sample rate."""
     names = read_table(spark, base, "class_names").where("task = 'keyword'").dropDuplicates(["class_id"])
-    return sp.classify_windows(sp.latest_windows(slices), model.net, model.mean, model.std, names)
+    windows = sp.stream_windows(read_table(spark, base, "audio_frames"))
+    return sp.classify_windows(windows, model.net, model.mean, model.std, names)
 
 
 def run_spot_keywords(spark: SparkSession, base: str) -> DataFrame:
