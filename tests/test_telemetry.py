@@ -118,3 +118,17 @@ def test_prediction_messages_round_trip(spark, data_dir):
     )
     assert msgs.count() == events.where("device_id is not null").count()
     assert bad.count() == 0
+
+
+def test_published_topics_are_few_files(spark, tmp_path):
+    """Made-up readings of 40 devices, spread over all tasks."""
+    body = '{"temperature":%d,"humidity":40}'
+    rows = [(f"sensors/d{i % 40}/telemetry", f"d{i % 40}", i, (body % (25 + i % 10)).encode(), i) for i in range(2000)]
+    _messages(spark, rows).repartition(4).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        published = plans.run_publish_commands(spark, str(tmp_path))
+        assert published.count() == 2000 and published.select("topic").distinct().count() == 40
+        assert len(published.inputFiles()) <= 40 + 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
