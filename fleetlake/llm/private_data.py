@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import RunTables, read_table, whole_text
@@ -32,9 +32,6 @@ WORD = r"[^\p{L}\p{N}]+"
 
 GENERALISE_ABOVE = 0.8
 REMOVE_ABOVE = 0.95
-#: A value in more than so many documents, and in more than this share of all, is public, such as a help
-#: desk's address. It is masked, but nothing else is for its sake.
-PUBLIC_DOCS, PUBLIC_SHARE = 100, 0.01
 
 
 def _digits(text: Column) -> Column:
@@ -89,8 +86,7 @@ def disclosing_words(entities: DataFrame, tables: RunTables, above: float = GENE
     total = entities.select(F.count("*").alias("docs"))  # one row
     places = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
     known = mentions.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.xxhash64(places).alias("group"))
-    known = known.join(F.broadcast(total)).where(F.col("entity_docs") <= F.greatest(F.lit(PUBLIC_DOCS), F.col("docs") * PUBLIC_SHARE))
-    groups = tables.keep(mentions.join(known, "entity").drop("entity").distinct())
+    groups = tables.keep(mentions.join(known.join(F.broadcast(total)), "entity").drop("entity").distinct())
 
     # Counted by the words' hashes, which take less room than the words while they are shuffled.
     corpus = entities.select(F.explode(_words(F.col("text"))).alias("word"))
@@ -101,9 +97,12 @@ def disclosing_words(entities: DataFrame, tables: RunTables, above: float = GENE
     disclosure = lambda both: F.when(p_entity < 1, F.log(both / F.col("word_docs") / p_entity) / -F.log(p_entity)).otherwise(0.0)
     # Even a word that stands in all documents of the entity tells nothing if it is common elsewhere.
     rated = words.join(corpus, "hash").join(groups, "doc_id").where(disclosure(F.least("entity_docs", "word_docs")) >= above)
-    both = F.count("*").over(Window.partitionBy("group", "entity_docs", "hash"))
-    rated = rated.withColumn("disclosure", disclosure(both)).where(F.col("disclosure") >= above)
-    return rated.groupBy("doc_id", "word").agg(F.max("disclosure").alias("disclosure"))
+    rated = tables.keep(rated)
+    # Tasks count first, so that a common word beside a common entity is never gathered into one task.
+    pair = ["group", "entity_docs", "hash"]
+    telling = rated.groupBy(*pair, "word_docs", "docs").agg(F.count("*").alias("both"))
+    telling = telling.select(*pair, disclosure(F.col("both")).alias("disclosure")).where(F.col("disclosure") >= above)
+    return rated.join(telling, pair).groupBy("doc_id", "word").agg(F.max("disclosure").alias("disclosure"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

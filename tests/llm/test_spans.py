@@ -124,6 +124,16 @@ def test_rare_words_disclose_values_of_one_or_two_documents(spark, prose):
     assert all(len(words) == (i >= 1000) for i, words in found.items())  # the nickname and no common word
 
 
+def test_words_disclose_values_of_many_documents(spark, prose):
+    """A made-up help desk signs a fifth of all documents with its address and a name of its own."""
+    texts = {i: prose(30) + (". Deskhelpson, desk@x.example" if i % 5 == 0 else "") for i in range(600)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: {t.text.lower() for t in r.term} for r in private_data.sanitise(docs).collect()}
+    expected = _disclosing(texts)
+    assert found == {i: expected.get(i, set()) for i in texts}
+    assert all(("deskhelpson" in words) == (i % 5 == 0) for i, words in found.items())
+
+
 def test_no_documents(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert private_data.sanitise(empty).count() == 0
