@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import io
 import wave
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BinaryType, FloatType, ShortType
+from pyspark.sql.functions import ArrowUDFType, arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, ShortType
 
 from fleetlake.functions import dsp
 from fleetlake.functions.common import copies_once, hash_bucket
@@ -191,18 +194,37 @@ def snapshot_diff(v1: DataFrame, v2: DataFrame) -> DataFrame:
     return j.select("clip_id", change.alias("change"), "label_v1", "label_v2")
 
 
-@pandas_udf(BinaryType())
-def pack_pcm(samples: pd.Series) -> pd.Series:
-    """Samples as little-endian 16-bit PCM bytes."""
-    return samples.map(lambda s: None if s is None else dsp.pack_le16(s))
+def _values(column: pa.Array) -> list:
+    """The column's values, arrays as NumPy views; None for null."""
+    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
+        return list(column.to_pandas())
+    return column.to_pylist()
 
 
-def unpack_pcm_udf(max_samples: int | None = None):
-    @pandas_udf(ArrayType(ShortType()))
-    def unpack(payload: pd.Series) -> pd.Series:
-        return payload.map(lambda b: None if b is None else dsp.unpack_le16(bytes(b), max_samples))
+def audio_udf(fn: Callable, returns: DataType, rows_at_once: int = 64):
+    """A column function from ``fn``, which maps one row's values to the row's result.
+
+    An Arrow batch may hold thousands of clips. They are converted, and their results sent back, a few at a
+    time, so that a worker's memory doesn't grow with the batch.
+    """
+    kind = to_arrow_type(returns)
+
+    def run(batches):
+        for columns in batches:
+            columns = columns if isinstance(columns, tuple) else (columns,)
+            for at in range(0, len(columns[0]), rows_at_once):
+                rows = zip(*[_values(c.slice(at, rows_at_once)) for c in columns])
+                yield pa.array([fn(*row) for row in rows], kind, from_pandas=True)
+
+    return arrow_udf(run, returns, ArrowUDFType.SCALAR_ITER)
+
 
-    return unpack
+#: Samples as little-endian 16-bit PCM bytes.
+pack_pcm = audio_udf(lambda s: None if s is None else dsp.pack_le16(s), BinaryType())
+
+
+def unpack_pcm_udf(max_samples: int | None = None):
+    return audio_udf(lambda b: None if b is None else dsp.unpack_le16(b, max_samples), ArrayType(ShortType()))
 
 
 def pack_audio(clips: DataFrame) -> DataFrame:
@@ -224,16 +246,12 @@ def to_pcm16(values):
 
 
 def resample_udf(rate: int):
-    @pandas_udf(ArrayType(ShortType()))
-    def run(samples: pd.Series, rates: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                None if s is None else (s if r == rate else dsp.to_int16(dsp.resample(s, int(r), rate)))
-                for s, r in zip(samples, rates)
-            ]
-        )
+    def run(samples, own_rate):
+        if samples is None or own_rate == rate:
+            return samples
+        return dsp.to_int16(dsp.resample(samples, int(own_rate), rate))
 
-    return run
+    return audio_udf(run, ArrayType(ShortType()))
 
 
 def resample_audio(clips: DataFrame, rate: int = 16000) -> DataFrame:
@@ -244,12 +262,8 @@ def resample_audio(clips: DataFrame, rate: int = 16000) -> DataFrame:
 
 
 def features_udf(kind: str):
-    @pandas_udf(ArrayType(ArrayType(FloatType())))
-    def run(samples: pd.Series) -> pd.Series:
-        f = dsp.mfcc if kind == "mfcc" else dsp.mfe
-        return pd.Series([list(f(np.asarray(s)).astype(np.float32)) for s in samples])
-
-    return run
+    f = dsp.mfcc if kind == "mfcc" else dsp.mfe
+    return audio_udf(lambda s: list(f(np.asarray(s)).astype(np.float32)), ArrayType(ArrayType(FloatType())))
 
 
 def audio_features(windows: DataFrame, kind: str = "mfcc", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -262,32 +276,28 @@ def audio_features(windows: DataFrame, kind: str = "mfcc", keep: tuple[str, ...]
 
 
 def _augment_udf(seed: int):
-    @pandas_udf(ArrayType(ShortType()))
-    def run(samples: pd.Series, clip_id: pd.Series, copy: pd.Series, kind: pd.Series) -> pd.Series:
-        out = []
-        for s, cid, c, k in zip(samples, clip_id, copy, kind):
-            rng = np.random.default_rng([seed, int(cid), int(c)])
-            x = np.asarray(s, dtype=np.float64)
-            if k == "noise":
-                level = rng.uniform(0.005, 0.05) * 32768.0
-                y = x + rng.normal(0.0, level, len(x))
-            elif k == "shift":
-                shift = int(rng.integers(-len(x) // 10, len(x) // 10 + 1)) if len(x) >= 10 else 0
-                y = np.zeros_like(x)
-                if shift >= 0:
-                    y[shift:] = x[: len(x) - shift]
-                else:
-                    y[:shift] = x[-shift:]
+    def run(samples, clip_id, copy, kind):
+        rng = np.random.default_rng([seed, int(clip_id), int(copy)])
+        x = np.asarray(samples, dtype=np.float64)
+        if kind == "noise":
+            level = rng.uniform(0.005, 0.05) * 32768.0
+            y = x + rng.normal(0.0, level, len(x))
+        elif kind == "shift":
+            shift = int(rng.integers(-len(x) // 10, len(x) // 10 + 1)) if len(x) >= 10 else 0
+            y = np.zeros_like(x)
+            if shift >= 0:
+                y[shift:] = x[: len(x) - shift]
             else:
-                factor = rng.uniform(0.9, 1.1)
-                stretched = dsp.resample(x, 16000, int(round(16000 / factor)))
-                y = np.zeros_like(x)
-                m = min(len(x), len(stretched))
-                y[:m] = stretched[:m]
-            out.append(dsp.to_int16(y))
-        return pd.Series(out)
-
-    return run
+                y[:shift] = x[-shift:]
+        else:
+            factor = rng.uniform(0.9, 1.1)
+            stretched = dsp.resample(x, 16000, int(round(16000 / factor)))
+            y = np.zeros_like(x)
+            m = min(len(x), len(stretched))
+            y[:m] = stretched[:m]
+        return dsp.to_int16(y)
+
+    return audio_udf(run, ArrayType(ShortType()))
 
 
 AUGMENTATIONS = ["noise", "shift", "pitch"]

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from fleetlake.operators import corpus as cp
 from fleetlake.plans import image_models
@@ -59,3 +60,10 @@ def test_quantisation_keeps_accuracy_and_shrinks_weights(spark, data_dir):
     assert abs(rows["float32"].size_kb / rows["int8"].size_kb - 4) < 1e-9
     assert rows["int8"].drop <= 0.05
     assert rows["float32"].drop == 0.0
+
+
+def test_long_batches_are_converted_in_pieces():
+    payloads = [None if i % 7 == 0 else int(i).to_bytes(2, "little") * 3 for i in range(1000)]
+    pieces = list(cp.unpack_pcm_udf(None).func(iter([pa.array(payloads, pa.binary())])))
+    assert max(map(len, pieces)) <= 64
+    assert pa.chunked_array(pieces).to_pylist() == [None if p is None else [i] * 3 for i, p in enumerate(payloads)]
