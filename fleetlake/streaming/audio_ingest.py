@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import frames as fr
-from fleetlake.operators.corpus import pack_pcm
 from fleetlake.sources import files
 from fleetlake.sources.schemas import SCHEMAS
 
@@ -41,6 +40,8 @@ _CUT_OUTPUT = (
     "stream_id bigint, kind string, slice_no bigint, device_id string, samples array<smallint>, next_seq bigint"
 )
 _HELD = "stream_id bigint, seq bigint, frame_id bigint, device_id string, received_at timestamp, samples array<smallint>"
+#: Frames as they landed, so that they can be cut anew.
+_FRAMES = "stream_id bigint, seq bigint, frame_id bigint, device_id string, received_at timestamp, payload binary"
 _STATE = "stream_id bigint, device_id string, next_seq bigint, emitted bigint, carry array<smallint>"
 
 
@@ -118,7 +119,7 @@ class AudioIngest:
         files.write_partitions(late.select("stream_id").distinct().withColumn("batch_id", F.lit(batch_id)), self.late, ["batch_id"])
 
     def _frames(self) -> DataFrame:
-        return self.spark.read.schema(_HELD + ", batch_id bigint").parquet(self.frames)
+        return self.spark.read.schema(_FRAMES + ", batch_id bigint").parquet(self.frames)
 
     def process(self, batch: DataFrame, batch_id: int, release_all: bool = False) -> None:
         spark = self.spark
@@ -132,7 +133,8 @@ class AudioIngest:
             files.write_partitions(side.withColumn("batch_id", F.lit(batch_id)), self.side, ["batch_id"])
             audio = fr.unpack_audio(routed).select(*[c.split()[0] for c in _HELD.split(", ")])
             if not release_all:
-                self._mark_late(audio, streams, batch_id)
+                landed = routed.where(F.col("route") == "audio").select(*[c.split()[0] for c in _FRAMES.split(", ")])
+                self._mark_late(landed, streams, batch_id)
             frames = audio.unionByName(held)
             frames = frames.join(streams.select("stream_id", "next_seq"), "stream_id", "left").where(
                 F.col("next_seq").isNull() | (F.col("seq") >= F.col("next_seq"))
@@ -209,5 +211,5 @@ class AudioIngest:
         slices = self.spark.read.schema(schema).parquet(self.slices).select("stream_id", "slice_no", "device_id", "samples")
         late = self.spark.read.schema("stream_id bigint, batch_id bigint").parquet(self.late).select("stream_id").distinct()
         frames = self._frames().join(late, "stream_id", "left_semi")
-        again = fr.rechunk_slices(frames.withColumn("payload", pack_pcm("samples")), self.size)
+        again = fr.rechunk_slices(frames, self.size)
         return slices.join(late, "stream_id", "left_anti").unionByName(again.select(*slices.columns))
