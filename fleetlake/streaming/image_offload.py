@@ -56,7 +56,7 @@ class ImageOffload:
         """The batch's messages that no other batch has had; their ids are kept."""
         day = F.floor(F.unix_seconds("received_at") / 86400).cast("bigint")
         ids = batch.select("message_id", day.alias("day")).distinct().withColumn("batch_id", F.lit(batch_id))
-        files.write_partitions(ids, self.seen, ["day", "batch_id"])
+        files.write_partitions(ids.repartition("day"), self.seen, ["day", "batch_id"])
         # One number for each day of the batch.
         days = [r.day for r in ids.select("day").distinct().collect()]
         if not days:
@@ -66,13 +66,16 @@ class ImageOffload:
         return batch.join(earlier, "message_id", "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         decoded = im.decode_image_messages(self._new_messages(batch, batch_id)).persist()
         try:
             bad = decoded.where(F.col("status") != "ok").select("message_id", "device_id", "status")
             files.write_partitions(bad.withColumn("batch_id", F.lit(batch_id)), self.quarantine, ["batch_id"])
             replies = image_replies(decoded, self.net, self.names).withColumn("batch_id", F.lit(batch_id))
-            files.write_partitions(replies, self.replies, ["topic", "batch_id"])
+            # A topic's replies meet in one task, so that a batch writes one file for each topic.
+            files.write_partitions(replies.repartition("topic"), self.replies, ["topic", "batch_id"])
         finally:
+            batch.unpersist()
             decoded.unpersist()
 
     def start(self, landing: str, checkpoint: str, max_files_per_trigger: int = 1):
