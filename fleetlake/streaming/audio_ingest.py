@@ -15,9 +15,10 @@ replayed batch rewrites what it wrote before and a restart neither loses nor rep
 ``drain`` releases every held frame once the input is known to be complete, and keeps the streams'
 new positions for input that comes all the same.
 
-A frame behind its stream's released position is nearly always a repeat. All frames are kept by batch;
-one that none of them repeats marks its stream, and ``table`` cuts the marked streams anew from their
-frames, so no sample is lost however late a frame lands.
+A frame behind its stream's released position is nearly always a repeat. All frames are kept by batch,
+and the keys of those behind beside them. ``table`` looks the keys up among the frames of earlier batches and
+cuts the streams of those that repeat none anew, so no sample is lost however late a frame lands. A batch
+itself reads no earlier frames, so it doesn't get slower as they add up.
 
 The cut runs per stream in ``applyInPandas`` on one batch's released frames, so its size is
 bounded by the batch, not by the stream.
@@ -42,6 +43,8 @@ _CUT_OUTPUT = (
 _HELD = "stream_id bigint, seq bigint, frame_id bigint, device_id string, received_at timestamp, samples array<smallint>"
 #: Frames as they landed, so that they can be cut anew.
 _FRAMES = "stream_id bigint, seq bigint, frame_id bigint, device_id string, received_at timestamp, payload binary"
+#: Frames that landed behind their stream's released position.
+_BEHIND = "stream_id bigint, seq bigint, frame_id bigint, batch_id bigint"
 _STATE = "stream_id bigint, device_id string, next_seq bigint, emitted bigint, carry array<smallint>"
 
 
@@ -107,16 +110,20 @@ class AudioIngest:
             return self.spark.createDataFrame([], _HELD), read(files.version_path(self.drained, v)), clock
         return read(files.version_path(self.held, v)), read(files.version_path(self.streams, v)), clock
 
-    def _mark_late(self, audio: DataFrame, streams: DataFrame, batch_id: int) -> None:
-        """Keeps the batch's frames, and marks the streams of those that should have been cut before."""
+    def _keep_frames(self, audio: DataFrame, streams: DataFrame, batch_id: int) -> None:
+        """Keeps the batch's frames, and the keys of those that should have been cut before."""
         files.write_partitions(audio.withColumn("batch_id", F.lit(batch_id)), self.frames, ["batch_id"])
         behind = audio.join(streams.select("stream_id", "next_seq"), "stream_id").where(F.col("seq") < F.col("next_seq"))
         behind = behind.groupBy("stream_id", "seq").agg(F.min("frame_id").alias("frame_id"))
-        kept = self._frames().where(F.col("batch_id") < batch_id).select("stream_id", "seq", F.col("frame_id").alias("_kept"))
-        kept = kept.join(behind.select("stream_id", "seq"), ["stream_id", "seq"], "left_semi")
-        first = kept.groupBy("stream_id", "seq").agg(F.min("_kept").alias("_kept"))
-        late = behind.join(first, ["stream_id", "seq"], "left").where(F.coalesce(F.col("_kept") > F.col("frame_id"), F.lit(True)))
-        files.write_partitions(late.select("stream_id").distinct().withColumn("batch_id", F.lit(batch_id)), self.late, ["batch_id"])
+        files.write_partitions(behind.withColumn("batch_id", F.lit(batch_id)), self.late, ["batch_id"])
+
+    def _late_streams(self) -> DataFrame:
+        """Streams with a frame that landed behind their released position and repeats none landed before."""
+        behind = self.spark.read.schema(_BEHIND).parquet(self.late)
+        kept = self._frames().select("stream_id", "seq", F.col("frame_id").alias("_kept"), F.col("batch_id").alias("_batch"))
+        repeats = behind.join(kept, ["stream_id", "seq"]).where("_batch < batch_id AND _kept <= frame_id")
+        late = behind.join(repeats.select("stream_id", "seq", "batch_id"), ["stream_id", "seq", "batch_id"], "left_anti")
+        return late.select("stream_id").distinct()
 
     def _frames(self) -> DataFrame:
         return self.spark.read.schema(_FRAMES + ", batch_id bigint").parquet(self.frames)
@@ -134,7 +141,7 @@ class AudioIngest:
             audio = fr.unpack_audio(routed).select(*[c.split()[0] for c in _HELD.split(", ")])
             if not release_all:
                 landed = routed.where(F.col("route") == "audio").select(*[c.split()[0] for c in _FRAMES.split(", ")])
-                self._mark_late(landed, streams, batch_id)
+                self._keep_frames(landed, streams, batch_id)
             frames = audio.unionByName(held)
             frames = frames.join(streams.select("stream_id", "next_seq"), "stream_id", "left").where(
                 F.col("next_seq").isNull() | (F.col("seq") >= F.col("next_seq"))
@@ -209,7 +216,7 @@ class AudioIngest:
     def table(self) -> DataFrame:
         schema = "stream_id bigint, slice_no bigint, device_id string, samples array<smallint>, batch_id bigint"
         slices = self.spark.read.schema(schema).parquet(self.slices).select("stream_id", "slice_no", "device_id", "samples")
-        late = self.spark.read.schema("stream_id bigint, batch_id bigint").parquet(self.late).select("stream_id").distinct()
+        late = self._late_streams()
         frames = self._frames().join(late, "stream_id", "left_semi")
         again = fr.rechunk_slices(frames, self.size)
         return slices.join(late, "stream_id", "left_anti").unionByName(again.select(*slices.columns))

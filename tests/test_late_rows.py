@@ -67,6 +67,27 @@ def test_audio(spark, tmp_path, seed):
     _same(got, frames.rechunk_slices(routed, 256))
 
 
+def test_audio_batches_read_no_earlier_frames(spark, tmp_path, monkeypatch):
+    """Frames behind their stream's position are told from repeats when the table is read, not in each batch."""
+    schema = SCHEMAS["audio_frames"]
+
+    def frame(frame_id, stream, seq, value):
+        return frame_id, "d", stream, seq, START + dt.timedelta(seconds=seq or 0), "binary", struct.pack("<4h", *[value] * 4)
+
+    first = [frame(10 * seq + 5, stream, seq, seq) for stream in (1, 2) for seq in range(8)]
+    repeats = [first[2], frame(99, 1, 3, 70), frame(98, None, 1, 71), frame(97, 1, None, 72)]
+    lower_id = [frame(1, 2, 4, 73)]
+    job, landed = AudioIngest(spark, str(tmp_path / "out"), size=8, reorder_seconds=0), []
+    for batch_id, (rows, late) in enumerate([(first, []), (repeats, []), (lower_id, [2])]):
+        with monkeypatch.context() as batch:
+            batch.setattr(job, "_frames", lambda: pytest.fail("a batch read earlier frames"))
+            job.process(spark.createDataFrame(rows, schema), batch_id)
+        landed += rows
+        assert [r.stream_id for r in job._late_streams().collect()] == late
+        routed = frames.route_frames(spark.createDataFrame(landed, schema)).where("stream_id IS NOT NULL AND seq IS NOT NULL")
+        _same(job.table(), frames.rechunk_slices(routed, 8))
+
+
 def test_image_replies(spark, tmp_path):
     rng, rows = random.Random(3), []
     for i in range(40):
