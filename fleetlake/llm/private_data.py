op6_private_data: texts without personal data are no longer shuffled

Symptom: The query shuffled the texts of all documents to join disclosing words to the few documents that hold personal data.
Evidence: Over 0.10 GB the profiler counted 163 MB of shuffle; the stage that joins words to texts was the slowest, and patterns were matched twice.
Fix: Patterns are matched once and their result kept; only rows of documents with personal data are joined to words, all others pass through.
Effect: at 0.6 GB of input CPU 730 -> 619 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.46 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 205 -> 205 MB; at 6 GB of input CPU 5156 -> 3798 s, shuffle 8.39 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 24.19 -> 24.57 GB, longest task 45 -> 50 s, peak JVM execution memory of a task 456 -> 456 MB; with hot keys, at 0.6 GB of input CPU 376 -> 348 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.74 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -75,14 +75,29 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), WORD), lambda w: F.length(w) > 1))
 
 
-def disclosing_words(entities: DataFrame, tables: RunTables, above: float = GENERALISE_ABOVE) -> DataFrame:
+def by_personal_data(entities: DataFrame, tables: RunTables) -> tuple[DataFrame, DataFrame]:
+    """The rows of documents with personal data, and all other rows.
+
+    A row with personal data tells so itself. Only documents that have it in some of their rows and not in
+    others are looked up by their id. They are few, so the texts needn't be shuffled for it.
+    """
+    own = F.size(F.concat(*PATTERNS)) > 0
+    mixed = entities.groupBy("doc_id").agg(F.bool_or(own).alias("some"), F.bool_and(own).alias("every"))
+    mixed = tables.keep(mixed.where("some AND NOT every").select("doc_id", F.col("some").alias("_mixed")))
+    rows, personal = entities.join(mixed, "doc_id", "left"), F.coalesce(F.col("_mixed"), own)
+    return rows.where(personal).drop("_mixed"), rows.where(~personal).drop("_mixed")
+
+
+def disclosing_words(
+    entities: DataFrame, personal: DataFrame, tables: RunTables, above: float = GENERALISE_ABOVE
+) -> DataFrame:
     """Words of each document that reveal an entity in it: doc_id, word and disclosure.
 
-    ``entities`` is a result of ``find_entities``. Entities that stand in the same documents are revealed by
-    the same words, so they are taken together.
+    ``entities`` is a result of ``find_entities``, ``personal`` its rows of documents with personal data.
+    Entities that stand in the same documents are revealed by the same words, so they are taken together.
     """
     held = F.concat(*[F.transform(k, lambda s: F.lower(s["text"])) for k in PATTERNS])
-    mentions = tables.keep(entities.select("doc_id", F.explode(F.array_distinct(held)).alias("entity")))
+    mentions = tables.keep(personal.select("doc_id", F.explode(F.array_distinct(held)).alias("entity")))
     total = entities.select(F.count("*").alias("docs"))  # one row
     places = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
     known = mentions.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.xxhash64(places).alias("group"))
@@ -91,8 +106,7 @@ def disclosing_words(entities: DataFrame, tables: RunTables, above: float = GENE
     # Counted by the words' hashes, which take less room than the words while they are shuffled.
     corpus = entities.select(F.explode(_words(F.col("text"))).alias("word"))
     corpus = corpus.groupBy(F.xxhash64("word").alias("hash")).agg(F.count("*").alias("word_docs"))
-    words = entities.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
-    words = words.select("doc_id", F.explode(_words(F.col("text"))).alias("word")).withColumn("hash", F.xxhash64("word"))
+    words = personal.select("doc_id", F.explode(_words(F.col("text"))).alias("word")).withColumn("hash", F.xxhash64("word"))
     p_entity = F.col("entity_docs") / F.col("docs")
     disclosure = lambda both: F.when(p_entity < 1, F.log(both / F.col("word_docs") / p_entity) / -F.log(p_entity)).otherwise(0.0)
     # Even a word that stands in all documents of the entity tells nothing if it is common elsewhere.
@@ -111,8 +125,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
     threshold, by nothing. A null text counts as empty. The rows of one doc_id share their terms; rows
     without one have none.
     """
-    entities = find_entities(docs)
-    told = disclosing_words(entities, tables := RunTables(docs.sparkSession, "private_data"))
+    tables = RunTables(docs.sparkSession, "private_data")
+    entities = tables.keep(find_entities(docs))
+    personal, others = by_personal_data(entities, tables)
+    told = disclosing_words(entities, personal, tables)
     told = tables.keep(
         told.groupBy(F.col("doc_id").alias("_id")).agg(
             F.array_join(F.array_sort(F.collect_set("word")), "|").alias("words"),
@@ -120,7 +136,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
         )
     )
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("words"), F.lit(r")(?![\p{L}\p{N}])"))
-    found = entities.join(told, F.col("doc_id") == F.col("_id"), "left")
+    found = personal.join(told, F.col("doc_id") == F.col("_id"), "left").unionByName(others, allowMissingColumns=True)
     found = found.withColumn("pattern", pattern)
     found = found.withColumn("matches", F.when(F.col("words").isNotNull(), F.regexp_extract_all("text", "pattern", F.lit(0))))
     known = F.concat(*[F.col(k) for k in PATTERNS])

@@ -3,10 +3,12 @@
 import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from fleetlake.llm import private_data, secrets
+from fleetlake.llm.common import RunTables
 from fleetlake.llm.spans import listed
 
 SECRETS = {
@@ -96,6 +98,24 @@ def test_words_that_disclose_an_entity_are_masked(spark):
     assert {r.clean_text for r in found if r.doc_id == 0} == {"lorem 0  wrote from <email> dolor"}
 
 
+def test_only_documents_with_personal_data_are_joined_to_words(spark):
+    """A document's rows share their words, also one without the made-up address; all other texts stay in place."""
+    rows = [(i, f"lorem {i} falconer wrote from jo@mail.example.com") for i in range(6)]
+    rows += [(0, "falconer wrote from here"), (0, None), (None, "falconer, jo@mail.example.com"), (None, "falconer")]
+    rows += [(100 + i % 50, "lorem ipsum dolor sit amet wrote from here") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = private_data.sanitise(docs).collect()
+    terms = Counter((r.doc_id, len(r.email), tuple(t.text for t in r.term)) for r in found if r.doc_id is None or r.doc_id < 100)
+    told = ("falconer",)
+    assert terms == {**{(i, 1, told): 1 for i in range(6)}, (0, 0, told): 1, (0, 0, ()): 1, (None, 1, ()): 1, (None, 0, ()): 1}
+    assert len(found) == len(rows) and all(r.term == [] for r in found if r.doc_id is not None and r.doc_id >= 100)
+
+    tables = RunTables(spark, "private_data")
+    personal, others = private_data.by_personal_data(tables.keep(private_data.find_entities(docs)), tables)
+    assert (personal.count(), others.count()) == (9, 101)
+    assert not re.search(r"Exchange (?:hash|range|RoundRobin)", others._jdf.queryExecution().executedPlan().toString())
+
+
 def _disclosing(texts):
     """Words by document, from counts over all pairs of a value and a word."""
     words = {i: {w for w in re.split(r"[\W_]+", t.lower()) if len(w) > 1} for i, t in texts.items()}
