throttle_readings: rows are shuffled once to their time buckets

Symptom: Throttling shuffled all readings to look up their time buckets and then once more for each of its two passes.
Evidence: the profiler counted 178 MB of shuffle written and 209 MB read over 20 MB of messages; the plan had 15 exchanges.
Fix: Only busy months are looked up, from a small table of counts kept in the run's folder so that Spark knows its size; both passes share one shuffle.
Effect: at 1 GB of input CPU 705 -> 644 s, shuffle 1.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2772 -> 2485 s, shuffle 11.21 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 712 -> 634 s, shuffle 1.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,6 +7,8 @@ command. These operators do that over a landed message log, with bad messages se
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,18 +148,24 @@ def command_log(readings: DataFrame, limit: float = 30.0) -> DataFrame:
     ).select("message_id", "device_id", "seq", "event_time", "received_at", "temperature", "command")
 
 
-def throttle_readings(candidates: DataFrame, interval_seconds: float = 3.0, rows_per_group: int = 50_000) -> DataFrame:
+def throttle_readings(
+    candidates: DataFrame,
+    interval_seconds: float = 3.0,
+    rows_per_group: int = 50_000,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Keep a reading only when more than ``interval_seconds`` passed since the last kept one.
 
     Per device, in (event_time, seq, message_id) order, with the clock starting at epoch 0. The
     choice depends on kept rows, so it is a recurrence. It runs in two passes over (device,
     time bucket) groups: each group maps every possible entry row to the last row its chain keeps,
     a small fold per device picks the real entry of each bucket, and each group then emits its
-    chain. No device is ever gathered into one task.
+    chain. No device is ever gathered into one task. A job with a folder of its own can ``keep`` a table
+    of counts there (see ``throttle``).
     """
     from fleetlake.operators.throttle import throttle
 
-    return throttle(candidates, interval_seconds, rows_per_group)
+    return throttle(candidates, interval_seconds, rows_per_group, keep)
 
 
 def encode_prediction_messages(events: DataFrame) -> DataFrame:

@@ -74,7 +74,12 @@ def run_throttle_readings(spark: SparkSession, base: str, interval_seconds: floa
     the throttle reads them in several passes."""
     out = run_dir(spark, "throttle_readings")
     deduped(spark, base).where(F.col("status").isin("ok", "nan")).write.mode("overwrite").parquet(out + "/candidates")
-    return tm.throttle_readings(spark.read.parquet(out + "/candidates"), interval_seconds)
+
+    def keep(counts: DataFrame) -> DataFrame:
+        counts.write.parquet(out + "/busy_hours")
+        return spark.read.schema(counts.schema).parquet(out + "/busy_hours")
+
+    return tm.throttle_readings(spark.read.parquet(out + "/candidates"), interval_seconds, keep=keep)
 
 
 def device_alarm_summary(commands: DataFrame, bucket_seconds: int = ordered.DEFAULT_BUCKET_SECONDS) -> DataFrame:

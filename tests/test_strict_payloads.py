@@ -71,3 +71,27 @@ def test_throttle_with_one_reading_from_an_unset_clock(spark):
     timed = readings.selectExpr("*", "unix_micros(event_time) as _t")
     sizes = throttle._with_buckets(timed, 3_000_000, 200).groupBy("device_id", "_bucket").count()
     assert max(r["count"] for r in sizes.collect()) < 300
+
+
+def test_throttle_shuffles_rows_once_where_few_months_are_busy(spark, tmp_path):
+    """One device is busy and many are quiet; rows without a device or time are left out and copies take a turn."""
+    rows = [(i, "busy", i, NOON + dt.timedelta(seconds=i)) for i in range(400)]
+    rows += [(1000 + i, f"quiet {i % 50}", None, NOON + dt.timedelta(hours=i)) for i in range(200)]
+    rows += [rows[7], rows[-1], (5000, None, 1, NOON), (5001, "quiet 1", 1, None)]
+    schema = "message_id bigint, device_id string, seq bigint, event_time timestamp, temperature double, humidity double"
+    spark.createDataFrame([(*r, 20.0, None) for r in rows], schema).write.parquet(f"{tmp_path}/readings")
+    readings, kept = spark.read.parquet(f"{tmp_path}/readings"), []
+
+    def keep(counts):
+        kept.append({r.device_id for r in counts.collect()})
+        counts.write.parquet(f"{tmp_path}/counts")
+        return spark.read.schema(counts.schema).parquet(f"{tmp_path}/counts")
+
+    found = throttle.throttle(readings, 3.0, 100, keep)
+    assert sorted(r.message_id for r in found.collect()) == [*range(0, 400, 4), *range(1000, 1200)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()  # both passes read one shuffle
+    assert kept == [{"busy"}]
+    timed = readings.where("device_id IS NOT NULL AND event_time IS NOT NULL").selectExpr("*", "unix_micros(event_time) AS _t")
+    counts = lambda _: spark.read.parquet(f"{tmp_path}/counts")
+    plan = throttle._with_buckets(timed, 3_000_000, 100, counts)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
